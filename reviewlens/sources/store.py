@@ -67,16 +67,27 @@ def read_appended(spark: SparkSession, table: str, schema: str,
     return df.drop(RUN_COLUMN)
 
 
-def write_version(df: DataFrame, table: str, version: str | None = None) -> str:
-    """Write ``df`` as a new immutable version of ``table`` and point readers at it.
-
-    The pointer is written only after the data, so readers never see a partial table."""
+def write_version(df: DataFrame, table: str, version: str | None = None,
+                  switch: bool = True) -> str:
+    """Write ``df`` as a new immutable version of ``table`` and (by default) point
+    readers at it. The pointer is written only after the data, so readers never see a
+    partial table."""
     version = version or run_id()
     df.write.mode("errorifexists").parquet(f"{table}/v={version}")
-    write_text(df.sparkSession, f"{table}/_CURRENT", version)
+    if switch:
+        switch_to(df.sparkSession, table, version)
     return version
 
 
+def switch_to(spark: SparkSession, table: str, version: str) -> None:
+    """Point readers of ``table`` at an already written version."""
+    write_text(spark, f"{table}/_CURRENT", version)
+
+
+def read_version(spark: SparkSession, table: str, schema: str, version: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{table}/v={version}")
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     text = read_text(spark, f"{table}/_CURRENT")
     return text.strip() if text else None
