@@ -312,3 +312,16 @@ def cascade_delete(spark: SparkSession, root: str,
                          F.coalesce("rows_after", F.lit(0)).alias("rows_after"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Export the stored reviews as headered CSV to a fresh folder and read them back
+    with the declared schema."""
+    from reviewlens.sources.files import read_csv_table, write_csv_table
+
+    path = f"{fresh_folder(spark, 'csv_round_trip')}/store_reviews_csv"
+    write_csv_table(Tables(spark, root).store_reviews, path)
+    return read_csv_table(spark, path, SCHEMAS["store_reviews"])
+
+
+CSV_ROUND_TRIP_SQL = "SELECT * FROM store_reviews"
