@@ -45,6 +45,15 @@ SELECT product_key, product, review_date,
 FROM store_reviews WHERE {_TRACKED} GROUP BY 1, 2, 3
 """
 
+DAILY_METRICS_SQL = f"""
+SELECT product_key, product, review_date, avg(rating)::DOUBLE AS avg_rating,
+       count(*)::BIGINT AS entry_count,
+       count_if(coalesce(recommendation, false))::BIGINT AS recommendations,
+       ((count_if(coalesce(rating >= 4, false)) - count_if(coalesce(rating <= 2, false)))
+        * 100.0 / count(*))::DOUBLE AS daily_nps
+FROM store_reviews WHERE {_TRACKED} GROUP BY 1, 2, 3
+"""
+
 ORDER_SERIES_SQL = DAILY_NPS_SQL + "ORDER BY product_key, review_date, product\n"
 
 CUMULATIVE_AVG_NPS_SQL = f"""
@@ -148,6 +157,12 @@ def daily_nps(spark: SparkSession, root: str) -> DataFrame:
     return m.daily_nps(t.store_reviews, t.product_history)
 
 
+def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The four daily measures of tracked products in one table."""
+    t = _t(spark, root)
+    return m.daily_metrics(t.store_reviews, t.product_history)
+
+
 def order_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily NPS of tracked products sorted by key and date for export."""
     return m.order_series(daily_nps(spark, root))
