@@ -5,7 +5,8 @@ dimension; a stateful aggregation keeps per (product, day) totals in the checkpo
 and emits, after each micro-batch, the days that changed ("update" mode). No
 watermark is set, so a review arriving long after its day still updates it: state
 is bounded by products x days, not by review volume. Emitted rows are appended to
-an update log; the current table is the latest emitted row per day.
+an update log; the current table is the latest emitted row per day. A target folder
+belongs to one checkpoint, whose aggregation state it mirrors.
 """
 
 from __future__ import annotations

@@ -6,12 +6,15 @@ go to a quarantine table; accepted rows are reduced to one row per
 its key is not in the stored reviews and no smaller fetch_id of it was appended
 before. The loaded table is read as "per key, the smallest fetch_id", so batch
 boundaries, file order and replays never change the result. Every batch writes into
-its own ``load_run=batch-<id>`` folder with overwrite, so a re-executed batch
-replaces its earlier attempt instead of adding to it.
+its own ``load_run=<stream>-batch-<id>`` folder with overwrite, so a re-executed batch
+replaces its earlier attempt instead of adding to it, and several streams (each with
+its own checkpoint) may load into one table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +35,10 @@ def loaded_reviews(spark: SparkSession, target: str) -> DataFrame | None:
     return rv.first_per_key(log, rv.KEY).select(*rv.REVIEW_COLUMNS)
 
 
-def _batch_writer(spark: SparkSession, stored: DataFrame, target: str, quarantine: str):
+def _batch_writer(spark: SparkSession, stored: DataFrame, target: str, quarantine: str,
+                  stream_tag: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"batch-{batch_id:012d}"
+        run = f"{stream_tag}-batch-{batch_id:012d}"
         typed = rv.typed_reviews(batch)
         rv.rejected(typed).write.mode("overwrite").parquet(
             f"{quarantine}/{store.RUN_COLUMN}={run}")
@@ -63,6 +67,8 @@ def stream_new_reviews(spark: SparkSession, source: str, stored: DataFrame, targ
     """Load every fetched-review file available under ``source`` and return the loaded
     reviews. Rerunning with the same checkpoint resumes; nothing is added twice."""
     stream = file_stream(spark, source, SCHEMAS["fetched_reviews"], max_files_per_trigger)
-    run_available(stream, _batch_writer(spark, stored, target, quarantine), checkpoint,
+    # batch ids restart with a new checkpoint, so runs are named per checkpoint
+    tag = hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:10]
+    run_available(stream, _batch_writer(spark, stored, target, quarantine, tag), checkpoint,
                   "stream_new_reviews")
     return loaded_reviews(spark, target)
