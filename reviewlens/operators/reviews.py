@@ -8,12 +8,13 @@ whose (product_key, review_id) is not stored yet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.operators.keys import new_rows, stored_matches
 from reviewlens.operators.metrics import product_summary
+from reviewlens.operators.running import running_sums
 
 REVIEW_COLUMNS = ["product_key", "review_id", "product", "review_date", "reviewer_name",
                   "review", "rating", "recommendation", "url", "fetched_at"]
@@ -170,25 +171,33 @@ def cut_at_known_run(typed: DataFrame, stored: DataFrame, strikes: int = 3) -> D
     """Walk each product's newest-first feed (page, position, fetch_id), keep unseen
     reviews, and stop at the row where ``strikes`` consecutive seen rows are reached.
 
-    Seen: stored under the same product, or met earlier in the feed. The walk is
-    expressed with windows: ``run = n - (last new row number so far)``; the feed is cut
-    at the first row whose run reaches ``strikes``."""
+    Seen: stored under the same product, or met earlier in the feed. The walk is a
+    set of running aggregates: ``n`` (running count) and the running maximum of ``n``
+    over new rows give ``run = n - last_new``; the feed is cut at the first row whose
+    run reaches ``strikes``. The running aggregates are split by page, so a hot
+    product's feed is never gathered into one task."""
     feed = accepted(typed).select("fetch_id", "product_key", "review_id", "page", "position")
     hits = stored_matches(feed, stored, KEY).withColumn("_stored", F.lit(True))
     order = ["page", "position", "fetch_id"]
-    by_key = Window.partitionBy(*KEY).orderBy(*order)
-    by_product = Window.partitionBy("product_key").orderBy(*order)
-    upto = by_product.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = (feed.join(hits, on=KEY, how="left")
-              .withColumn("_seen", F.coalesce(F.col("_stored"), F.lit(False))
-                          | (F.row_number().over(by_key) > 1))
-              .withColumn("_n", F.row_number().over(by_product))
-              .withColumn("_last_new", F.coalesce(
-                  F.max(F.when(~F.col("_seen"), F.col("_n"))).over(upto), F.lit(0)))
-              .withColumn("_run", F.col("_n") - F.col("_last_new"))
-              .withColumn("_cut", F.min(F.when(F.col("_run") >= strikes, F.col("_n")))
-                          .over(Window.partitionBy("product_key"))))
-    return (walked.where(~F.col("_seen") & (F.col("_cut").isNull() | (F.col("_n") < F.col("_cut"))))
+    first_seen = (feed.groupBy(*KEY).agg(F.min(F.struct(*order)).alias("_first")))
+    flagged = (feed.join(hits, on=KEY, how="left").join(first_seen, on=KEY, how="left")
+               .withColumn("_seen", F.coalesce(F.col("_stored"), F.lit(False))
+                           | (F.struct(*order) != F.col("_first")))
+               .select("fetch_id", "product_key", "review_id", *[c for c in order
+                                                                 if c != "fetch_id"], "_seen"))
+    walked = running_sums(flagged, ["product_key"], order,
+                          {"_n": F.lit(1).cast("long")}, split_levels=1,
+                          maxima={"_row_key": F.when(~F.col("_seen"), F.struct(*order))})
+    # the number of rows up to the last new row = that row's running count, found via
+    # the running count of the row whose order key is the running maximum
+    new_rows_n = walked.where(~F.col("_seen")).select(
+        "product_key", F.struct(*order).alias("_row_key"), F.col("_n").alias("_last_new"))
+    runs = (walked.join(new_rows_n, on=["product_key", "_row_key"], how="left")
+            .withColumn("_run", F.col("_n") - F.coalesce(F.col("_last_new"), F.lit(0))))
+    cut = (runs.where(F.col("_run") >= strikes).groupBy("product_key")
+           .agg(F.min("_n").alias("_cut")))
+    return (runs.join(cut, on="product_key", how="left")
+            .where(~F.col("_seen") & (F.col("_cut").isNull() | (F.col("_n") < F.col("_cut"))))
             .select("fetch_id", "product_key", "review_id"))
 
 

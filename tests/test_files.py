@@ -1,7 +1,6 @@
 import pytest
 
 from reviewlens.plans import reviews as jobs
-from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
