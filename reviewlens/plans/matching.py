@@ -16,6 +16,7 @@ from reviewlens.operators import trends as tr
 from reviewlens.operators import watchlist as wl
 from reviewlens.operators.metrics import tracked_reviews
 from reviewlens.sources.tables import Tables
+from reviewlens.workspace import cut_lineage
 
 # Parameters of the trends table: end of the trailing window and its length.
 TRENDS_AS_OF = "2024-06-30"
@@ -207,7 +208,8 @@ def product_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One line per tracked product: lifetime review metrics, comment count and the
     latest search interest."""
     t = Tables(spark, root)
-    matches = mt.query_matches(t.text_vectors)
+    # used by both the comments and the trends branch: computed once
+    matches = cut_lineage(mt.query_matches(t.text_vectors))
     rv = t.store_reviews.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"),
         F.count_if(F.coalesce(F.col("rating") > 3, F.lit(False))).alias("_hi"),

@@ -35,6 +35,7 @@ WAREHOUSE_SCHEMAS = {
                  "score bigint, author string"),
     "trends": "trend_date date, query string, product_key string, relevancy int",
     "watchlist": "position int, query string",
+    "matches": "query string, product_key string, product string",
     "product_summary": ("product_key string, product string, end_date date, start_date date, "
                         "reviews bigint, avg_rating double, recommendation_rate double, "
                         "nps double"),
@@ -157,7 +158,7 @@ def full_refresh(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     summary and all metrics from one run's raw inputs into ``target``. Readers switch
     only after every table is written and the key check passed."""
     wh = Warehouse(spark, target)
-    matches = mt.query_matches(t.text_vectors)
+    matches = write_all(wh, {"matches": mt.query_matches(t.text_vectors)})["matches"]
     typed = rv.typed_reviews(t.fetched_reviews)
     reviews = rv.first_per_key(rv.accepted(typed).select("fetch_id", *rv.REVIEW_COLUMNS), rv.KEY) \
         .select(*rv.REVIEW_COLUMNS)
@@ -186,7 +187,7 @@ def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFr
     """Refresh tracked products or add new ones: upsert products, append unseen reviews
     and comments, and rebuild the summary, trends and metrics. A missing base table is
     loaded in full; tables that exist are only extended."""
-    matches = mt.query_matches(t.text_vectors)
+    matches = write_all(wh, {"matches": mt.query_matches(t.text_vectors)})["matches"]
     typed = rv.typed_reviews(t.fetched_reviews)
     new_comments = fo.build_comments(t.forum_threads, matches, TOP_POSTS)
     tables: dict[str, DataFrame] = {}
