@@ -60,8 +60,16 @@ METRIC_TABLES = ("daily_avg_rating", "daily_review_count", "daily_recommendation
                  "cumulative_avg_nps", "cumulative_avg_rating", "cumulative_recommendations")
 
 
+APPEND_TABLES = ("reviews", "comments")
+
+
 class Warehouse:
-    """The current tables below one folder."""
+    """The current tables below one folder.
+
+    ``reviews`` and ``comments`` grow by appends: each load writes one run folder and
+    a manifest (written last) lists the committed runs, so a refresh writes only new
+    rows and an existing table can be attached without copying. Every other table is
+    replaced whole: immutable versions plus a pointer switched last."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -71,9 +79,13 @@ class Warehouse:
         return f"{self.folder}/{name}"
 
     def has(self, name: str) -> bool:
+        if name in APPEND_TABLES:
+            return store.manifest(self.spark, self.path(name)) is not None
         return store.current_version(self.spark, self.path(name)) is not None
 
     def read(self, name: str) -> DataFrame | None:
+        if name in APPEND_TABLES:
+            return store.read_runs(self.spark, self.path(name), WAREHOUSE_SCHEMAS[name])
         return store.read_current(self.spark, self.path(name), WAREHOUSE_SCHEMAS[name])
 
     def write(self, name: str, df: DataFrame, switch: bool = True) -> str:
@@ -85,6 +97,10 @@ class Warehouse:
     def switch(self, name: str, version: str) -> None:
         store.switch_to(self.spark, self.path(name), version)
 
+    def attach(self, name: str, paths: list[str], replace: bool = True) -> None:
+        """Make existing data files the content of append-only table ``name``."""
+        store.commit_runs(self.spark, self.path(name), paths, replace=replace)
+
 
 def _counts(named: dict[str, DataFrame]) -> DataFrame:
     """One (table_name, rows) row per frame; each count is a partial aggregate."""
@@ -97,15 +113,24 @@ def _counts(named: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_all(wh: Warehouse, tables: dict[str, DataFrame],
-              check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, DataFrame]:
-    """Write every table as a new version, optionally check the written data, then
-    switch all pointers. Nothing becomes visible unless every write succeeded."""
+              check: Callable[[dict[str, DataFrame]], None] | None = None,
+              appends: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Write every replaced table as a new version and every appended batch as a new run,
+    optionally check the result, then switch all pointers and manifests. Nothing becomes
+    visible unless every write succeeded. Returns the tables as readers will see them."""
+    appends = appends or {}
     versions = {name: wh.write(name, df, switch=False) for name, df in tables.items()}
+    runs = {name: store.write_run(df, wh.path(name)) for name, df in appends.items()}
     written = {name: wh.read_version(name, v) for name, v in versions.items()}
+    for name, path in runs.items():
+        earlier = store.manifest(wh.spark, wh.path(name)) or []
+        written[name] = wh.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*earlier, path)
     if check is not None:
         check(written)
     for name, v in versions.items():
         wh.switch(name, v)
+    for name, path in runs.items():
+        store.commit_runs(wh.spark, wh.path(name), [path])
     return written
 
 
@@ -164,12 +189,12 @@ def full_refresh(spark: SparkSession, t: Tables, target: str) -> DataFrame:
         .select(*rv.REVIEW_COLUMNS)
     tables = {
         "products": products_from_refreshes(t.product_refreshes),
-        "reviews": reviews,
-        "comments": fo.build_comments(t.forum_threads, matches, TOP_POSTS),
         "trends": tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS),
         "watchlist": wl.update_watchlist(t.watch_entries),
     }
-    written = write_all(wh, tables)
+    written = write_all(wh, tables, appends={
+        "reviews": reviews,
+        "comments": fo.build_comments(t.forum_threads, matches, TOP_POSTS)})
     summary = write_all(wh, {"product_summary": m.product_summary(written["reviews"])},
                         check=lambda w: integrity_check({**written, **w}))
     metrics = materialize_metrics(wh)
@@ -179,7 +204,8 @@ def full_refresh(spark: SparkSession, t: Tables, target: str) -> DataFrame:
 def seed_warehouse(spark: SparkSession, t: Tables, target: str) -> Warehouse:
     """A warehouse whose current tables are the stored base tables below ``t``."""
     wh = Warehouse(spark, target)
-    write_all(wh, {"products": t.product_history, "reviews": t.store_reviews})
+    write_all(wh, {"products": t.product_history})
+    wh.attach("reviews", t.store_reviews.inputFiles())
     return wh
 
 
@@ -196,22 +222,21 @@ def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFr
     tables["products"] = (products_from_refreshes(t.product_refreshes) if stored_products is None
                           else pr.upsert_products(stored_products, t.product_refreshes))
 
+    appends: dict[str, DataFrame] = {}
     stored_reviews = wh.read("reviews")
     if stored_reviews is None:
-        empty = spark.createDataFrame([], SCHEMAS["store_reviews"])
-        tables["reviews"] = rv.reviews_to_load(typed, empty)
-    else:
-        tables["reviews"] = stored_reviews.unionByName(rv.reviews_to_load(typed, stored_reviews))
+        stored_reviews = spark.createDataFrame([], SCHEMAS["store_reviews"])
+    appends["reviews"] = rv.reviews_to_load(typed, stored_reviews)
 
     stored_comments = wh.read("comments")
     if stored_comments is None:
-        tables["comments"] = new_comments
+        appends["comments"] = new_comments
     else:
         unseen = k.new_rows(new_comments, stored_comments, ["query", "review_id"])
-        tables["comments"] = stored_comments.unionByName(unseen.select(*stored_comments.columns))
+        appends["comments"] = unseen.select(*stored_comments.columns)
 
     trends = tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS)
-    written = write_all(wh, tables)
+    written = write_all(wh, tables, appends=appends)
     written.update(write_trends(wh, trends))
     summary = write_all(wh, {"product_summary": m.product_summary(written["reviews"])},
                         check=lambda w: integrity_check({**written, **w}))
@@ -257,8 +282,9 @@ def restore(spark: SparkSession, root: str, wh: Warehouse, schemas: dict[str, st
         raise RuntimeError(f"no snapshot under {root}")
     restored = {name: spark.read.schema(schema).parquet(f"{root}/{snapshot_id}/{name}")
                 for name, schema in schemas.items()}
-    as_tables = {"products": restored["product_history"], "reviews": restored["store_reviews"]}
-    written = write_all(wh, as_tables)
+    written = write_all(wh, {"products": restored["product_history"]})
+    wh.attach("reviews", [f"{root}/{snapshot_id}/store_reviews"])
+    written["reviews"] = wh.read("reviews")
     metrics = materialize_metrics(wh)
     violations = k.integrity_violations(written["products"], {"reviews": written["reviews"]},
                                         "products")
@@ -339,7 +365,18 @@ def build_comments_table(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     wh = Warehouse(spark, fresh_folder(spark, "build_comments_table"))
     comments = fo.build_comments(t.forum_threads, mt.query_matches(t.text_vectors), TOP_POSTS)
-    return write_all(wh, {"comments": comments})["comments"]
+    return append_comments(wh, comments)
+
+
+def append_comments(wh: Warehouse, comments: DataFrame) -> DataFrame:
+    """Append the comments whose (query, review_id) the table does not hold yet; the first
+    stored copy of a comment is kept, so a rerun leaves the table unchanged."""
+    stored = wh.read("comments")
+    if stored is None:
+        fresh = comments
+    else:
+        fresh = k.new_rows(comments, stored, ["query", "review_id"]).select(*stored.columns)
+    return write_all(wh, {}, appends={"comments": fresh})["comments"]
 
 
 def build_trends_table(spark: SparkSession, root: str) -> DataFrame:

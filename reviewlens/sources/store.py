@@ -99,3 +99,40 @@ def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame | No
     if version is None:
         return None
     return spark.read.schema(schema).parquet(f"{table}/v={version}")
+
+
+MANIFEST = "_MANIFEST"
+
+
+def manifest(spark: SparkSession, table: str) -> list[str] | None:
+    """Committed data folders (or files) of an append-only table, oldest first; None if
+    the table has never been committed."""
+    text = read_text(spark, f"{table}/{MANIFEST}")
+    if text is None:
+        return None
+    return [line for line in text.splitlines() if line.strip()]
+
+
+def write_run(df: DataFrame, table: str, run: str | None = None) -> str:
+    """Write ``df`` as a new, not yet visible run folder of ``table``; returns its path."""
+    path = f"{table}/{RUN_COLUMN}={run or run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def commit_runs(spark: SparkSession, table: str, paths: list[str], replace: bool = False) -> None:
+    """Make ``paths`` part of ``table`` (after its earlier runs unless ``replace``). The
+    manifest is one small file rewritten last, so readers see either the old or the
+    new set of runs, never a partial one."""
+    old = [] if replace else (manifest(spark, table) or [])
+    write_text(spark, f"{table}/{MANIFEST}", "\n".join([*old, *paths]) + "\n")
+
+
+def read_runs(spark: SparkSession, table: str, schema: str) -> DataFrame | None:
+    """All committed runs of an append-only table."""
+    paths = manifest(spark, table)
+    if paths is None:
+        return None
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -164,6 +164,11 @@ def test_incremental_refresh_extends_and_full_refresh_rebuilds(spark, sf001, tmp
     # running the same refresh again adds nothing
     refresh.incremental_refresh(spark, t, wh)
     assert wh.read("reviews").count() == stored + loaded
+    # stored reviews are never copied: the table lists the original files plus new runs
+    from reviewlens.sources import store
+    runs = store.manifest(spark, wh.path("reviews"))
+    assert runs[:len(t.store_reviews.inputFiles())] == t.store_reviews.inputFiles()
+    assert len(runs) == len(t.store_reviews.inputFiles()) + 2
     full = refresh.Warehouse(spark, str(tmp_path / "full"))
     refresh.full_refresh(spark, t, full.folder)
     assert full.read("products").select("product_key").distinct().count() == \
