@@ -121,10 +121,14 @@ def split_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
             vectors.where(kind == "suggestion"))
 
 
-def nearest_product(queries: DataFrame, titles: DataFrame, block_rows: int = 1024) -> DataFrame:
-    """Every query vector with its most similar title (exact; no threshold). Queries
-    without any defined score keep nulls in the match columns."""
+def nearest_product(queries: DataFrame, titles: DataFrame, block_rows: int = 1024,
+                    min_score: float | None = None) -> DataFrame:
+    """Every query vector with its most similar title (exact). With no ``min_score``
+    any defined score matches; with one, weaker best matches count as no match. Queries
+    without a match keep nulls in the match columns."""
     best = blocked_top1(queries, titles, block_rows=block_rows)
+    if min_score is not None:
+        best = best.where(F.col("score") >= min_score)
     return _with_titles(queries, best, titles)
 
 

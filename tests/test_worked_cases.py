@@ -208,3 +208,15 @@ def test_nearest_product_ties_and_missing(spark):
            for r in mt.nearest_product(q, t, block_rows=2).collect()}
     assert got[1] == (11, "T0", 1.0)
     assert got[2] == (None, None, None) and got[3] == (None, None, None)
+
+
+def test_min_score_turns_weak_matches_into_none(spark):
+    vectors = spark.createDataFrame([
+        (1, "query", "q", None, 0, [1.0, 0.0]), (2, "query", "r", None, 0, [0.0, 1.0]),
+        (10, "title", "T", None, 0, [1.0, 0.1])],
+        "vec_id bigint, kind string, text string, anchor bigint, position bigint, "
+        "embedding array<float>")
+    q, t, _ = mt.split_vectors(vectors)
+    got = {r.query_vec_id: r.title_vec_id for r in
+           mt.nearest_product(q, t, min_score=0.5).collect()}
+    assert got == {1: 10, 2: None}
