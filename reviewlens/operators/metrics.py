@@ -60,6 +60,16 @@ def product_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
+def rating_distribution(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per tracked product: how many rows carry each star rating 1 to 5 and how many are
+    unrated (repeats count), with the total."""
+    tracked = tracked_reviews(reviews, products)
+    stars = [_count_if(F.col("rating") == s).alias(f"stars_{s}") for s in range(1, 6)]
+    return tracked.groupBy("product_key", "product").agg(
+        F.count(F.lit(1)).alias("reviews"), *stars,
+        F.count_if(F.col("rating").isNull()).alias("unrated"))
+
+
 def daily_aggregates(reviews: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per (product_key, product, review_date) with every daily measure.
 

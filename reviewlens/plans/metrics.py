@@ -54,6 +54,17 @@ SELECT product_key, product, review_date, avg(rating)::DOUBLE AS avg_rating,
 FROM store_reviews WHERE {_TRACKED} GROUP BY 1, 2, 3
 """
 
+RATING_DISTRIBUTION_SQL = f"""
+SELECT product_key, product, count(*)::BIGINT AS reviews,
+       count_if(coalesce(rating = 1, false))::BIGINT AS stars_1,
+       count_if(coalesce(rating = 2, false))::BIGINT AS stars_2,
+       count_if(coalesce(rating = 3, false))::BIGINT AS stars_3,
+       count_if(coalesce(rating = 4, false))::BIGINT AS stars_4,
+       count_if(coalesce(rating = 5, false))::BIGINT AS stars_5,
+       count_if(rating IS NULL)::BIGINT AS unrated
+FROM store_reviews WHERE {_TRACKED} GROUP BY 1, 2
+"""
+
 ORDER_SERIES_SQL = DAILY_NPS_SQL + "ORDER BY product_key, review_date, product\n"
 
 CUMULATIVE_AVG_NPS_SQL = f"""
@@ -163,6 +174,12 @@ def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     return m.daily_metrics(t.store_reviews, t.product_history)
 
 
+def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Star-rating counts per tracked product."""
+    t = _t(spark, root)
+    return m.rating_distribution(t.store_reviews, t.product_history)
+
+
 def order_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily NPS of tracked products sorted by key and date for export."""
     return m.order_series(daily_nps(spark, root))
