@@ -41,12 +41,17 @@ def latest_change_per_key(changes: DataFrame) -> DataFrame:
             .select("product_key", *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
-def upsert_products(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Apply incoming product rows: rows with an already stored version are ignored; of
+def upsert_products(stored: DataFrame, incoming: DataFrame,
+                    seen_versions: DataFrame | None = None) -> DataFrame:
+    """Apply incoming product rows: rows with an already stored version (or one in
+    ``seen_versions``, the versions earlier upserts already took in) are ignored; of
     the rest the latest per key wins. Known keys take its title, version, URL and
     refresh time and keep ``added_at``; new keys enter with ``added_at`` = refresh time.
     Nothing is deleted."""
-    changes = incoming.join(stored.select("version"), on="version", how="left_anti")
+    known = stored.select("version")
+    if seen_versions is not None:
+        known = known.unionByName(seen_versions.select("version"))
+    changes = incoming.join(known, on="version", how="left_anti")
     latest = latest_change_per_key(changes).select(
         "product_key", *[F.col(c).alias(f"n_{c}") for c in ["product", "version", "url",
                                                              "refreshed_at"]])

@@ -36,6 +36,7 @@ WAREHOUSE_SCHEMAS = {
     "trends": "trend_date date, query string, product_key string, relevancy int",
     "watchlist": "position int, query string",
     "matches": "query string, product_key string, product string",
+    "product_versions": "version string",
     "product_summary": ("product_key string, product string, end_date date, start_date date, "
                         "reviews bigint, avg_rating double, recommendation_rate double, "
                         "nps double"),
@@ -218,9 +219,7 @@ def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFr
     new_comments = fo.build_comments(t.forum_threads, matches, TOP_POSTS)
     tables: dict[str, DataFrame] = {}
 
-    stored_products = wh.read("products")
-    tables["products"] = (products_from_refreshes(t.product_refreshes) if stored_products is None
-                          else pr.upsert_products(stored_products, t.product_refreshes))
+    tables.update(upserted_products(wh, t.product_refreshes))
 
     appends: dict[str, DataFrame] = {}
     stored_reviews = wh.read("reviews")
@@ -244,6 +243,21 @@ def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFr
     return _counts({**written, **summary, **metrics})
 
 
+def upserted_products(wh: Warehouse, incoming: DataFrame) -> dict[str, DataFrame]:
+    """The new product table and the versions taken in so far (stored ones included),
+    so rerunning the same incoming rows changes nothing."""
+    stored, seen = wh.read("products"), wh.read("product_versions")
+    if stored is None:
+        products = products_from_refreshes(incoming)
+        known = incoming.select("version")
+    else:
+        products = pr.upsert_products(stored, incoming, seen)
+        known = stored.select("version").unionByName(incoming.select("version"))
+    if seen is not None:
+        known = known.unionByName(seen)
+    return {"products": products, "product_versions": known.distinct()}
+
+
 def write_trends(wh: Warehouse, trends: DataFrame) -> dict[str, DataFrame]:
     """Replace the trends table, unless no row qualifies: then the old table stays."""
     version = wh.write("trends", trends, switch=False)
@@ -393,8 +407,7 @@ def upsert_products(spark: SparkSession, root: str) -> DataFrame:
     are switched to it."""
     t = Tables(spark, root)
     wh = seed_warehouse(spark, t, fresh_folder(spark, "upsert_products"))
-    merged = pr.upsert_products(wh.read("products"), t.product_refreshes)
-    return write_all(wh, {"products": merged})["products"]
+    return write_all(wh, upserted_products(wh, t.product_refreshes))["products"]
 
 
 def update_watchlist(spark: SparkSession, root: str) -> DataFrame:

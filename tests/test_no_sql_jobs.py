@@ -213,3 +213,26 @@ def test_review_versions_are_never_rewritten(spark, sf001, tmp_path):
     second = spark_rows(refresh.write_review_versions(spark, t.product_refreshes,
                                                       t.store_reviews, target))
     assert first == second and sorted(spark.read.parquet(target).inputFiles()) == sorted(files)
+
+
+def test_reruns_change_nothing(spark, sf001, tmp_path):
+    from reviewlens.operators import products as pr
+    from reviewlens.plans import reviews as review_jobs
+    t = Tables(spark, sf001)
+    target, quarantine = str(tmp_path / "reviews"), str(tmp_path / "rejects")
+    first = review_jobs.load_reviews(spark, t.fetched_reviews, t.store_reviews, target,
+                                     quarantine)
+    assert first.count() > 0
+    second = review_jobs.load_reviews(spark, t.fetched_reviews, t.store_reviews, target,
+                                      quarantine)
+    assert second.count() == 0
+    wh = refresh.seed_warehouse(spark, t, str(tmp_path / "wh"))
+    once = refresh.write_all(wh, refresh.upserted_products(wh, t.product_refreshes))
+    rows_once = spark_rows(once["products"])
+    assert rows_once == spark_rows(pr.upsert_products(t.product_history, t.product_refreshes))
+    twice = refresh.write_all(wh, refresh.upserted_products(wh, t.product_refreshes))
+    assert spark_rows(twice["products"]) == rows_once
+    comments = refresh.fo.build_comments(t.forum_threads, mt.query_matches(t.text_vectors), 10)
+    c1 = spark_rows(refresh.append_comments(wh, comments))
+    c2 = spark_rows(refresh.append_comments(wh, comments))
+    assert c1 == c2
