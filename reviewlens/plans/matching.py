@@ -1,7 +1,7 @@
 """Query-to-product matching jobs and the jobs that use the matches.
 
 A query text's match is its smallest-id usable query vector's nearest title. The
-reference SQL below states the same rules by brute force (all query-title pairs),
+SQL below states the same rules by brute force (all query-title pairs),
 which is only practical on small tables; the jobs use blocked top-1 search.
 """
 

@@ -1,4 +1,4 @@
-"""Metric jobs over the stored tables, with reference SQL that states each result.
+"""Metric jobs over the stored tables, each with plain SQL that states its result.
 
 Each job takes ``(spark, root)``, reads ``store_reviews`` (and ``product_history``
 where the metric is limited to tracked products) and returns a lazy DataFrame.

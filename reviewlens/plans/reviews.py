@@ -1,7 +1,7 @@
 """Jobs that type, clean, merge and load fetched reviews.
 
 The ``*_SQL`` constants state the expected results in plain SQL over the stored
-tables (registered under their own names) and serve as test references.
+tables (registered under their own names) and serve as test oracles.
 """
 
 from __future__ import annotations
