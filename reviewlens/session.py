@@ -22,14 +22,31 @@ DEFAULTS = {
 }
 
 
+# Sizing for large clusters: start shuffles wide and let adaptive execution coalesce
+# them to ~256 MB partitions; read Parquet in 512 MB splits; split skewed partitions
+# that are 4x the median and over 512 MB.
+CLUSTER = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
+
 def build_session(master: str | None = None, app: str = "reviewlens",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the defaults above (``extra`` wins over them)."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Get or create a session with the defaults above (``extra`` wins over them);
+    ``cluster`` adds the large-cluster sizing."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULTS)
+    if cluster:
+        conf.update(CLUSTER)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
