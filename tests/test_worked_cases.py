@@ -220,3 +220,11 @@ def test_min_score_turns_weak_matches_into_none(spark):
     got = {r.query_vec_id: r.title_vec_id for r in
            mt.nearest_product(q, t, min_score=0.5).collect()}
     assert got == {1: 10, 2: None}
+
+
+def test_running_sums_keep_rows_with_null_keys(spark):
+    df = spark.createDataFrame([("a", None, 1), ("a", None, 2), (None, D(2024, 1, 1), 3)],
+                               "k string, d date, v int")
+    got = running_sums(df, ["k"], ["d", "v"], {"s": F.col("v").cast("long")})
+    assert sorted((r.k or "", r.v, r.s) for r in got.collect()) == \
+        [("", 3, 3), ("a", 1, 1), ("a", 2, 3)]
