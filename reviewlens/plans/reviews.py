@@ -288,9 +288,10 @@ def load_fetched_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, root: str,
-                   before: str = "2024-01-15 00:00:00") -> DataFrame:
-    """Delete products refreshed before ``before`` with all their reviews; write both
-    tables without them and report row counts before and after."""
+                   before: str = "2024-01-15T00:00:00+00:00") -> DataFrame:
+    """Delete products refreshed before the instant ``before`` (ISO 8601 with an offset,
+    so the session time zone does not matter) with all their reviews; write both tables
+    without them and report row counts before and after."""
     t = Tables(spark, root)
     products, reviews = t.product_history, t.store_reviews
     doomed = products.where(F.col("refreshed_at") < F.lit(before).cast("timestamp"))
