@@ -113,12 +113,21 @@ def _counts(named: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_all(wh: Warehouse, tables: dict[str, DataFrame],
-              check: Callable[[dict[str, DataFrame]], None] | None = None,
-              appends: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+class Staged:
+    """Tables written but not yet visible: new versions and new append runs."""
+
+    def __init__(self, versions: dict[str, str], runs: dict[str, str],
+                 written: dict[str, DataFrame]):
+        self.versions = versions
+        self.runs = runs
+        self.written = written
+
+
+def stage(wh: Warehouse, tables: dict[str, DataFrame],
+          appends: dict[str, DataFrame] | None = None) -> Staged:
     """Write every replaced table as a new version and every appended batch as a new run,
-    optionally check the result, then switch all pointers and manifests. Nothing becomes
-    visible unless every write succeeded. Returns the tables as readers will see them."""
+    without switching readers. ``written`` holds the tables as readers will see them
+    once published."""
     appends = appends or {}
     versions = {name: wh.write(name, df, switch=False) for name, df in tables.items()}
     runs = {name: store.write_run(df, wh.path(name)) for name, df in appends.items()}
@@ -126,38 +135,61 @@ def write_all(wh: Warehouse, tables: dict[str, DataFrame],
     for name, path in runs.items():
         earlier = store.manifest(wh.spark, wh.path(name)) or []
         written[name] = wh.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*earlier, path)
-    if check is not None:
-        check(written)
-    for name, v in versions.items():
-        wh.switch(name, v)
-    for name, path in runs.items():
-        store.commit_runs(wh.spark, wh.path(name), [path])
-    return written
+    return Staged(versions, runs, written)
 
 
-def materialize_metrics(wh: Warehouse) -> dict[str, DataFrame]:
-    """Rewrite the seven metric tables from the current reviews and products, provided
-    the base tables exist. One daily aggregate is written once and feeds the four
-    daily tables and the cumulative NPS; the review-level windows feed the other two."""
-    missing = [t for t in ("products", "reviews") if not wh.has(t)]
-    if missing:
-        raise RuntimeError(f"cannot build metrics, missing base tables: {missing}")
-    reviews, products = wh.read("reviews"), wh.read("products")
-    daily_v = wh.write("daily_metrics", m.daily_aggregates(m.tracked_reviews(reviews, products)))
-    daily = wh.read_version("daily_metrics", daily_v)
+def publish(wh: Warehouse, *staged: Staged) -> None:
+    """Switch readers to staged tables: one small pointer or manifest file per table."""
+    for st in staged:
+        for name, v in st.versions.items():
+            wh.switch(name, v)
+        for name, path in st.runs.items():
+            store.commit_runs(wh.spark, wh.path(name), [path])
+
+
+def write_all(wh: Warehouse, tables: dict[str, DataFrame],
+              check: Callable[[dict[str, DataFrame]], None] | None = None,
+              appends: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Stage every table, optionally check the staged data, then publish them all."""
+    st = stage(wh, tables, appends)
+    if check is not None:
+        check(st.written)
+    publish(wh, st)
+    return st.written
+
+
+def stage_metrics(wh: Warehouse, reviews: DataFrame, products: DataFrame) -> list[Staged]:
+    """Stage the seven metric tables for ``reviews`` of ``products``. One daily aggregate
+    is written once and feeds the four daily tables and the cumulative NPS; the
+    review-level windows feed the other two."""
+    daily = stage(wh, {"daily_metrics": m.daily_aggregates(m.tracked_reviews(reviews,
+                                                                              products))})
+    d = daily.written["daily_metrics"]
     keys = m.DAY_KEYS
     tables = {
-        "daily_avg_rating": daily.select(*keys, "avg_rating"),
-        "daily_review_count": daily.select(*keys, "entry_count"),
-        "daily_recommendations": daily.select(*keys, "recommendations"),
-        "daily_nps": daily.select(*keys, "daily_nps"),
-        "cumulative_avg_nps": m.cumulative_avg_nps_from_daily(daily.select(*keys, "daily_nps"))
+        "daily_avg_rating": d.select(*keys, "avg_rating"),
+        "daily_review_count": d.select(*keys, "entry_count"),
+        "daily_recommendations": d.select(*keys, "recommendations"),
+        "daily_nps": d.select(*keys, "daily_nps"),
+        "cumulative_avg_nps": m.cumulative_avg_nps_from_daily(d.select(*keys, "daily_nps"))
         .select(*keys, "cumulative_avg_nps"),
         "cumulative_avg_rating": m.cumulative_avg_rating(reviews, products),
         # the stored table keeps one running count across all tracked products
         "cumulative_recommendations": m.cumulative_recommendations_global(reviews, products),
     }
-    return write_all(wh, tables)
+    return [daily, stage(wh, tables)]
+
+
+def materialize_metrics(wh: Warehouse) -> dict[str, DataFrame]:
+    """Rewrite the seven metric tables from the current reviews and products, provided
+    the base tables exist."""
+    missing = [t for t in ("products", "reviews") if not wh.has(t)]
+    if missing:
+        raise RuntimeError(f"cannot build metrics, missing base tables: {missing}")
+    staged = stage_metrics(wh, wh.read("reviews"), wh.read("products"))
+    publish(wh, *staged)
+    return {name: df for st in staged for name, df in st.written.items()
+            if name in METRIC_TABLES}
 
 
 def integrity_check(written: dict[str, DataFrame]) -> None:
@@ -181,25 +213,34 @@ def products_from_refreshes(incoming: DataFrame) -> DataFrame:
 
 def full_refresh(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     """Discard earlier data: rebuild products, reviews, comments, trends, watchlist, the
-    summary and all metrics from one run's raw inputs into ``target``. Readers switch
-    only after every table is written and the key check passed."""
+    summary and all metrics from one run's raw inputs into ``target``. Every table is
+    staged first; readers switch only after all writes succeeded and the key check
+    passed."""
     wh = Warehouse(spark, target)
     matches = write_all(wh, {"matches": mt.query_matches(t.text_vectors)})["matches"]
     typed = rv.typed_reviews(t.fetched_reviews)
     reviews = rv.first_per_key(rv.accepted(typed).select("fetch_id", *rv.REVIEW_COLUMNS), rv.KEY) \
         .select(*rv.REVIEW_COLUMNS)
-    tables = {
+    base = stage(wh, {
         "products": products_from_refreshes(t.product_refreshes),
         "trends": tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS),
         "watchlist": wl.update_watchlist(t.watch_entries),
-    }
-    written = write_all(wh, tables, appends={
-        "reviews": reviews,
-        "comments": fo.build_comments(t.forum_threads, matches, TOP_POSTS)})
-    summary = write_all(wh, {"product_summary": m.product_summary(written["reviews"])},
-                        check=lambda w: integrity_check({**written, **w}))
-    metrics = materialize_metrics(wh)
-    return _counts({**written, **summary, **metrics})
+    }, appends={"reviews": reviews,
+                "comments": fo.build_comments(t.forum_threads, matches, TOP_POSTS)})
+    return finish_refresh(wh, base)
+
+
+def finish_refresh(wh: Warehouse, base: Staged, extra: dict[str, DataFrame] | None = None,
+            also: list[Staged] | None = None) -> DataFrame:
+    """Stage the summary and metrics of staged base tables, check keys, publish all."""
+    reviews, products = base.written["reviews"], base.written["products"]
+    summary = stage(wh, {"product_summary": m.product_summary(reviews)})
+    metrics = stage_metrics(wh, reviews, products)
+    integrity_check({**base.written, **summary.written})
+    publish(wh, base, summary, *metrics, *(also or []))
+    shown = {**base.written, **(extra or {}), **summary.written,
+             **{n: df for st in metrics for n, df in st.written.items() if n in METRIC_TABLES}}
+    return _counts(shown)
 
 
 def seed_warehouse(spark: SparkSession, t: Tables, target: str) -> Warehouse:
@@ -234,13 +275,10 @@ def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFr
         unseen = k.new_rows(new_comments, stored_comments, ["query", "review_id"])
         appends["comments"] = unseen.select(*stored_comments.columns)
 
-    trends = tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS)
-    written = write_all(wh, tables, appends=appends)
-    written.update(write_trends(wh, trends))
-    summary = write_all(wh, {"product_summary": m.product_summary(written["reviews"])},
-                        check=lambda w: integrity_check({**written, **w}))
-    metrics = materialize_metrics(wh)
-    return _counts({**written, **summary, **metrics})
+    trends, trends_table = stage_trends(
+        wh, tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS))
+    base = stage(wh, tables, appends=appends)
+    return finish_refresh(wh, base, {"trends": trends_table}, [trends] if trends else [])
 
 
 def upserted_products(wh: Warehouse, incoming: DataFrame) -> dict[str, DataFrame]:
@@ -258,14 +296,23 @@ def upserted_products(wh: Warehouse, incoming: DataFrame) -> dict[str, DataFrame
     return {"products": products, "product_versions": known.distinct()}
 
 
+def stage_trends(wh: Warehouse, trends: DataFrame) -> tuple[Staged | None, DataFrame]:
+    """Stage a replacement trends table, unless no row qualifies and a table exists: then
+    nothing is staged and the old table stays. Returns the staging and the table readers
+    will see."""
+    st = stage(wh, {"trends": trends})
+    written = st.written["trends"]
+    if written.isEmpty() and wh.has("trends"):
+        return None, wh.read("trends")
+    return st, written
+
+
 def write_trends(wh: Warehouse, trends: DataFrame) -> dict[str, DataFrame]:
     """Replace the trends table, unless no row qualifies: then the old table stays."""
-    version = wh.write("trends", trends, switch=False)
-    written = wh.read_version("trends", version)
-    if written.isEmpty() and wh.has("trends"):
-        return {"trends": wh.read("trends")}
-    wh.switch("trends", version)
-    return {"trends": written}
+    st, table = stage_trends(wh, trends)
+    if st is not None:
+        publish(wh, st)
+    return {"trends": table}
 
 
 def snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
@@ -296,14 +343,16 @@ def restore(spark: SparkSession, root: str, wh: Warehouse, schemas: dict[str, st
         raise RuntimeError(f"no snapshot under {root}")
     restored = {name: spark.read.schema(schema).parquet(f"{root}/{snapshot_id}/{name}")
                 for name, schema in schemas.items()}
-    written = write_all(wh, {"products": restored["product_history"]})
-    wh.attach("reviews", [f"{root}/{snapshot_id}/store_reviews"])
-    written["reviews"] = wh.read("reviews")
-    metrics = materialize_metrics(wh)
-    violations = k.integrity_violations(written["products"], {"reviews": written["reviews"]},
+    products = stage(wh, {"products": restored["product_history"]})
+    reviews = restored["store_reviews"]
+    metrics = stage_metrics(wh, reviews, products.written["products"])
+    violations = k.integrity_violations(products.written["products"], {"reviews": reviews},
                                         "products")
-    counts = _counts({**written, **metrics}).select(
-        "table_name", F.lit("rows").alias("measure"), "rows")
+    publish(wh, products, *metrics)
+    wh.attach("reviews", [f"{root}/{snapshot_id}/store_reviews"])
+    shown = {"products": products.written["products"], "reviews": wh.read("reviews"),
+             **{n: df for st in metrics for n, df in st.written.items() if n in METRIC_TABLES}}
+    counts = _counts(shown).select("table_name", F.lit("rows").alias("measure"), "rows")
     return counts.unionByName(violations.select(
         "table_name", F.col("violation").alias("measure"), "rows"))
 

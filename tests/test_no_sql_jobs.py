@@ -236,3 +236,19 @@ def test_reruns_change_nothing(spark, sf001, tmp_path):
     c1 = spark_rows(refresh.append_comments(wh, comments))
     c2 = spark_rows(refresh.append_comments(wh, comments))
     assert c1 == c2
+
+
+def test_failed_refresh_leaves_old_tables_readable(spark, sf001, tmp_path):
+    from reviewlens.sources import store
+    t = Tables(spark, sf001)
+    wh = refresh.seed_warehouse(spark, t, str(tmp_path / "wh"))
+    before_products = spark_rows(wh.read("products"))
+    before_runs = store.manifest(spark, wh.path("reviews"))
+    # made-up broken batch: every product key twice
+    broken = t.product_history.unionByName(t.product_history)
+    base = refresh.stage(wh, {"products": broken}, appends={"reviews": t.store_reviews})
+    with pytest.raises(RuntimeError, match="integrity"):
+        refresh.finish_refresh(wh, base)
+    assert spark_rows(wh.read("products")) == before_products
+    assert store.manifest(spark, wh.path("reviews")) == before_runs
+    assert not wh.has("product_summary")
