@@ -70,6 +70,16 @@ def rating_distribution(reviews: DataFrame, products: DataFrame) -> DataFrame:
         F.count_if(F.col("rating").isNull()).alias("unrated"))
 
 
+def late_reviews(reviews: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per product_key: stored rows, rows loaded more than ``late_days`` days after their
+    review date (UTC days, independent of the session time zone) and the largest lag."""
+    lag = F.floor(F.unix_seconds("fetched_at") / 86400) - F.unix_date("review_date")
+    return reviews.groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        _count_if(lag > late_days).alias("late"),
+        F.max(lag).cast("long").alias("max_lag_days"))
+
+
 def daily_aggregates(reviews: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per (product_key, product, review_date) with every daily measure.
 

@@ -65,6 +65,15 @@ SELECT product_key, product, count(*)::BIGINT AS reviews,
 FROM store_reviews WHERE {_TRACKED} GROUP BY 1, 2
 """
 
+LATE_REVIEWS_SQL = """
+SELECT product_key, count(*)::BIGINT AS reviews,
+       count_if(coalesce(floor(epoch(fetched_at) / 86400) - (review_date - DATE '1970-01-01')
+                         > 30, false))::BIGINT AS late,
+       max(floor(epoch(fetched_at) / 86400) - (review_date - DATE '1970-01-01'))::BIGINT
+           AS max_lag_days
+FROM store_reviews GROUP BY product_key
+"""
+
 ORDER_SERIES_SQL = DAILY_NPS_SQL + "ORDER BY product_key, review_date, product\n"
 
 CUMULATIVE_AVG_NPS_SQL = f"""
@@ -180,6 +189,11 @@ def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
     return m.rating_distribution(t.store_reviews, t.product_history)
 
 
+def late_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: stored reviews loaded more than 30 days after they were written."""
+    return m.late_reviews(_t(spark, root).store_reviews, 30)
+
+
 def order_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily NPS of tracked products sorted by key and date for export."""
     return m.order_series(daily_nps(spark, root))

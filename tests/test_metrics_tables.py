@@ -12,6 +12,7 @@ CASES = [
     (jobs.daily_nps, jobs.DAILY_NPS_SQL, False),
     (jobs.daily_metrics, jobs.DAILY_METRICS_SQL, False),
     (jobs.rating_distribution, jobs.RATING_DISTRIBUTION_SQL, False),
+    (jobs.late_reviews, jobs.LATE_REVIEWS_SQL, False),
     (jobs.order_series, jobs.ORDER_SERIES_SQL, True),
     (jobs.cumulative_avg_nps, jobs.CUMULATIVE_AVG_NPS_SQL, False),
     (jobs.cumulative_avg_rating, jobs.CUMULATIVE_AVG_RATING_SQL, False),
