@@ -80,6 +80,72 @@ def late_reviews(reviews: DataFrame, late_days: int = 30) -> DataFrame:
         F.max(lag).cast("long").alias("max_lag_days"))
 
 
+# Mergeable partial aggregates: sums and counts (plus min/max dates) that combine by
+# adding, so stored state plus the state of new rows equals the state of all rows.
+SUMMARY_STATE_COLUMNS = ["product", "end_date", "start_date", "rows", "rated", "rating_sum",
+                         "recommended", "above_3", "below_3"]
+DAILY_STATE_COLUMNS = [*DAY_KEYS, "rows", "rated", "rating_sum", "recommended", "promoters",
+                       "detractors"]
+
+
+def summary_state(reviews: DataFrame) -> DataFrame:
+    """Per product title, the mergeable parts of the lifetime summary."""
+    return reviews.groupBy("product").agg(
+        F.max("review_date").alias("end_date"), F.min("review_date").alias("start_date"),
+        F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated"),
+        F.sum("rating").cast("long").alias("rating_sum"), recommended().alias("recommended"),
+        _count_if(F.col("rating") > 3).alias("above_3"),
+        _count_if(F.col("rating") < 3).alias("below_3"))
+
+
+def merge_summary_state(*states: DataFrame) -> DataFrame:
+    union = states[0]
+    for st in states[1:]:
+        union = union.unionByName(st)
+    return union.groupBy("product").agg(
+        F.max("end_date").alias("end_date"), F.min("start_date").alias("start_date"),
+        *[F.sum(c).cast("long").alias(c) for c in SUMMARY_STATE_COLUMNS[3:]])
+
+
+def summary_from_state(state: DataFrame) -> DataFrame:
+    """The product summary from its mergeable state (same values as ``product_summary``)."""
+    return state.select(
+        product_key("product").alias("product_key"), "product", "end_date", "start_date",
+        F.col("rows").alias("reviews"),
+        F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_rating"),
+        (F.col("recommended") / F.col("rows")).alias("recommendation_rate"),
+        ((F.col("above_3") - F.col("below_3")) / F.col("rows") * 100.0).alias("nps"))
+
+
+def daily_state(reviews: DataFrame) -> DataFrame:
+    """Per (product_key, product, review_date), the mergeable parts of the daily metrics,
+    for every product (tracking is applied when the tables are derived)."""
+    return reviews.groupBy(*DAY_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated"),
+        F.sum("rating").cast("long").alias("rating_sum"), recommended().alias("recommended"),
+        promoters().alias("promoters"), detractors().alias("detractors"))
+
+
+def merge_daily_state(*states: DataFrame) -> DataFrame:
+    union = states[0]
+    for st in states[1:]:
+        union = union.unionByName(st)
+    return union.groupBy(*DAY_KEYS).agg(
+        *[F.sum(c).cast("long").alias(c) for c in DAILY_STATE_COLUMNS[3:]])
+
+
+def daily_from_state(state: DataFrame, products: DataFrame) -> DataFrame:
+    """Daily measures of tracked products from the mergeable daily state (same values and
+    columns as ``daily_aggregates`` over tracked reviews)."""
+    tracked = tracked_reviews(state, products)
+    return tracked.select(
+        *DAY_KEYS,
+        F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_rating"),
+        F.col("rows").alias("entry_count"), F.col("rated").alias("ratings"),
+        F.col("recommended").alias("recommendations"),
+        ((F.col("promoters") - F.col("detractors")) * 100.0 / F.col("rows")).alias("daily_nps"))
+
+
 def daily_aggregates(reviews: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per (product_key, product, review_date) with every daily measure.
 

@@ -37,6 +37,12 @@ WAREHOUSE_SCHEMAS = {
     "watchlist": "position int, query string",
     "matches": "query string, product_key string, product string",
     "product_versions": "version string",
+    "summary_state": ("product string, end_date date, start_date date, rows bigint, "
+                      "rated bigint, rating_sum bigint, recommended bigint, above_3 bigint, "
+                      "below_3 bigint"),
+    "daily_state": ("product_key string, product string, review_date date, rows bigint, "
+                    "rated bigint, rating_sum bigint, recommended bigint, promoters bigint, "
+                    "detractors bigint"),
     "product_summary": ("product_key string, product string, end_date date, start_date date, "
                         "reviews bigint, avg_rating double, recommendation_rate double, "
                         "nps double"),
@@ -158,12 +164,15 @@ def write_all(wh: Warehouse, tables: dict[str, DataFrame],
     return st.written
 
 
-def stage_metrics(wh: Warehouse, reviews: DataFrame, products: DataFrame) -> list[Staged]:
+def stage_metrics(wh: Warehouse, reviews: DataFrame, products: DataFrame,
+                  daily_state: DataFrame | None = None) -> list[Staged]:
     """Stage the seven metric tables for ``reviews`` of ``products``. One daily aggregate
-    is written once and feeds the four daily tables and the cumulative NPS; the
-    review-level windows feed the other two."""
-    daily = stage(wh, {"daily_metrics": m.daily_aggregates(m.tracked_reviews(reviews,
-                                                                              products))})
+    (from the mergeable daily state when given, else from the reviews) is written once
+    and feeds the four daily tables and the cumulative NPS; the review-level windows
+    feed the other two."""
+    daily_rows = (m.daily_from_state(daily_state, products) if daily_state is not None
+                  else m.daily_aggregates(m.tracked_reviews(reviews, products)))
+    daily = stage(wh, {"daily_metrics": daily_rows})
     d = daily.written["daily_metrics"]
     keys = m.DAY_KEYS
     tables = {
@@ -231,13 +240,25 @@ def full_refresh(spark: SparkSession, t: Tables, target: str) -> DataFrame:
 
 
 def finish_refresh(wh: Warehouse, base: Staged, extra: dict[str, DataFrame] | None = None,
-            also: list[Staged] | None = None) -> DataFrame:
-    """Stage the summary and metrics of staged base tables, check keys, publish all."""
+                   also: list[Staged] | None = None) -> DataFrame:
+    """Stage the summary and metrics of staged base tables, check keys, publish all.
+
+    When the warehouse already holds the mergeable summary and daily states and this
+    refresh only appended reviews, the states are updated from the appended rows alone;
+    otherwise they are computed from all reviews."""
     reviews, products = base.written["reviews"], base.written["products"]
-    summary = stage(wh, {"product_summary": m.product_summary(reviews)})
-    metrics = stage_metrics(wh, reviews, products)
+    old_summary, old_daily = wh.read("summary_state"), wh.read("daily_state")
+    if "reviews" in base.runs and old_summary is not None and old_daily is not None:
+        new = wh.spark.read.schema(WAREHOUSE_SCHEMAS["reviews"]).parquet(base.runs["reviews"])
+        states = {"summary_state": m.merge_summary_state(old_summary, m.summary_state(new)),
+                  "daily_state": m.merge_daily_state(old_daily, m.daily_state(new))}
+    else:
+        states = {"summary_state": m.summary_state(reviews), "daily_state": m.daily_state(reviews)}
+    state = stage(wh, states)
+    summary = stage(wh, {"product_summary": m.summary_from_state(state.written["summary_state"])})
+    metrics = stage_metrics(wh, reviews, products, state.written["daily_state"])
     integrity_check({**base.written, **summary.written})
-    publish(wh, base, summary, *metrics, *(also or []))
+    publish(wh, base, state, summary, *metrics, *(also or []))
     shown = {**base.written, **(extra or {}), **summary.written,
              **{n: df for st in metrics for n, df in st.written.items() if n in METRIC_TABLES}}
     return _counts(shown)

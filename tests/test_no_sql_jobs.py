@@ -252,3 +252,30 @@ def test_failed_refresh_leaves_old_tables_readable(spark, sf001, tmp_path):
     assert spark_rows(wh.read("products")) == before_products
     assert store.manifest(spark, wh.path("reviews")) == before_runs
     assert not wh.has("product_summary")
+
+
+def test_incremental_state_equals_full_recompute(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    wh = refresh.seed_warehouse(spark, t, str(tmp_path / "wh"))
+    # two refreshes: the first builds the states from all reviews, the second merges
+    # the states with only its appended rows (a made-up second fetch run: the same
+    # pages with every review id changed)
+    refresh.incremental_refresh(spark, t, wh)
+
+    class Shifted:
+        def __init__(self, base):
+            self._base = base
+
+        def __getattr__(self, name):
+            df = getattr(self._base, name)
+            if name == "fetched_reviews":
+                return df.withColumn("review_ref", F.concat("review_ref", F.lit("ff")))
+            return df
+
+    refresh.incremental_refresh(spark, Shifted(t), wh)
+    reviews, products = wh.read("reviews"), wh.read("products")
+    assert spark_rows(wh.read("product_summary")) == spark_rows(m.product_summary(reviews))
+    assert spark_rows(wh.read("daily_metrics")) == \
+        spark_rows(m.daily_aggregates(m.tracked_reviews(reviews, products)))
+    assert spark_rows(wh.read("cumulative_avg_nps")) == \
+        spark_rows(m.cumulative_avg_nps(reviews, products))
