@@ -8,13 +8,14 @@ whose (product_key, review_id) is not stored yet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.operators.keys import new_rows, stored_matches
 from reviewlens.operators.metrics import product_summary
 from reviewlens.operators.running import running_sums
+from reviewlens.workspace import cut_lineage
 
 REVIEW_COLUMNS = ["product_key", "review_id", "product", "review_date", "reviewer_name",
                   "review", "rating", "recommendation", "url", "fetched_at"]
@@ -179,15 +180,20 @@ def cut_at_known_run(typed: DataFrame, stored: DataFrame, strikes: int = 3) -> D
     feed = accepted(typed).select("fetch_id", "product_key", "review_id", "page", "position")
     hits = stored_matches(feed, stored, KEY).withColumn("_stored", F.lit(True))
     order = ["page", "position", "fetch_id"]
-    first_seen = (feed.groupBy(*KEY).agg(F.min(F.struct(*order)).alias("_first")))
-    flagged = (feed.join(hits, on=KEY, how="left").join(first_seen, on=KEY, how="left")
+    # a (product, review id) pair repeats only when a review is seen again, so this
+    # window's partitions stay tiny even for a hot product
+    first_seen = F.min(F.struct(*order)).over(Window.partitionBy(*KEY))
+    flagged = (feed.join(hits, on=KEY, how="left")
                .withColumn("_seen", F.coalesce(F.col("_stored"), F.lit(False))
-                           | (F.struct(*order) != F.col("_first")))
+                           | (F.struct(*order) != first_seen))
                .select("fetch_id", "product_key", "review_id", *[c for c in order
                                                                  if c != "fetch_id"], "_seen"))
-    walked = running_sums(flagged, ["product_key"], order,
-                          {"_n": F.lit(1).cast("long")}, split_levels=1,
-                          maxima={"_row_key": F.when(~F.col("_seen"), F.struct(*order))})
+    # the walked feed feeds three branches below; materialise it once in the shared
+    # checkpoint folder instead of recomputing it in each
+    walked = cut_lineage(running_sums(flagged, ["product_key"], order,
+                                      {"_n": F.lit(1).cast("long")}, split_levels=1,
+                                      maxima={"_row_key": F.when(~F.col("_seen"),
+                                                                 F.struct(*order))}))
     # the number of rows up to the last new row = that row's running count, found via
     # the running count of the row whose order key is the running maximum
     new_rows_n = walked.where(~F.col("_seen")).select(
