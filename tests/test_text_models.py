@@ -47,3 +47,16 @@ def test_classify_sentiment_one_label_per_comment(spark, odd):
     out = jobs.classify_sentiment(spark, odd)
     assert out.count() == out.select("comment_id").distinct().count()
     assert out.where(F.col("label").isNull()).count() == 0
+
+
+def test_caller_supplied_classifier_runs_on_batches(spark):
+    from reviewlens.operators import sentiment as st
+
+    def classify(texts):
+        # made-up rule for the test: exclamation marks mean very positive
+        return ["very positive" if "!" in t else "unknown label" for t in texts]
+
+    df = spark.createDataFrame([("c1", "great!"), ("c2", "meh"), ("c3", None)],
+                               "comment_id string, text string")
+    got = {r.comment_id: r.predicted for r in st.classify_with(df, classify).collect()}
+    assert got == {"c1": "very positive", "c2": "none", "c3": "none"}
