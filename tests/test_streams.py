@@ -85,3 +85,20 @@ def test_metric_stream_in_many_batches(spark, sf001, tmp_path):
                                        str(tmp_path / "ck"), 1)
     want = metric_jobs.m.daily_metrics(t.store_reviews, t.product_history)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_metric_stream_resumes_after_a_stop(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    staging = str(tmp_path / "staging")
+    files = _land(spark, sf001, "store_reviews", staging, 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for f in files[:2]:
+        shutil.copy(f, landing / os.path.basename(f))
+    target, ck = str(tmp_path / "m"), str(tmp_path / "ck")
+    metrics.stream_daily_metrics(spark, str(landing), t.product_history, target, ck, 1)
+    for f in files[2:]:
+        shutil.copy(f, landing / os.path.basename(f))
+    got = metrics.stream_daily_metrics(spark, str(landing), t.product_history, target, ck, 1)
+    want = metric_jobs.m.daily_metrics(t.store_reviews, t.product_history)
+    assert spark_rows(got) == spark_rows(want)
