@@ -48,11 +48,11 @@ def _best_in_block(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         cands["norm"].to_numpy(dtype=np.float64)[None, :]
     pos = cands["position"].to_numpy(dtype=np.int64)
     ids = cands["vec_id"].to_numpy(dtype=np.int64)
-    best = np.empty(len(q), dtype=np.int64)
-    for i in range(len(q)):
-        row = scores[i]
-        top = np.flatnonzero(row == row.max())
-        best[i] = top[np.lexsort((ids[top], pos[top]))[0]] if len(top) > 1 else top[0]
+    # candidates in tie-break order (position, then id); the first column holding the
+    # row's maximum is the winner
+    order = np.lexsort((ids, pos))
+    ranked = scores[:, order]
+    best = order[(ranked == ranked.max(axis=1)[:, None]).argmax(axis=1)]
     return pd.DataFrame({"query_vec_id": queries["vec_id"].to_numpy(dtype=np.int64),
                          "cand_vec_id": ids[best], "cand_position": pos[best],
                          "score": scores[np.arange(len(q)), best]})
