@@ -123,10 +123,12 @@ class Staged:
     """Tables written but not yet visible: new versions and new append runs."""
 
     def __init__(self, versions: dict[str, str], runs: dict[str, str],
-                 written: dict[str, DataFrame]):
+                 written: dict[str, DataFrame],
+                 attached: dict[str, list[str]] | None = None):
         self.versions = versions
         self.runs = runs
         self.written = written
+        self.attached = attached or {}
 
 
 def stage(wh: Warehouse, tables: dict[str, DataFrame],
@@ -151,6 +153,8 @@ def publish(wh: Warehouse, *staged: Staged) -> None:
             wh.switch(name, v)
         for name, path in st.runs.items():
             store.commit_runs(wh.spark, wh.path(name), [path])
+        for name, paths in st.attached.items():
+            wh.attach(name, paths, replace=True)
 
 
 def write_all(wh: Warehouse, tables: dict[str, DataFrame],
@@ -369,8 +373,10 @@ def restore(spark: SparkSession, root: str, wh: Warehouse, schemas: dict[str, st
     metrics = stage_metrics(wh, reviews, products.written["products"])
     violations = k.integrity_violations(products.written["products"], {"reviews": reviews},
                                         "products")
-    publish(wh, products, *metrics)
-    wh.attach("reviews", [f"{root}/{snapshot_id}/store_reviews"])
+    # the restored reviews are the snapshot's own files, listed rather than copied
+    attach = Staged({}, {}, {"reviews": reviews},
+                    {"reviews": [f"{root}/{snapshot_id}/store_reviews"]})
+    publish(wh, products, *metrics, attach)
     shown = {"products": products.written["products"], "reviews": wh.read("reviews"),
              **{n: df for st in metrics for n, df in st.written.items() if n in METRIC_TABLES}}
     counts = _counts(shown).select("table_name", F.lit("rows").alias("measure"), "rows")
