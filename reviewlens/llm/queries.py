@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import (exact, lines, main_text, mixing, packing, search, simhash, token_counts,
+from reviewlens.llm import (exact, lines, main_text, mixing, packing, repeats, search, simhash, token_counts,
                             toxicity)
 from reviewlens.workspace import cut_lineage
 
@@ -78,3 +78,10 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     keyed = exact.with_content_key(documents.withColumn("text_sha256", F.sha2(exact.normalized("text"), 256)))
     return exact.duplicate_groups(cut_lineage(keyed.drop("text"))).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one has."""
+    cut = repeats.drop_repeats(_table(spark, root, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
