@@ -29,6 +29,7 @@ from reviewlens.workspace import fresh_folder
 ANCHOR_BYTES = 16
 CHUNK = 1 << 20
 SHARD_BYTES = 2 << 20
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,15 +75,19 @@ def shared_segments(texts: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["shared"]):
+            pieces, columns = [], [[np.empty(0, np.int64)] for _ in range(3)]
+            for doc_id, text, shared in zip(batch["doc_id"].to_numpy(), batch["text"], batch["shared"]):
                 data = text.as_py()
                 starts, ends, found = segments(np.frombuffer(data, np.uint8), length)
                 wanted = np.isin(found, shared.values.to_numpy())
-                pieces = [data[a:b + length - 1] for a, b in zip(starts[wanted].tolist(), ends[wanted].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(pieces), doc_id.as_py())), pa.array(starts[wanted]), pa.array(found[wanted]),
-                     pa.array(pieces, pa.binary()), pa.array(map(xxh3_128_digest, pieces), pa.binary())],
-                    names=["doc_id", "start", "anchor", "segment", "segment_key"])
+                starts, ends = starts[wanted], ends[wanted] + length - 1
+                pieces += [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+                for column, values in zip(columns, (np.full(len(starts), doc_id), starts, found[wanted])):
+                    column.append(values)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(np.concatenate(column)) for column in columns), pa.array(pieces, pa.binary()),
+                 pa.array(list(map(xxh3_128_digest, pieces)), pa.binary())],
+                names=["doc_id", "start", "anchor", "segment", "segment_key"])
 
     seen = texts.select("doc_id", F.explode(anchors("text")).alias("anchor"))
     several = seen.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -91,12 +96,10 @@ def shared_segments(texts: DataFrame, length: int) -> DataFrame:
         cut, "doc_id long, start long, anchor long, segment binary, segment_key binary")
 
 
-def first_documents(pieces: list[bytes], documents: np.ndarray, length: int) -> list[np.ndarray]:
-    """For every string of ``length`` bytes in each piece, the smallest document of all pieces
-    that hold it."""
-    sizes = np.array([len(piece) for piece in pieces])
-    text = np.frombuffer(b"".join(pieces), np.uint8)
-    piece = np.repeat(np.arange(len(pieces)), sizes)
+def first_documents(text: np.ndarray, sizes: np.ndarray, documents: np.ndarray, length: int) -> np.ndarray:
+    """For every string of ``length`` bytes in each piece of ``text``, the smallest document of
+    all pieces that hold it. ``sizes`` and ``documents`` are the pieces'."""
+    piece = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     whole = np.arange(len(text)) + length <= np.cumsum(sizes)[piece]
     order = suffix_array(text, length)
     order = order[whole[order]]
@@ -104,7 +107,7 @@ def first_documents(pieces: list[bytes], documents: np.ndarray, length: int) ->
     smallest = np.minimum.reduceat(documents[piece[order]], groups)
     first = np.empty(len(text), np.int64)
     first[order] = np.repeat(smallest, np.diff(np.append(groups, len(order))))
-    return np.split(first[whole], np.cumsum(sizes - length + 1)[:-1])
+    return first[whole]
 
 
 def repeated_places(found: DataFrame, length: int) -> DataFrame:
@@ -116,21 +119,25 @@ def repeated_places(found: DataFrame, length: int) -> DataFrame:
     shards = max(1, -(-total // (2 * SHARD_BYTES)))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("anchor")
-        pieces, anchors = table["segment"].to_pylist(), table["anchor"].to_numpy()
-        own, last = table["first_doc"].to_numpy(), table["last_doc"].to_numpy()
-        ends = np.cumsum([len(piece) for piece in pieces])
-        borders = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors))
-        firsts, start = [], 0
+        table = table.sort_by("anchor").combine_chunks()
+        pieces, anchors = table["segment"].chunk(0), table["anchor"].to_numpy()
+        borders = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:pieces.offset + len(pieces) + 1]
+        text, sizes = np.frombuffer(pieces.buffers()[2], np.uint8), np.diff(borders)
+        own = table["first_doc"].to_numpy()
+        ends_of_anchors = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors))
+        found, start = [], 0
         while start < len(pieces):
-            reach = np.searchsorted(ends, (ends[start - 1] if start else 0) + SHARD_BYTES)
-            end = max(borders[np.searchsorted(borders, start, "right")],
-                      borders[max(0, np.searchsorted(borders, reach, "right") - 1)])
-            firsts += first_documents(pieces[start:end], own[start:end], length)
+            full = np.searchsorted(borders, borders[start] + SHARD_BYTES, "right") - 1
+            end = ends_of_anchors[max(np.searchsorted(ends_of_anchors, start, "right"),
+                                      np.searchsorted(ends_of_anchors, full, "right") - 1)]
+            found.append(first_documents(text[borders[start]:borders[end]], sizes[start:end], own[start:end], length))
             start = end
-        wanted = [i for i, first in enumerate(firsts) if first.min() < last[i]]
-        return pa.table({"segment_key": table["segment_key"].take(pa.array(wanted, pa.int64())),
-                         "firsts": pa.array([firsts[i] for i in wanted], pa.list_(pa.int64()))})
+        firsts = np.concatenate(found)
+        offsets = np.append(0, np.cumsum(sizes - length + 1))
+        repeated = np.minimum.reduceat(firsts, offsets[:-1]) < table["last_doc"].to_numpy()
+        return pa.table({"segment_key": table["segment_key"],
+                         "firsts": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(firsts))}
+                        ).filter(pa.array(repeated))
 
     firsts = (distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
               .applyInArrow(compare, "segment_key binary, firsts array<long>"))
@@ -153,14 +160,26 @@ def covered_spans(starts: np.ndarray, marks: list[str], length: int, size: int)
     return np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared folder and read them again. The shuffle files behind them, which
+    are larger than the input, go as soon as they are written."""
+    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(folder)
+
+
 def drop_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, n_bytes, spans, kept): each text's bytes without those covered by a string of
     ``length`` bytes that also starts in a document with a smaller doc_id, and the (start, end)
     spans of the bytes that went."""
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    folder = fresh_folder(documents.sparkSession, "repeats")
-    shared_segments(texts.where("doc_id is not null"), length).write.parquet(folder)
-    places = repeated_places(documents.sparkSession.read.parquet(folder), length)
+    found = _stored(shared_segments(texts.where("doc_id is not null"), length), "segments")
+    places = _stored(repeated_places(found, length), "repeats")
 
     @F.arrow_udf("struct<spans: array<struct<start: long, end: long>>, kept: binary>")
     def cut(batch: pa.Array, repeats: pa.Array) -> pa.Array:

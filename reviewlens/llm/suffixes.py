@@ -13,17 +13,17 @@ import numpy as np
 
 def _is_smaller(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one; the last is not."""
-    step = np.sign(np.diff(text.astype(np.int16), append=-1))
-    settled = np.flatnonzero(step)
-    return step[settled[np.searchsorted(settled, np.arange(len(text)))]] > 0
+    step = np.diff(text.astype(np.int16), append=-1)
+    settled = np.where(step != 0, np.arange(len(text), dtype=np.int32), np.int32(len(text)))
+    return step[np.minimum.accumulate(settled[::-1])[::-1]] > 0
 
 
 def _append(suffixes: np.ndarray, place: np.ndarray, firsts: np.ndarray, found: np.ndarray, way: int) -> None:
     """Put ``found`` at the next free places (``place``) of their buckets, which grow ``way``."""
     order = np.argsort(firsts, kind="stable")
     counts = np.bincount(firsts, minlength=256)
-    rank = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
-    suffixes[place[firsts[order]] + way * rank] = found[order]
+    at = np.repeat(place - way * (np.cumsum(counts) - counts), counts)
+    suffixes[at + way * np.arange(len(found))] = found[order]
     place += way * counts
 
 
@@ -91,7 +91,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         open_pairs = open_pairs[~differs[open_pairs] & (lengths[before[open_pairs]] > offset)]
     names = np.zeros(len(text), np.int64)
     names[rough] = np.append(0, np.cumsum(differs))
-    ranks = _order_names(names[leftmost], 1, depth)
+    ranks = _order_names(names[leftmost], 1, depth // 2 + 1)  # a name spans two bytes at least
     exact = leftmost[np.argsort(ranks, kind="stable")]
     return _induce(text, smaller, exact)
 
