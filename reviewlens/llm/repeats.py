@@ -66,6 +66,19 @@ def _bytes(value: pa.BinaryScalar) -> np.ndarray:
     return np.frombuffer(value.as_buffer() or b"", np.uint8)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared folder and read them again. The shuffle files behind them, which
+    are larger than the input, go as soon as they are written."""
+    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(folder)
+
+
 def shared_segments(texts: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, anchor, segment, segment_key) of all segments whose anchor is found in more
     than one document."""
@@ -91,11 +104,17 @@ def shared_segments(texts: DataFrame, length: int) -> DataFrame:
 
     seen = texts.select("doc_id", F.explode(anchors("text")).alias("anchor"))
     several = seen.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = seen.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
+    shared = _stored(seen.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")),
+                     "anchors")
     return texts.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
         cut, "doc_id long, start long, anchor long, segment binary, segment_key binary")
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def first_documents(text: np.ndarray, sizes: np.ndarray, documents: np.ndarray, length: int) -> np.ndarray:
     """For every string of ``length`` bytes in each piece of ``text``, the smallest document of
     all pieces that hold it. ``sizes`` and ``documents`` are the pieces'."""
@@ -124,16 +143,17 @@ def repeated_places(found: DataFrame, length: int) -> DataFrame:
         borders = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:pieces.offset + len(pieces) + 1]
         text, sizes = np.frombuffer(pieces.buffers()[2], np.uint8), np.diff(borders)
         own = table["first_doc"].to_numpy()
-        ends_of_anchors = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors))
-        found, start = [], 0
-        while start < len(pieces):
-            full = np.searchsorted(borders, borders[start] + SHARD_BYTES, "right") - 1
-            end = ends_of_anchors[max(np.searchsorted(ends_of_anchors, start, "right"),
-                                      np.searchsorted(ends_of_anchors, full, "right") - 1)]
-            found.append(first_documents(text[borders[start]:borders[end]], sizes[start:end], own[start:end], length))
-            start = end
-        firsts = np.concatenate(found)
+        starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+        ends = np.append(starts[1:], len(anchors))
+        firsts = np.repeat(own, sizes - length + 1)
         offsets = np.append(0, np.cumsum(sizes - length + 1))
+        # An anchor's only segment has no other one to share strings with.
+        several = np.flatnonzero(ends - starts > 1)
+        filled = np.cumsum(borders[ends[several]] - borders[starts[several]]) // SHARD_BYTES
+        for part in np.split(several, np.flatnonzero(np.diff(filled)) + 1) if len(several) else []:
+            rows = _ranges(starts[part], (ends - starts)[part])
+            firsts[_ranges(offsets[rows], sizes[rows] - length + 1)] = first_documents(
+                text[_ranges(borders[rows], sizes[rows])], sizes[rows], own[rows], length)
         repeated = np.minimum.reduceat(firsts, offsets[:-1]) < table["last_doc"].to_numpy()
         return pa.table({"segment_key": table["segment_key"],
                          "firsts": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(firsts))}
@@ -151,7 +171,7 @@ def covered_spans(starts: np.ndarray, marks: list[str], length: int, size: int)
     """Maximal (start, end) spans of bytes that marked strings cover."""
     flags = np.frombuffer("".join(marks).encode(), np.uint8) == ord("1")
     sizes = np.array([len(mark) for mark in marks])
-    at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    at = _ranges(starts, sizes)
     change = np.zeros(size + 1, np.int64)
     first = np.unique(at[flags])
     change[first] += 1
@@ -160,19 +180,6 @@ def covered_spans(starts: np.ndarray, marks: list[str], length: int, size: int)
     return np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2)
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared folder and read them again. The shuffle files behind them, which
-    are larger than the input, go as soon as they are written."""
-    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, name)
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(folder)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.parquet(folder)
-
-
 def drop_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, n_bytes, spans, kept): each text's bytes without those covered by a string of
     ``length`` bytes that also starts in a document with a smaller doc_id, and the (start, end)
