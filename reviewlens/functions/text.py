@@ -106,7 +106,7 @@ def short_label(product: str | Column) -> Column:
 
 def page_url(url: str | Column, page: str | Column) -> Column:
     """The URL with the text after its last '=' replaced by the page number."""
-    return F.concat(F.regexp_extract(_c(url), r"^(.*=)", 1), _c(page).cast("string"))
+    return F.concat(F.regexp_extract(_c(url), r"(?s)^(.*=)", 1), _c(page).cast("string"))
 
 
 def review_url_from_link(href: str | Column, origin: str = SITE_ORIGIN) -> Column:

@@ -22,11 +22,11 @@ def _count_if(cond: Column) -> Column:
 
 
 def promoters(rating: str = "rating") -> Column:
-    return _count_if(F.col(rating) >= 4)
+    return _count_if(F.col(rating).isin(4, 5))
 
 
 def detractors(rating: str = "rating") -> Column:
-    return _count_if(F.col(rating) <= 2)
+    return _count_if(F.col(rating).isin(1, 2))
 
 
 def recommended(col: str = "recommendation") -> Column:
@@ -207,11 +207,11 @@ def product_daily_metrics(reviews: DataFrame, key: str) -> DataFrame:
         "daily_nps")
 
 
-def cumulative_avg_nps_from_daily(daily: DataFrame, partition: str = "product_key") -> DataFrame:
+def cumulative_avg_nps_from_daily(daily: DataFrame) -> DataFrame:
     """Running unweighted mean of daily NPS over a product's days up to and including
     each day (one row per day; days per product are bounded by the calendar, not by
     review volume). A range frame keeps same-day rows of one key together."""
-    w = (Window.partitionBy(partition).orderBy("review_date")
+    w = (Window.partitionBy("product_key").orderBy("review_date")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.withColumn("cumulative_avg_nps", F.avg("daily_nps").over(w))
 
@@ -224,7 +224,7 @@ def cumulative_avg_nps(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def product_cumulative_avg_nps(reviews: DataFrame, key: str) -> DataFrame:
     rows = rows_for_key(reviews, "product_key", key)
     daily = daily_aggregates(rows, ["product", "review_date"])
-    return cumulative_avg_nps_from_daily(daily, "product").select(
+    return cumulative_avg_nps_from_daily(daily.withColumn("product_key", F.lit(key))).select(
         "product", "review_date", "cumulative_avg_nps")
 
 

@@ -41,7 +41,7 @@ FROM store_reviews WHERE {_TRACKED} GROUP BY 1, 2, 3
 
 DAILY_NPS_SQL = f"""
 SELECT product_key, product, review_date,
-       ((count_if(coalesce(rating >= 4, false)) - count_if(coalesce(rating <= 2, false))) * 100.0 / count(*))::DOUBLE AS daily_nps
+       ((count_if(coalesce(rating IN (4, 5), false)) - count_if(coalesce(rating IN (1, 2), false))) * 100.0 / count(*))::DOUBLE AS daily_nps
 FROM store_reviews WHERE {_TRACKED} GROUP BY 1, 2, 3
 """
 
@@ -49,7 +49,7 @@ DAILY_METRICS_SQL = f"""
 SELECT product_key, product, review_date, avg(rating)::DOUBLE AS avg_rating,
        count(*)::BIGINT AS entry_count,
        count_if(coalesce(recommendation, false))::BIGINT AS recommendations,
-       ((count_if(coalesce(rating >= 4, false)) - count_if(coalesce(rating <= 2, false)))
+       ((count_if(coalesce(rating IN (4, 5), false)) - count_if(coalesce(rating IN (1, 2), false)))
         * 100.0 / count(*))::DOUBLE AS daily_nps
 FROM store_reviews WHERE {_TRACKED} GROUP BY 1, 2, 3
 """
@@ -120,7 +120,7 @@ ROWS_FOR_KEY_SQL = f"SELECT * FROM store_reviews WHERE product_key = {_BUSIEST}"
 PRODUCT_DAILY_METRICS_SQL = f"""
 SELECT product, review_date, avg(rating)::DOUBLE AS avg_rating, count(*)::BIGINT AS entry_count,
        count(rating)::BIGINT AS ratings, count_if(coalesce(recommendation, false))::BIGINT AS recommendations,
-       ((count_if(coalesce(rating >= 4, false)) - count_if(coalesce(rating <= 2, false))) * 100.0 / count(*))::DOUBLE AS daily_nps
+       ((count_if(coalesce(rating IN (4, 5), false)) - count_if(coalesce(rating IN (1, 2), false))) * 100.0 / count(*))::DOUBLE AS daily_nps
 FROM store_reviews WHERE product_key = {_BUSIEST} GROUP BY 1, 2
 """
 
@@ -135,10 +135,10 @@ WINDOW w AS (ORDER BY review_date, review_id, fetched_at,
 
 PRODUCT_CUMULATIVE_AVG_NPS_SQL = f"""
 SELECT product, review_date,
-       avg(daily_nps) OVER (PARTITION BY product ORDER BY review_date
+       avg(daily_nps) OVER (ORDER BY review_date
                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_avg_nps
 FROM (SELECT product, review_date,
-             (count_if(coalesce(rating >= 4, false)) - count_if(coalesce(rating <= 2, false))) * 100.0 / count(*) AS daily_nps
+             (count_if(coalesce(rating IN (4, 5), false)) - count_if(coalesce(rating IN (1, 2), false))) * 100.0 / count(*) AS daily_nps
       FROM store_reviews WHERE product_key = {_BUSIEST} GROUP BY 1, 2) d
 """
 

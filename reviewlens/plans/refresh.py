@@ -1,9 +1,8 @@
 """Table refresh jobs: the stored tables of the review warehouse and how they change.
 
-A warehouse is a folder with one sub-folder per table. Each table is a set of
-immutable versions (``<table>/v=<id>``) plus a pointer to the current one, so a
-refresh writes everything new first and switches readers last: a run that fails
-midway leaves the old tables readable. Jobs never delete what they did not write.
+A warehouse is a folder with one sub-folder per table and one manifest of all current
+tables. A refresh writes everything new first and switches readers last, for all tables
+at once: a run that fails midway leaves the old tables readable. Jobs never delete what they did not write.
 """
 
 from __future__ import annotations
@@ -23,13 +22,14 @@ from reviewlens.operators import trends as tr
 from reviewlens.operators import watchlist as wl
 from reviewlens.plans.matching import TOP_POSTS, TRENDS_AS_OF, TRENDS_MONTHS
 from reviewlens.sources import store
-from reviewlens.sources.tables import SCHEMAS, Tables
+from reviewlens.sources.tables import SCHEMAS, Tables, table_path
 from reviewlens.workspace import fresh_folder, run_id
 
 # Schemas of the warehouse's derived tables.
 WAREHOUSE_SCHEMAS = {
     "products": SCHEMAS["product_history"],
     "reviews": SCHEMAS["store_reviews"],
+    **{name: SCHEMAS[name] for name in ("forum_threads", "search_interest", "watch_entries")},
     "comments": ("product_key string, review_id string, product string, query string, "
                  "community string, post_title string, post_id string, comment string, "
                  "score bigint, author string"),
@@ -67,46 +67,33 @@ METRIC_TABLES = ("daily_avg_rating", "daily_review_count", "daily_recommendation
                  "cumulative_avg_nps", "cumulative_avg_rating", "cumulative_recommendations")
 
 
-APPEND_TABLES = ("reviews", "comments")
+# Not a table: the review folders that the stored totals (the two state tables) cover.
+SUMMED = "summed_reviews"
 
 
 class Warehouse:
     """The current tables below one folder.
 
-    ``reviews`` and ``comments`` grow by appends: each load writes one run folder and
-    a manifest (written last) lists the committed runs, so a refresh writes only new
-    rows and an existing table can be attached without copying. Every other table is
-    replaced whole: immutable versions plus a pointer switched last."""
+    Every write goes to a folder of its own, and one manifest lists the folders of all
+    current tables. Replacing a table lists its new folder alone; appending lists the new
+    one after the others, so stored rows are never copied."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+    def tables(self) -> dict[str, list[str]]:
+        return store.current_tables(self.spark, self.folder)
 
     def has(self, name: str) -> bool:
-        if name in APPEND_TABLES:
-            return store.manifest(self.spark, self.path(name)) is not None
-        return store.current_version(self.spark, self.path(name)) is not None
+        return name in self.tables()
 
-    def read(self, name: str) -> DataFrame | None:
-        if name in APPEND_TABLES:
-            return store.read_runs(self.spark, self.path(name), WAREHOUSE_SCHEMAS[name])
-        return store.read_current(self.spark, self.path(name), WAREHOUSE_SCHEMAS[name])
-
-    def write(self, name: str, df: DataFrame, switch: bool = True) -> str:
-        return store.write_version(df, self.path(name), switch=switch)
-
-    def read_version(self, name: str, version: str) -> DataFrame:
-        return store.read_version(self.spark, self.path(name), WAREHOUSE_SCHEMAS[name], version)
+    def load(self, name: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*paths)
 
-    def switch(self, name: str, version: str) -> None:
-        store.switch_to(self.spark, self.path(name), version)
-
-    def attach(self, name: str, paths: list[str], replace: bool = True) -> None:
-        """Make existing data files the content of append-only table ``name``."""
-        store.commit_runs(self.spark, self.path(name), paths, replace=replace)
+    def read(self, name: str) -> DataFrame | None:
+        paths = self.tables().get(name)
+        return self.load(name, paths) if paths else None
 
 
 def _counts(named: dict[str, DataFrame]) -> DataFrame:
@@ -120,41 +107,39 @@ def _counts(named: dict[str, DataFrame]) -> DataFrame:
 
 
 class Staged:
-    """Tables written but not yet visible: new versions and new append runs."""
+    """Tables that are written but not yet visible: the folders of each table, and which of
+    them hold appended rows."""
 
-    def __init__(self, versions: dict[str, str], runs: dict[str, str],
-                 written: dict[str, DataFrame],
-                 attached: dict[str, list[str]] | None = None):
-        self.versions = versions
-        self.runs = runs
-        self.written = written
-        self.attached = attached or {}
+    def __init__(self, wh: Warehouse, paths: dict[str, list[str]], added: dict[str, str] | None = None):
+        self.paths = paths
+        self.added = added or {}
+        self.written = {name: wh.load(name, folders) for name, folders in paths.items()}
 
 
 def stage(wh: Warehouse, tables: dict[str, DataFrame],
           appends: dict[str, DataFrame] | None = None) -> Staged:
-    """Write every replaced table as a new version and every appended batch as a new run,
-    without switching readers. ``written`` holds the tables as readers will see them
-    once published."""
-    appends = appends or {}
-    versions = {name: wh.write(name, df, switch=False) for name, df in tables.items()}
-    runs = {name: store.write_run(df, wh.path(name)) for name, df in appends.items()}
-    written = {name: wh.read_version(name, v) for name, v in versions.items()}
-    for name, path in runs.items():
-        earlier = store.manifest(wh.spark, wh.path(name)) or []
-        written[name] = wh.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*earlier, path)
-    return Staged(versions, runs, written)
-
-
-def publish(wh: Warehouse, *staged: Staged) -> None:
-    """Switch readers to staged tables: one small pointer or manifest file per table."""
+    """Write every replaced table and every appended batch to a new folder, without
+    switching readers. ``written`` holds the tables as readers will see them."""
+    new = {name: f"{wh.folder}/{name}/{run_id()}" for name in [*tables, *(appends or {})]}
+    for name, df in {**tables, **(appends or {})}.items():
+        df.write.mode("errorifexists").parquet(new[name])
+    earlier = wh.tables() if appends else {}
+    paths = {name: [*(earlier.get(name, []) if name in (appends or {}) else []), path]
+             for name, path in new.items()}
+    return Staged(wh, paths, {name: new[name] for name in appends or {}})
+
+
+def publish(wh: Warehouse, *staged: Staged, discard: bool = False) -> None:
+    """Switch readers to all staged tables at once. Other tables stay as they are, or go if
+    ``discard`` is set."""
+    tables = {} if discard else wh.tables()
     for st in staged:
-        for name, v in st.versions.items():
-            wh.switch(name, v)
-        for name, path in st.runs.items():
-            store.commit_runs(wh.spark, wh.path(name), [path])
-        for name, paths in st.attached.items():
-            wh.attach(name, paths, replace=True)
+        tables |= st.paths
+        if "summary_state" in st.paths:
+            tables[SUMMED] = []
+    if tables.get(SUMMED) == []:
+        tables[SUMMED] = tables.get("reviews", [])
+    store.switch_tables(wh.spark, wh.folder, tables)
 
 
 def write_all(wh: Warehouse, tables: dict[str, DataFrame],
@@ -230,49 +215,55 @@ def full_refresh(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     staged first; readers switch only after all writes succeeded and the key check
     passed."""
     wh = Warehouse(spark, target)
-    matches = write_all(wh, {"matches": mt.query_matches(t.text_vectors)})["matches"]
+    matching = stage(wh, {"matches": mt.query_matches(t.text_vectors)})
+    matches = matching.written["matches"]
     typed = rv.typed_reviews(t.fetched_reviews)
     reviews = rv.first_per_key(rv.accepted(typed).select("fetch_id", *rv.REVIEW_COLUMNS), rv.KEY) \
         .select(*rv.REVIEW_COLUMNS)
     base = stage(wh, {
         "products": products_from_refreshes(t.product_refreshes),
+        "product_versions": t.product_refreshes.select("version").distinct(),
+        "reviews": reviews,
+        "comments": fo.build_comments(t.forum_threads, matches, TOP_POSTS),
         "trends": tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS),
         "watchlist": wl.update_watchlist(t.watch_entries),
-    }, appends={"reviews": reviews,
-                "comments": fo.build_comments(t.forum_threads, matches, TOP_POSTS)})
-    return finish_refresh(wh, base)
-
-
-def finish_refresh(wh: Warehouse, base: Staged, extra: dict[str, DataFrame] | None = None,
-                   also: list[Staged] | None = None) -> DataFrame:
-    """Stage the summary and metrics of staged base tables, check keys, publish all.
-
-    When the warehouse already holds the mergeable summary and daily states and this
-    refresh only appended reviews, the states are updated from the appended rows alone;
-    otherwise they are computed from all reviews."""
-    reviews, products = base.written["reviews"], base.written["products"]
-    old_summary, old_daily = wh.read("summary_state"), wh.read("daily_state")
-    if "reviews" in base.runs and old_summary is not None and old_daily is not None:
-        new = wh.spark.read.schema(WAREHOUSE_SCHEMAS["reviews"]).parquet(base.runs["reviews"])
-        states = {"summary_state": m.merge_summary_state(old_summary, m.summary_state(new)),
-                  "daily_state": m.merge_daily_state(old_daily, m.daily_state(new))}
+    })
+    return finish_refresh(wh, base, also=[matching], discard=True)
+
+
+def stage_totals(wh: Warehouse, base: Staged) -> list[Staged]:
+    """Stage the summary and metric tables of staged reviews and products. If the stored
+    totals cover exactly the reviews before this run's appended ones, only those are added."""
+    reviews, products, tables = base.written["reviews"], base.written["products"], wh.tables()
+    added = base.added.get("reviews")
+    if added and tables.get(SUMMED) and base.paths["reviews"] == [*tables[SUMMED], added]:
+        new = wh.load("reviews", [added])
+        states = {"summary_state": m.merge_summary_state(wh.read("summary_state"), m.summary_state(new)),
+                  "daily_state": m.merge_daily_state(wh.read("daily_state"), m.daily_state(new))}
     else:
         states = {"summary_state": m.summary_state(reviews), "daily_state": m.daily_state(reviews)}
     state = stage(wh, states)
     summary = stage(wh, {"product_summary": m.summary_from_state(state.written["summary_state"])})
-    metrics = stage_metrics(wh, reviews, products, state.written["daily_state"])
-    integrity_check({**base.written, **summary.written})
-    publish(wh, base, state, summary, *metrics, *(also or []))
-    shown = {**base.written, **(extra or {}), **summary.written,
-             **{n: df for st in metrics for n, df in st.written.items() if n in METRIC_TABLES}}
+    return [state, summary, *stage_metrics(wh, reviews, products, state.written["daily_state"])]
+
+
+def finish_refresh(wh: Warehouse, base: Staged, extra: dict[str, DataFrame] | None = None,
+                   also: list[Staged] | None = None, discard: bool = False) -> DataFrame:
+    """Stage the summary and metrics of staged base tables, check keys, publish all at once."""
+    totals = stage_totals(wh, base)
+    written = {name: df for st in totals for name, df in st.written.items()}
+    shown = {**base.written, **(extra or {}), **{name: df for name, df in written.items()
+                                                 if name in ("product_summary", *METRIC_TABLES)}}
+    integrity_check(shown)
+    publish(wh, base, *totals, *(also or []), discard=discard)
     return _counts(shown)
 
 
 def seed_warehouse(spark: SparkSession, t: Tables, target: str) -> Warehouse:
-    """A warehouse whose current tables are the stored base tables below ``t``."""
+    """A warehouse whose current tables are the stored base tables below ``t``, as they lie."""
     wh = Warehouse(spark, target)
-    write_all(wh, {"products": t.product_history})
-    wh.attach("reviews", t.store_reviews.inputFiles())
+    publish(wh, Staged(wh, {"products": [table_path(t.root, "product_history")],
+                            "reviews": [table_path(t.root, "store_reviews")]}))
     return wh
 
 
@@ -280,7 +271,8 @@ def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFr
     """Refresh tracked products or add new ones: upsert products, append unseen reviews
     and comments, and rebuild the summary, trends and metrics. A missing base table is
     loaded in full; tables that exist are only extended."""
-    matches = write_all(wh, {"matches": mt.query_matches(t.text_vectors)})["matches"]
+    matching = stage(wh, {"matches": mt.query_matches(t.text_vectors)})
+    matches = matching.written["matches"]
     typed = rv.typed_reviews(t.fetched_reviews)
     new_comments = fo.build_comments(t.forum_threads, matches, TOP_POSTS)
     tables: dict[str, DataFrame] = {}
@@ -303,7 +295,8 @@ def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFr
     trends, trends_table = stage_trends(
         wh, tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS))
     base = stage(wh, tables, appends=appends)
-    return finish_refresh(wh, base, {"trends": trends_table}, [trends] if trends else [])
+    return finish_refresh(wh, base, {"trends": trends_table},
+                          [matching, trends] if trends else [matching])
 
 
 def upserted_products(wh: Warehouse, incoming: DataFrame) -> dict[str, DataFrame]:
@@ -362,23 +355,25 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 def restore(spark: SparkSession, root: str, wh: Warehouse, schemas: dict[str, str],
             snapshot_id: str | None = None) -> DataFrame:
     """Make the latest (or a named) snapshot the current tables, check key integrity and
-    rebuild the metrics. Reports row counts and violations of the restored tables."""
+    rebuild the summary and metrics. Comments are rebuilt from the restored threads if the
+    warehouse has matches; nothing else of the tables before stays. Reports row counts and
+    violations of the restored tables."""
     snapshot_id = snapshot_id or latest_snapshot(spark, root)
     if snapshot_id is None:
         raise RuntimeError(f"no snapshot under {root}")
-    restored = {name: spark.read.schema(schema).parquet(f"{root}/{snapshot_id}/{name}")
-                for name, schema in schemas.items()}
-    products = stage(wh, {"products": restored["product_history"]})
-    reviews = restored["store_reviews"]
-    metrics = stage_metrics(wh, reviews, products.written["products"])
-    violations = k.integrity_violations(products.written["products"], {"reviews": reviews},
+    names = {"product_history": "products", "store_reviews": "reviews"}
+    # the restored tables are the snapshot's own files, listed rather than copied
+    base = Staged(wh, {names.get(name, name): [f"{root}/{snapshot_id}/{name}"] for name in schemas})
+    totals = stage_totals(wh, base)
+    matches = wh.read("matches")
+    if matches is not None and "forum_threads" in base.written:
+        totals.append(stage(wh, {"comments": fo.build_comments(base.written["forum_threads"], matches, TOP_POSTS)}))
+        totals.append(Staged(wh, {"matches": wh.tables()["matches"]}))
+    violations = k.integrity_violations(base.written["products"], {"reviews": base.written["reviews"]},
                                         "products")
-    # the restored reviews are the snapshot's own files, listed rather than copied
-    attach = Staged({}, {}, {"reviews": reviews},
-                    {"reviews": [f"{root}/{snapshot_id}/store_reviews"]})
-    publish(wh, products, *metrics, attach)
-    shown = {"products": products.written["products"], "reviews": wh.read("reviews"),
-             **{n: df for st in metrics for n, df in st.written.items() if n in METRIC_TABLES}}
+    publish(wh, base, *totals, discard=True)
+    shown = {**base.written, **{name: df for st in totals for name, df in st.written.items()
+                                if name in ("comments", "product_summary", *METRIC_TABLES)}}
     counts = _counts(shown).select("table_name", F.lit("rows").alias("measure"), "rows")
     return counts.unionByName(violations.select(
         "table_name", F.col("violation").alias("measure"), "rows"))
@@ -411,8 +406,12 @@ def current_version_reviews(urls: DataFrame, products: DataFrame, reviews: DataF
     distinct_urls = urls.select("url").where(F.col("url").isNotNull()).distinct()
     known = distinct_urls.join(products.select("url", "product_key", "version"), on="url",
                                how="left")
-    linked = known.join(reviews.select("product_key", "review_id", "review_date", "rating"),
-                        on="product_key", how="left")
+    columns = ["url", "product_key", "version", "review_id", "review_date", "rating"]
+    found = (reviews.select("product_key", *columns[3:])
+             .join(known.where("product_key is not null"), "product_key").select(*columns))
+    reviewed = reviews.select("product_key").distinct()
+    none = known.join(reviewed, "product_key", "left_anti")
+    linked = found.unionByName(none, allowMissingColumns=True)
     ok = F.col("version").isNotNull()
     return linked.select("url", F.when(ok, "ok").otherwise("unknown_url").alias("status"),
                          "product_key", "version", "review_id", "review_date", "rating")

@@ -207,8 +207,12 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Typed fetched reviews with a reject reason per malformed row."""
-    return rv.normalize_reviews(Tables(spark, root).fetched_reviews)
+    """Typed fetched reviews with a reject reason per malformed row. The rejected rows are
+    also written to a quarantine table in the workspace."""
+    fetched = Tables(spark, root).fetched_reviews
+    store.append(rv.rejected(rv.typed_reviews(fetched)),
+                 f"{fresh_folder(spark, 'normalize_reviews')}/rejected_reviews")
+    return rv.normalize_reviews(fetched)
 
 
 def clean_review_text(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +278,11 @@ def load_reviews(spark: SparkSession, fetched: DataFrame, stored: DataFrame, tar
     known = stored.select(*rv.KEY)
     if earlier is not None:
         known = known.unionByName(earlier.select(*rv.KEY))
-    store.append(rv.rejected(typed), quarantine)
+    rejects = rv.rejected(typed)
+    if store.exists(spark, quarantine):
+        seen = spark.read.parquet(quarantine).select("fetch_id")
+        rejects = rejects.join(seen, "fetch_id", "left_anti").select(*rejects.columns)
+    store.append(rejects, quarantine)
     run = store.append(rv.reviews_to_load(typed, known), target)
     return store.read_appended(spark, target, review_schema, run)
 

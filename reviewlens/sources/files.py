@@ -8,7 +8,10 @@ microseconds and an offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Text standing for null in CSV exports; an empty field is the empty string.
 CSV_NULL = "\\N"
@@ -25,15 +28,25 @@ CSV_OPTIONS = {
 }
 
 
+def _map_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(change(F.col(name)).alias(name) if kind == "string" else name
+                       for name, kind in df.dtypes))
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headered CSV export of ``df``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Overwrite ``path`` with a headered CSV export of ``df``. Texts that start with a
+    backslash get another one, so none of them looks like the null marker."""
+    escaped = _map_texts(df, lambda text: F.when(text.startswith("\\"), F.concat(F.lit("\\"), text))
+                         .otherwise(text))
+    escaped.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headered CSV export with a declared schema (records may span lines)."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    stored = (spark.read.schema(schema).options(**CSV_OPTIONS)
+              .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    return _map_texts(stored, lambda text: F.when(text.startswith("\\"), F.substring(text, 2, 2**31 - 1))
+                      .otherwise(text))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",

@@ -2,12 +2,15 @@
 
 Plain Parquet has no MERGE, so every write goes to a folder of its own: appends
 land in ``<table>/load_run=<id>``, replacements in a new version folder that
-readers are switched to by a small pointer file written last. A job never
+readers are switched to by a small file written last: a pointer for a single table,
+or a manifest that lists all tables of a folder. A job never
 overwrites the folder it reads from.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,38 +104,30 @@ def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame | No
     return spark.read.schema(schema).parquet(f"{table}/v={version}")
 
 
-MANIFEST = "_MANIFEST"
-
+MANIFESTS = "_tables"
 
-def manifest(spark: SparkSession, table: str) -> list[str] | None:
-    """Committed data folders (or files) of an append-only table, oldest first; None if
-    the table has never been committed."""
-    text = read_text(spark, f"{table}/{MANIFEST}")
-    if text is None:
-        return None
-    return [line for line in text.splitlines() if line.strip()]
 
+def _manifests(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folder's manifests, oldest first."""
+    fs, jpath = _fs(spark, f"{folder}/{MANIFESTS}")
+    found = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(name for name in found if name.endswith(".json"))
 
-def write_run(df: DataFrame, table: str, run: str | None = None) -> str:
-    """Write ``df`` as a new, not yet visible run folder of ``table``; returns its path."""
-    path = f"{table}/{RUN_COLUMN}={run or run_id()}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
 
+def current_tables(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The data folders of every current table below ``folder``."""
+    names = _manifests(spark, folder)
+    return json.loads(read_text(spark, f"{folder}/{MANIFESTS}/{names[-1]}")) if names else {}
 
-def commit_runs(spark: SparkSession, table: str, paths: list[str], replace: bool = False) -> None:
-    """Make ``paths`` part of ``table`` (after its earlier runs unless ``replace``). The
-    manifest is one small file rewritten last, so readers see either the old or the
-    new set of runs, never a partial one."""
-    old = [] if replace else (manifest(spark, table) or [])
-    write_text(spark, f"{table}/{MANIFEST}", "\n".join([*old, *paths]) + "\n")
 
-
-def read_runs(spark: SparkSession, table: str, schema: str) -> DataFrame | None:
-    """All committed runs of an append-only table."""
-    paths = manifest(spark, table)
-    if paths is None:
-        return None
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def switch_tables(spark: SparkSession, folder: str, tables: dict[str, list[str]]) -> None:
+    """Make ``tables`` the current tables, all at once: a new manifest is written in full and
+    then given its name. Fails if another job has switched the tables meanwhile."""
+    names = _manifests(spark, folder)
+    number = int(names[-1].removesuffix(".json")) + 1 if names else 0
+    draft = f"{folder}/{MANIFESTS}/{run_id()}.draft"
+    write_text(spark, draft, json.dumps(tables))
+    fs, source = _fs(spark, draft)
+    target = _fs(spark, f"{folder}/{MANIFESTS}/{number:010d}.json")[1]
+    if fs.exists(target) or not fs.rename(source, target):
+        raise RuntimeError(f"the tables in {folder} were switched by another job")

@@ -15,7 +15,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     from reviewlens.sources.files import read_csv_table, write_csv_table
     # made-up review texts chosen to stress CSV quoting
     rows = [("a", ""), ("b", None), ("c", ' lead, "quoted"\nline\\n end '), ("d", "日本語 ’ 😀"),
-            ("e", "\\N-like but not null")]
+            ("e", "\\N-like but not null"), ("f", "\\N"), ("g", "\\\\N")]
     df = spark.createDataFrame(rows, "k string, v string")
     write_csv_table(df, str(tmp_path / "x"))
     back = read_csv_table(spark, str(tmp_path / "x"), "k string, v string")

@@ -164,11 +164,9 @@ def test_incremental_refresh_extends_and_full_refresh_rebuilds(spark, sf001, tmp
     # running the same refresh again adds nothing
     refresh.incremental_refresh(spark, t, wh)
     assert wh.read("reviews").count() == stored + loaded
-    # stored reviews are never copied: the table lists the original files plus new runs
-    from reviewlens.sources import store
-    runs = store.manifest(spark, wh.path("reviews"))
-    assert runs[:len(t.store_reviews.inputFiles())] == t.store_reviews.inputFiles()
-    assert len(runs) == len(t.store_reviews.inputFiles()) + 2
+    # stored reviews are never copied: the table lists the original folder plus new ones
+    runs = wh.tables()["reviews"]
+    assert runs[0] == f"{sf001}/store_reviews.parquet" and len(runs) == 3
     full = refresh.Warehouse(spark, str(tmp_path / "full"))
     refresh.full_refresh(spark, t, full.folder)
     assert full.read("products").select("product_key").distinct().count() == \
@@ -223,8 +221,10 @@ def test_reruns_change_nothing(spark, sf001, tmp_path):
     first = review_jobs.load_reviews(spark, t.fetched_reviews, t.store_reviews, target,
                                      quarantine)
     assert first.count() > 0
+    rejects = spark.read.parquet(quarantine).count()
     second = review_jobs.load_reviews(spark, t.fetched_reviews, t.store_reviews, target,
                                       quarantine)
+    assert rejects > 0 and spark.read.parquet(quarantine).count() == rejects
     assert second.count() == 0
     wh = refresh.seed_warehouse(spark, t, str(tmp_path / "wh"))
     once = refresh.write_all(wh, refresh.upserted_products(wh, t.product_refreshes))
@@ -239,18 +239,17 @@ def test_reruns_change_nothing(spark, sf001, tmp_path):
 
 
 def test_failed_refresh_leaves_old_tables_readable(spark, sf001, tmp_path):
-    from reviewlens.sources import store
     t = Tables(spark, sf001)
     wh = refresh.seed_warehouse(spark, t, str(tmp_path / "wh"))
     before_products = spark_rows(wh.read("products"))
-    before_runs = store.manifest(spark, wh.path("reviews"))
+    before_tables = wh.tables()
     # made-up broken batch: every product key twice
     broken = t.product_history.unionByName(t.product_history)
     base = refresh.stage(wh, {"products": broken}, appends={"reviews": t.store_reviews})
     with pytest.raises(RuntimeError, match="integrity"):
         refresh.finish_refresh(wh, base)
     assert spark_rows(wh.read("products")) == before_products
-    assert store.manifest(spark, wh.path("reviews")) == before_runs
+    assert wh.tables() == before_tables
     assert not wh.has("product_summary")
 
 
@@ -279,3 +278,49 @@ def test_incremental_state_equals_full_recompute(spark, sf001, tmp_path):
         spark_rows(m.daily_aggregates(m.tracked_reviews(reviews, products)))
     assert spark_rows(wh.read("cumulative_avg_nps")) == \
         spark_rows(m.cumulative_avg_nps(reviews, products))
+
+
+def _all_rows(wh):
+    return {name: spark_rows(wh.read(name)) for name in wh.tables() if name != refresh.SUMMED}
+
+
+def test_second_full_refresh_equals_the_first(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    wh = refresh.Warehouse(spark, str(tmp_path / "wh"))
+    refresh.full_refresh(spark, t, wh.folder)
+    first = _all_rows(wh)
+    refresh.full_refresh(spark, t, wh.folder)
+    assert _all_rows(wh) == first
+
+
+def test_refresh_after_restore_equals_the_first_refresh(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    names = ("product_history", "store_reviews", "forum_threads")
+    refresh.snapshot(spark, {n: getattr(t, n) for n in names}, str(tmp_path / "snaps"))
+    wh = refresh.seed_warehouse(spark, t, str(tmp_path / "wh"))
+    refresh.incremental_refresh(spark, t, wh)
+    first = _all_rows(wh)
+    refresh.restore(spark, str(tmp_path / "snaps"), wh, {n: refresh.SCHEMAS[n] for n in names})
+    assert wh.read("product_summary").agg(F.sum("reviews")).first()[0] == t.store_reviews.count()
+    refresh.incremental_refresh(spark, t, wh)
+    again = _all_rows(wh)
+    assert {name: again[name] for name in first} == first
+
+
+def test_only_ratings_from_one_to_five_count_for_nps(spark):
+    rows = spark.createDataFrame([(r,) for r in (0, 1, 2, 3, 4, 5, 7, None)], "rating int")
+    assert tuple(rows.agg(m.promoters(), m.detractors()).first()) == (2, 2)
+
+
+def test_running_nps_of_a_key_with_two_titles(spark):
+    rows = spark.createDataFrame([("k", "One", "2024-01-01", 5), ("k", "Two", "2024-01-02", 1)],
+                                 "product_key string, product string, day string, rating int")
+    reviews = rows.select("*", F.col("day").cast("date").alias("review_date"), F.lit(True).alias("recommendation"))
+    found = m.product_cumulative_avg_nps(reviews, "k").orderBy("review_date").collect()
+    assert [r.cumulative_avg_nps for r in found] == [100.0, 0.0]
+
+
+def test_page_url_with_a_line_break(spark):
+    from reviewlens.functions.text import page_url
+    row = spark.createDataFrame([("a=b\nc=1", 7)], "url string, page int").select(page_url("url", "page")).first()
+    assert row[0] == "a=b\nc=7"

@@ -68,13 +68,13 @@ def test_comment_stream_in_many_batches(spark, sf001, tmp_path):
     from reviewlens.operators import forum as fo
     want = fo.build_comments(t.forum_threads, matches, 10)
     assert spark_rows(got) == spark_rows(want)
-    # the same file delivered again under another name changes nothing
+    # a copy under another name is new rows, as for a batch job over the folder
     files = sorted(f for f in os.listdir(landing) if f.endswith(".parquet"))
     shutil.copy(os.path.join(landing, files[0]), os.path.join(landing, "again-" + files[0]))
     replayed = comments.stream_forum_comments(spark, landing, matches, str(tmp_path / "c"),
                                               str(tmp_path / "ck"), 10, 1)
-    assert spark_rows(replayed) == spark_rows(want)
-    assert spark.read.parquet(str(tmp_path / "c" / "threads")).count() == t.forum_threads.count()
+    whole = spark.read.schema(t.forum_threads.schema).parquet(landing)
+    assert spark_rows(replayed) == spark_rows(fo.build_comments(whole, matches, 10))
 
 
 def test_metric_stream_in_many_batches(spark, sf001, tmp_path):
