@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from reviewlens.llm.suffixes import same_prefix, suffix_array
 from reviewlens.workspace import fresh_folder
@@ -80,7 +79,7 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def shared_segments(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, anchor, segment, segment_key) of all segments whose anchor is found in more
+    """(doc_id, start, anchor, segment) of all segments whose anchor is found in more
     than one document."""
     @F.arrow_udf("array<long>")
     def anchors(batch: pa.Array) -> pa.Array:
@@ -98,16 +97,15 @@ def shared_segments(texts: DataFrame, length: int) -> DataFrame:
                 for column, values in zip(columns, (np.full(len(starts), doc_id), starts, found[wanted])):
                     column.append(values)
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(np.concatenate(column)) for column in columns), pa.array(pieces, pa.binary()),
-                 pa.array(list(map(xxh3_128_digest, pieces)), pa.binary())],
-                names=["doc_id", "start", "anchor", "segment", "segment_key"])
+                [*(pa.array(np.concatenate(column)) for column in columns), pa.array(pieces, pa.binary())],
+                names=["doc_id", "start", "anchor", "segment"])
 
     seen = texts.select("doc_id", F.explode(anchors("text")).alias("anchor"))
     several = seen.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = _stored(seen.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")),
                      "anchors")
     return texts.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
-        cut, "doc_id long, start long, anchor long, segment binary, segment_key binary")
+        cut, "doc_id long, start long, anchor long, segment binary")
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -132,8 +130,10 @@ def first_documents(text: np.ndarray, sizes: np.ndarray, documents: np.ndarray,
 def repeated_places(found: DataFrame, length: int) -> DataFrame:
     """(doc_id, repeats): per document, starts of segments and a mark, 0 or 1, for each of their
     strings that a smaller doc_id has too."""
-    distinct = found.groupBy("anchor", "segment_key", "segment").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    # Two hashes with different seeds stand for a segment's bytes once these are compared.
+    keys = {"key_a": F.xxhash64("segment"), "key_b": F.xxhash64(F.lit(1), "segment")}
+    distinct = found.groupBy("anchor", "segment").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).withColumns(keys)
     total = found.agg(F.sum(F.length("segment"))).first()[0] or 0
     shards = max(1, -(-total // (2 * SHARD_BYTES)))
 
@@ -155,15 +155,16 @@ def repeated_places(found: DataFrame, length: int) -> DataFrame:
             firsts[_ranges(offsets[rows], sizes[rows] - length + 1)] = first_documents(
                 text[_ranges(borders[rows], sizes[rows])], sizes[rows], own[rows], length)
         repeated = np.minimum.reduceat(firsts, offsets[:-1]) < table["last_doc"].to_numpy()
-        return pa.table({"segment_key": table["segment_key"],
+        return pa.table({"key_a": table["key_a"], "key_b": table["key_b"],
                          "firsts": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(firsts))}
                         ).filter(pa.array(repeated))
 
-    firsts = (distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
-              .applyInArrow(compare, "segment_key binary, firsts array<long>"))
+    firsts = _stored(distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
+                     .applyInArrow(compare, "key_a long, key_b long, firsts array<long>"), "first_documents")
     marks = F.array_join(F.transform("firsts", lambda first: (first < F.col("doc_id")).cast("int").cast("string")), "")
-    return (found.select("doc_id", "start", "segment_key").join(firsts, "segment_key")
-            .select("doc_id", "start", marks.alias("marks")).where(F.contains("marks", F.lit("1")))
+    return (found.select("doc_id", "start", *(key.alias(name) for name, key in keys.items()))
+            .join(firsts, list(keys)).where(F.array_min("firsts") < F.col("doc_id"))
+            .select("doc_id", "start", marks.alias("marks"))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "marks")).alias("repeats")))
 
 
