@@ -9,6 +9,8 @@ never overwrites a path it might be reading and never deletes what it did not ma
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -22,6 +24,10 @@ def workspace(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
+    if not folder and re.match(r"local(\[|$)", spark.sparkContext.master):
+        # One machine: any folder is shared by all that run here.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that every executor can reach"

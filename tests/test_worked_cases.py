@@ -177,7 +177,7 @@ def test_cut_at_known_run(spark):
 
 
 def test_smallest_page_gives_one_review(spark):
-    page = """<title>Customer Reviews: Acme Phone A/1 - Best Buy</title>
+    page = """<title>Customer Reviews: Acme Phone A/1 - Acme Store</title>
 <li class="review-item">
   <strong>sam</strong><p>Rated 4 out of 5 stars</p>
   <h4 id="review-id-aa-bb-cc">Solid</h4><time title="Aug 5, 2023 9:14 PM"></time>
