@@ -72,7 +72,7 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression="zstd")
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.parquet(folder)
@@ -133,7 +133,8 @@ def repeated_places(found: DataFrame, length: int) -> DataFrame:
     # Two hashes with different seeds stand for a segment's bytes once these are compared.
     keys = {"key_a": F.xxhash64("segment"), "key_b": F.xxhash64(F.lit(1), "segment")}
     distinct = found.groupBy("anchor", "segment").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).withColumns(keys)
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    distinct = _stored(distinct, "distinct_segments").withColumns(keys)
     total = found.agg(F.sum(F.length("segment"))).first()[0] or 0
     shards = max(1, -(-total // (2 * SHARD_BYTES)))
 
