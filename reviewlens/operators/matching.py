@@ -25,6 +25,7 @@ from reviewlens.functions.text import product_key
 from reviewlens.functions.vectors import cosine, norm, usable
 
 MATCH_COLUMNS = ["query_vec_id", "query", "title_vec_id", "product", "product_key", "score"]
+MATCH_TABLE_COLUMNS = ["query", "query_vec_id", "title_vec_id", "product", "product_key", "score"]
 _BEST_SCHEMA = "query_vec_id bigint, cand_vec_id bigint, cand_position bigint, score double"
 
 
@@ -153,17 +154,27 @@ def best_suggestion(queries: DataFrame, suggestions: DataFrame) -> DataFrame:
                        F.col("b.score").alias("score"))
 
 
-def query_matches(vectors: DataFrame, block_rows: int = 1024) -> DataFrame:
-    """The product matched to each distinct query text: the smallest-id usable query
-    vector with that exact text, linked to its nearest title. One row per matched text:
-    ``query, product_key, product``."""
+def match_table(vectors: DataFrame, block_rows: int = 1024) -> DataFrame:
+    """Every distinct query text with the product matched to it: the text's smallest-id
+    usable vector, linked to its nearest title. A text without a usable vector keeps nulls."""
     queries, titles, _ = split_vectors(vectors)
-    first = (queries.where(usable("embedding")).groupBy("text")
-             .agg(F.min("vec_id").alias("vec_id")))
+    first = queries.groupBy("text").agg(
+        F.min(F.when(usable("embedding"), F.col("vec_id"))).alias("vec_id"))
     chosen = queries.join(first.select("vec_id"), on="vec_id", how="left_semi")
-    matched = nearest_product(chosen, titles, block_rows)
-    return (matched.where(F.col("title_vec_id").isNotNull())
-            .select(F.col("query"), "product_key", "product"))
+    matched = nearest_product(chosen, titles, block_rows).drop("query")
+    return (first.select(F.col("text").alias("query"), F.col("vec_id").alias("query_vec_id"))
+            .join(matched, on="query_vec_id", how="left").select(*MATCH_TABLE_COLUMNS))
+
+
+def matched_products(table: DataFrame) -> DataFrame:
+    """The matched texts of a match table: ``query, product_key, product``."""
+    return table.where(F.col("title_vec_id").isNotNull()).select("query", "product_key", "product")
+
+
+def query_matches(vectors: DataFrame, block_rows: int = 1024) -> DataFrame:
+    """The product matched to each distinct query text, one row per matched text:
+    ``query, product_key, product``."""
+    return matched_products(match_table(vectors, block_rows))
 
 
 def attach_product_key(df: DataFrame, matches: DataFrame, column: str = "query") -> DataFrame:

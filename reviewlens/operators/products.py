@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import short_label
+from reviewlens.functions.text import page_url, short_label, version_name
 from reviewlens.operators.running import running_sums
 
 PRODUCT_COLUMNS = ["product_key", "product", "version", "url", "refreshed_at", "added_at"]
@@ -32,6 +32,14 @@ def products_newest_first(products: DataFrame) -> DataFrame:
                          "product", "added_at")
 
 
+def products_of_reviews(reviews: DataFrame) -> DataFrame:
+    """Product rows for the products that typed reviews belong to, as of their latest fetch."""
+    url = F.when(F.col("url").contains("="), page_url("url", F.lit(1))).otherwise(F.col("url"))
+    rows = reviews.select("product_key", "product", version_name("product", F.col("fetched_at")).alias("version"),
+                          url.alias("url"), F.col("fetched_at").alias("refreshed_at"))
+    return latest_change_per_key(rows).withColumn("added_at", F.col("refreshed_at"))
+
+
 def latest_change_per_key(changes: DataFrame) -> DataFrame:
     """Per product_key the incoming row with the latest refreshed_at, ties by the greatest
     version (an aggregate, so repeated keys pre-reduce on the map side)."""

@@ -168,14 +168,13 @@ def fetch_run_audit(typed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def cut_at_known_run(typed: DataFrame, stored: DataFrame, strikes: int = 3) -> DataFrame:
-    """Walk each product's newest-first feed (page, position, fetch_id), keep unseen
-    reviews, and stop at the row where ``strikes`` consecutive seen rows are reached.
+def feed_runs(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Walk each product's newest-first feed (page, position, fetch_id) and count, for each
+    row, the consecutive seen rows that end with it.
 
     Seen: stored under the same product, or met earlier in the feed. The walk is a
     set of running aggregates: ``n`` (running count) and the running maximum of ``n``
-    over new rows give ``run = n - last_new``; the feed is cut at the first row whose
-    run reaches ``strikes``. The running aggregates are split by page, so a hot
+    over new rows give ``_run = n - last_new``. The running aggregates are split by page, so a hot
     product's feed is never gathered into one task."""
     feed = accepted(typed).select("fetch_id", "product_key", "review_id", "page", "position")
     hits = stored_matches(feed, stored, KEY).withColumn("_stored", F.lit(True))
@@ -198,8 +197,14 @@ def cut_at_known_run(typed: DataFrame, stored: DataFrame, strikes: int = 3) -> D
     # the running count of the row whose order key is the running maximum
     new_rows_n = walked.where(~F.col("_seen")).select(
         "product_key", F.struct(*order).alias("_row_key"), F.col("_n").alias("_last_new"))
-    runs = (walked.join(new_rows_n, on=["product_key", "_row_key"], how="left")
+    return (walked.join(new_rows_n, on=["product_key", "_row_key"], how="left")
             .withColumn("_run", F.col("_n") - F.coalesce(F.col("_last_new"), F.lit(0))))
+
+
+def cut_at_known_run(typed: DataFrame, stored: DataFrame, strikes: int = 3) -> DataFrame:
+    """The unseen reviews of each product's newest-first feed, up to the row where ``strikes``
+    consecutive seen rows are reached."""
+    runs = feed_runs(typed, stored)
     cut = (runs.where(F.col("_run") >= strikes).groupBy("product_key")
            .agg(F.min("_n").alias("_cut")))
     return (runs.join(cut, on="product_key", how="left")
@@ -207,6 +212,28 @@ def cut_at_known_run(typed: DataFrame, stored: DataFrame, strikes: int = 3) -> D
             .select("fetch_id", "product_key", "review_id"))
 
 
+def refresh_fetch_list(products: DataFrame, typed: DataFrame, stored: DataFrame, pages: DataFrame,
+                       strikes: int = 3) -> DataFrame:
+    """The next review page to fetch for each tracked product. A product has caught up once
+    its fetched feed reaches ``strikes`` consecutive reviews seen before. It has no page to
+    fetch if its URL names none or if the next one was fetched already and brought no reviews."""
+    fetched = typed.groupBy("product_key").agg(F.max("page").alias("_page"))
+    caught = (feed_runs(typed, stored).where(F.col("_run") >= strikes)
+              .select("product_key").distinct().withColumn("_caught", F.lit(True)))
+    tried = pages.select(F.col("url").alias("_next")).distinct().withColumn("_tried", F.lit(True))
+    page = (F.coalesce("_page", F.lit(0)) + 1).cast("int")
+    planned = (products.select("product_key", "url").join(fetched, "product_key", "left")
+               .join(caught, "product_key", "left")
+               .select("product_key", "url", "_caught", page.alias("_page"), tx.page_url("url", page).alias("_next"))
+               .join(tried, "_next", "left"))
+    status = (F.when(F.col("_caught"), "caught_up")
+              .when(~F.col("url").contains("=") | F.col("_tried"), "no_page").otherwise("due"))
+    due = F.col("status") == "due"
+    return planned.withColumn("status", status).select(
+        "product_key", "status", F.when(due, F.col("_page")).alias("page"),
+        F.when(due, F.col("_next")).alias("url"))
+
+
 def build_products(fetched: DataFrame, as_of: str) -> DataFrame:
     """Product rows from fetched page titles: clean title, key, first-seen page-1 URL,
     version name stamped ``as_of``, slug and short label; one row per key."""

@@ -51,6 +51,13 @@ WHERE n.title_vec_id IS NOT NULL
                          WHERE kind = 'query' AND {_USABLE.format(v='v')} GROUP BY text)
 """
 
+MATCHES_TABLE_SQL = f"""
+SELECT f.query, f.query_vec_id, n.title_vec_id, n.product, n.product_key, n.score
+FROM (SELECT text AS query, min(vec_id) FILTER (WHERE {_USABLE.format(v='v')}) AS query_vec_id
+      FROM text_vectors v WHERE kind = 'query' GROUP BY text) f
+LEFT JOIN ({NEAREST_PRODUCT_SQL}) n ON n.query_vec_id = f.query_vec_id
+"""
+
 BEST_SUGGESTION_SQL = f"""
 WITH q AS (SELECT * FROM text_vectors WHERE kind = 'query'),
      t AS (SELECT * FROM text_vectors WHERE kind = 'suggestion'),

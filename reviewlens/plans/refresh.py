@@ -20,10 +20,12 @@ from reviewlens.operators import products as pr
 from reviewlens.operators import reviews as rv
 from reviewlens.operators import trends as tr
 from reviewlens.operators import watchlist as wl
+from reviewlens.operators.pages import unusable_reason
+from reviewlens.plans import sentiment
 from reviewlens.plans.matching import TOP_POSTS, TRENDS_AS_OF, TRENDS_MONTHS
-from reviewlens.sources import store
+from reviewlens.sources import html, store
 from reviewlens.sources.tables import SCHEMAS, Tables, table_path
-from reviewlens.workspace import fresh_folder, run_id
+from reviewlens.workspace import cut_lineage, fresh_folder, run_id
 
 # Schemas of the warehouse's derived tables.
 WAREHOUSE_SCHEMAS = {
@@ -35,7 +37,13 @@ WAREHOUSE_SCHEMAS = {
                  "score bigint, author string"),
     "trends": "trend_date date, query string, product_key string, relevancy int",
     "watchlist": "position int, query string",
-    "matches": "query string, product_key string, product string",
+    "matches": ("query string, query_vec_id bigint, title_vec_id bigint, product string, "
+                "product_key string, score double"),
+    "sentiment_summary": ("query string, origin string, total_reviews bigint, "
+                          "very_positive bigint, positive bigint, neutral bigint, "
+                          "negative bigint, very_negative bigint, none bigint"),
+    "key_violations": "table_name string, violation string, rows bigint",
+    "rejected_rows": "page_id bigint, position int, url string, reject_reason string",
     "product_versions": "version string",
     "summary_state": ("product string, end_date date, start_date date, rows bigint, "
                       "rated bigint, rating_sum bigint, recommended bigint, above_3 bigint, "
@@ -190,16 +198,17 @@ def materialize_metrics(wh: Warehouse) -> dict[str, DataFrame]:
             if name in METRIC_TABLES}
 
 
-def integrity_check(written: dict[str, DataFrame]) -> None:
-    """Refuse a set of tables whose product keys are null or duplicated."""
-    products = written.get("products")
-    if products is None:
-        return
+def integrity_check(wh: Warehouse, written: dict[str, DataFrame]) -> Staged:
+    """Stage a report of the key violations of a set of tables. Orphan rows are only
+    reported; null or duplicate product keys refuse the whole set."""
     children = {n: written[n] for n in ("reviews", "comments", "product_summary") if n in written}
-    bad = (k.integrity_violations(products, children, "products")
+    report = stage(wh, {"key_violations": k.integrity_violations(written["products"], children,
+                                                                 "products")})
+    bad = (report.written["key_violations"]
            .where((F.col("violation") != "orphan") & (F.col("rows") > 0)).collect())
     if bad:
         raise RuntimeError(f"integrity violations: {[tuple(r) for r in bad]}")
+    return report
 
 
 def products_from_refreshes(incoming: DataFrame) -> DataFrame:
@@ -215,8 +224,8 @@ def full_refresh(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     staged first; readers switch only after all writes succeeded and the key check
     passed."""
     wh = Warehouse(spark, target)
-    matching = stage(wh, {"matches": mt.query_matches(t.text_vectors)})
-    matches = matching.written["matches"]
+    matching = stage(wh, {"matches": mt.match_table(t.text_vectors)})
+    matches = mt.matched_products(matching.written["matches"])
     typed = rv.typed_reviews(t.fetched_reviews)
     reviews = rv.first_per_key(rv.accepted(typed).select("fetch_id", *rv.REVIEW_COLUMNS), rv.KEY) \
         .select(*rv.REVIEW_COLUMNS)
@@ -254,8 +263,8 @@ def finish_refresh(wh: Warehouse, base: Staged, extra: dict[str, DataFrame] | No
     written = {name: df for st in totals for name, df in st.written.items()}
     shown = {**base.written, **(extra or {}), **{name: df for name, df in written.items()
                                                  if name in ("product_summary", *METRIC_TABLES)}}
-    integrity_check(shown)
-    publish(wh, base, *totals, *(also or []), discard=discard)
+    report = integrity_check(wh, shown)
+    publish(wh, base, *totals, report, *(also or []), discard=discard)
     return _counts(shown)
 
 
@@ -271,8 +280,8 @@ def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFr
     """Refresh tracked products or add new ones: upsert products, append unseen reviews
     and comments, and rebuild the summary, trends and metrics. A missing base table is
     loaded in full; tables that exist are only extended."""
-    matching = stage(wh, {"matches": mt.query_matches(t.text_vectors)})
-    matches = matching.written["matches"]
+    matching = stage(wh, {"matches": mt.match_table(t.text_vectors)})
+    matches = mt.matched_products(matching.written["matches"])
     typed = rv.typed_reviews(t.fetched_reviews)
     new_comments = fo.build_comments(t.forum_threads, matches, TOP_POSTS)
     tables: dict[str, DataFrame] = {}
@@ -367,7 +376,8 @@ def restore(spark: SparkSession, root: str, wh: Warehouse, schemas: dict[str, st
     totals = stage_totals(wh, base)
     matches = wh.read("matches")
     if matches is not None and "forum_threads" in base.written:
-        totals.append(stage(wh, {"comments": fo.build_comments(base.written["forum_threads"], matches, TOP_POSTS)}))
+        totals.append(stage(wh, {"comments": fo.build_comments(
+            base.written["forum_threads"], mt.matched_products(matches), TOP_POSTS)}))
         totals.append(Staged(wh, {"matches": wh.tables()["matches"]}))
     violations = k.integrity_violations(base.written["products"], {"reviews": base.written["reviews"]},
                                         "products")
@@ -379,6 +389,47 @@ def restore(spark: SparkSession, root: str, wh: Warehouse, schemas: dict[str, st
         "table_name", F.col("violation").alias("measure"), "rows"))
 
 
+def guarded_refresh(spark: SparkSession, t: Tables, wh: Warehouse, snapshots: str) -> DataFrame:
+    """One refresh with its safety net. A refresh that succeeds is followed by a snapshot of
+    the base tables; if either fails, the latest snapshot becomes the current tables, its
+    metrics are rebuilt, and the error is raised. Without a snapshot the tables stay as the
+    last successful refresh left them. Returns the row count of each stored table."""
+    try:
+        counts = incremental_refresh(spark, t, wh)
+        snapshot(spark, {name: wh.read(name) for name in GUARDED_TABLES}, snapshots)
+    except Exception:
+        if latest_snapshot(spark, snapshots) is not None:
+            restore(spark, snapshots, wh, {name: WAREHOUSE_SCHEMAS[name] for name in GUARDED_TABLES})
+        raise
+    return counts.where(F.col("table_name").isin(*BASE_TABLES, "trends", *METRIC_TABLES))
+
+
+def load_pages(spark: SparkSession, pages: DataFrame, wh: Warehouse) -> DataFrame:
+    """Append the reviews of fetched pages that the warehouse does not hold yet, together
+    with their products if these are new. Unusable pages (with a null position) and malformed
+    items go to the quarantine table ``rejected_rows``. All three tables switch at once; a rerun
+    appends nothing. Returns the appended reviews."""
+    facts = cut_lineage(html.extract_page_facts(pages).select(
+        "page_id", "url", "title", "items", unusable_reason().alias("reject_reason")))
+    fetched = html.review_fields(facts.where("reject_reason is null"), pages)
+    typed = rv.typed_reviews(fetched)
+    items = rv.rejected(typed).select("fetch_id.page_id", "position", "url", "reject_reason")
+    rejects = facts.where("reject_reason is not null").select(
+        "page_id", F.lit(None).cast("int").alias("position"), "url", "reject_reason").unionByName(items)
+    held = wh.read("rejected_rows")
+    if held is not None:
+        rejects, held = rejects.alias("r"), held.alias("h")
+        rejects = rejects.join(held, (F.col("r.page_id") == F.col("h.page_id"))
+                               & F.col("r.position").eqNullSafe(F.col("h.position")), "left_anti")
+    st = stage(wh, {}, appends={
+        "reviews": rv.reviews_to_load(typed, wh.read("reviews")),
+        "products": k.new_rows(pr.products_of_reviews(rv.accepted(typed)), wh.read("products"),
+                               ["product_key"]).select(*wh.read("products").columns),
+        "rejected_rows": rejects})
+    publish(wh, st)
+    return wh.load("reviews", [st.added["reviews"]])
+
+
 def write_review_versions(spark: SparkSession, refreshes: DataFrame, reviews: DataFrame,
                           target: str) -> DataFrame:
     """Save each refreshed product's whole stored review set under its new version name
@@ -417,6 +468,9 @@ def current_version_reviews(urls: DataFrame, products: DataFrame, reviews: DataF
                          "product_key", "version", "review_id", "review_date", "rating")
 
 
+# What a guarded refresh snapshots: everything that the other tables are built from.
+GUARDED_TABLES = ("products", "product_versions", "reviews", "comments", "trends", "matches")
+
 # ---- jobs over a folder of stored tables -------------------------------------------------
 
 SNAPSHOT_TABLES = ("product_history", "store_reviews", "forum_threads", "search_interest",
@@ -477,6 +531,36 @@ def build_trends_table(spark: SparkSession, root: str) -> DataFrame:
     return write_trends(wh, trends)["trends"]
 
 
+def matches_table(spark: SparkSession, root: str) -> DataFrame:
+    """Match every query text to a product once and store the matches, for all jobs that
+    link query texts to products."""
+    wh = Warehouse(spark, fresh_folder(spark, "matches_table"))
+    return write_all(wh, {"matches": mt.match_table(Tables(spark, root).text_vectors)})["matches"]
+
+
+def build_sentiment_table(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored summary of sentiment classes per forum query. Comments keep the
+    class they were labelled with; a trained labeller classes the others."""
+    t = Tables(spark, root)
+    wh = Warehouse(spark, fresh_folder(spark, "build_sentiment_table"))
+    comments = fo.build_comments(t.forum_threads, mt.query_matches(t.text_vectors), TOP_POSTS)
+    classed = sentiment.classed_comments(cut_lineage(comments.select("query", "review_id")),
+                                         t.forum_threads, t.comment_labels)
+    return write_all(wh, {"sentiment_summary": fo.sentiment_distribution(classed)})["sentiment_summary"]
+
+
+def load_review_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Take the fetched pages to stored reviews, in a fresh warehouse of the stored tables."""
+    t = Tables(spark, root)
+    return load_pages(spark, t.review_pages, seed_warehouse(spark, t, fresh_folder(spark, "load_review_pages")))
+
+
+def guarded_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the stored tables in a fresh warehouse, guarded by snapshots."""
+    t, folder = Tables(spark, root), fresh_folder(spark, "guarded_refresh")
+    return guarded_refresh(spark, t, seed_warehouse(spark, t, f"{folder}/warehouse"), f"{folder}/snapshots")
+
+
 def upsert_products(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the incoming product rows; the new product table is written, then readers
     are switched to it."""

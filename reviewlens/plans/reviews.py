@@ -183,7 +183,7 @@ SELECT 'store_reviews', (SELECT count(*) FROM store_reviews)::BIGINT,
            OR product_key IS NULL)::BIGINT
 """
 
-CUT_AT_KNOWN_RUN_SQL = f"""
+_FEED_RUNS_SQL = f"""
 WITH feed AS (SELECT fetch_id, product_key, review_id, page, position FROM {_ACCEPTED} a),
      s AS (SELECT DISTINCT product_key, review_id FROM store_reviews),
      w AS (SELECT feed.*, row_number() OVER (PARTITION BY feed.product_key
@@ -195,12 +195,30 @@ WITH feed AS (SELECT fetch_id, product_key, review_id, page, position FROM {_ACC
                                 AND s.review_id = feed.review_id),
      r AS (SELECT *, n - coalesce(max(CASE WHEN NOT seen THEN n END) OVER (
                          PARTITION BY product_key ORDER BY n
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run FROM w),
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run FROM w)
+"""
+
+CUT_AT_KNOWN_RUN_SQL = f"""
+{_FEED_RUNS_SQL},
      c AS (SELECT *, min(CASE WHEN run >= 3 THEN n END) OVER (PARTITION BY product_key) AS cut
            FROM r)
 SELECT fetch_id, product_key, review_id FROM c WHERE NOT seen AND (cut IS NULL OR n < cut)
 """
 
+REFRESH_FETCH_LIST_SQL = f"""
+{_FEED_RUNS_SQL},
+     pages AS (SELECT product_key, max(page) AS page FROM ({TYPED_FETCHED_SQL}) t GROUP BY product_key),
+     plan AS (SELECT p.product_key, p.url, coalesce(pages.page, 0) + 1 AS page,
+                     regexp_replace(p.url, '[^=]*$', '') || (coalesce(pages.page, 0) + 1) AS next
+              FROM product_history p LEFT JOIN pages USING (product_key)),
+     judged AS (SELECT *, CASE WHEN product_key IN (SELECT product_key FROM r WHERE run >= 3)
+                               THEN 'caught_up'
+                               WHEN NOT contains(url, '=') OR next IN (SELECT url FROM review_pages)
+                               THEN 'no_page' ELSE 'due' END AS status FROM plan)
+SELECT product_key, status, CASE WHEN status = 'due' THEN page END AS page,
+       CASE WHEN status = 'due' THEN next END AS url FROM judged
+"""
+
 
 def _typed(spark: SparkSession, root: str) -> DataFrame:
     return rv.typed_reviews(Tables(spark, root).fetched_reviews)
@@ -256,6 +274,12 @@ def cut_at_known_run(spark: SparkSession, root: str) -> DataFrame:
     return rv.cut_at_known_run(_typed(spark, root), Tables(spark, root).store_reviews)
 
 
+def refresh_fetch_list(spark: SparkSession, root: str) -> DataFrame:
+    """Plan a plain refresh: the next review page to fetch for each tracked product."""
+    t = Tables(spark, root)
+    return rv.refresh_fetch_list(t.product_history, _typed(spark, root), t.store_reviews, t.review_pages)
+
+
 def changed_products(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return k.changed_products(t.product_refreshes, t.product_history)

@@ -177,6 +177,15 @@ def extract_reviews(pages: DataFrame) -> DataFrame:
                         "i.date_text", "i.rating_text", "i.body", "i.recommendation_text", "url")
 
 
+def review_fields(facts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The review items of parsed pages as raw fetched fields, with their page's title, URL and
+    fetch time. ``fetch_id`` is the item's place: (page_id, position)."""
+    items = facts.select("page_id", "url", F.col("title").alias("page_title"), F.explode("items").alias("i"))
+    return (items.join(pages.select("page_id", "page", "fetched_at"), on="page_id")
+            .select(F.struct("page_id", "i.position").alias("fetch_id"), "page", "page_title", "url",
+                    "fetched_at", "i.*"))
+
+
 def extract_product_links(pages: DataFrame) -> DataFrame:
     """Per page, the link in the first result heading (``h4``) that has one."""
     return (extract_page_facts(pages).where(F.col("h4_href").isNotNull())

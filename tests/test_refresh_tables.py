@@ -8,6 +8,7 @@ from tests.oracle import assert_same, spark_rows
 CASES = [
     (jobs.build_comments_table, mjobs.BUILD_COMMENTS_TABLE_SQL),
     (jobs.build_trends_table, mjobs.BUILD_TRENDS_TABLE_SQL),
+    (jobs.matches_table, mjobs.MATCHES_TABLE_SQL),
     (jobs.upsert_products, sjobs.UPSERT_PRODUCTS_SQL),
     (jobs.update_watchlist, sjobs.UPDATE_WATCHLIST_SQL),
     (jobs.write_review_version, jobs.WRITE_REVIEW_VERSION_SQL),

@@ -15,6 +15,7 @@ CASES = [
     (jobs.incremental_product_summary, jobs.INCREMENTAL_PRODUCT_SUMMARY_SQL),
     (jobs.fetch_run_audit, jobs.FETCH_RUN_AUDIT_SQL),
     (jobs.cut_at_known_run, jobs.CUT_AT_KNOWN_RUN_SQL),
+    (jobs.refresh_fetch_list, jobs.REFRESH_FETCH_LIST_SQL),
     (jobs.changed_products, jobs.CHANGED_PRODUCTS_SQL),
     (jobs.integrity_violations, jobs.INTEGRITY_VIOLATIONS_SQL),
     (jobs.load_fetched_reviews, jobs.LOAD_FETCHED_REVIEWS_SQL),
