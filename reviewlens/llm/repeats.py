@@ -26,7 +26,7 @@ from reviewlens.llm.suffixes import same_prefix, suffix_array
 from reviewlens.workspace import fresh_folder
 
 ANCHOR_BYTES = 16
-CHUNK = 1 << 20
+CHUNK = 1 << 16
 SHARD_BYTES = 2 << 20
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -61,8 +61,22 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64),) * 3
 
 
-def _bytes(value: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(value.as_buffer() or b"", np.uint8)
+def batch_segments(texts: pa.BinaryArray, length: int) -> tuple[np.ndarray, ...]:
+    """The segments of all texts of a batch, in order: row, first and last start (exclusive) in
+    the batch's bytes, anchor, and the place of each text. Texts are cut together, as most are
+    short; strings that cross from one text to the next are left out."""
+    places = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[places[0]:places[-1]]
+    places -= places[0]
+    rows = np.flatnonzero(np.diff(places) >= length)
+    firsts, lasts = places[rows], places[rows + 1] - length + 1
+    starts, ends, anchors = segments(data, length)
+    # The strings of a segment share a place, so those that lie in a text lie in the same one.
+    text = np.searchsorted(lasts, starts, side="right")
+    starts, ends, anchors, text = (values[text < len(rows)] for values in (starts, ends, anchors, text))
+    starts, ends = np.maximum(starts, firsts[text]), np.minimum(ends, lasts[text])
+    inside = starts < ends
+    return rows[text[inside]], starts[inside], ends[inside], anchors[inside], places
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -83,22 +97,30 @@ def shared_segments(texts: DataFrame, length: int) -> DataFrame:
     than one document."""
     @F.arrow_udf("array<long>")
     def anchors(batch: pa.Array) -> pa.Array:
-        return pa.array([np.unique(segments(_bytes(text), length)[2]) for text in batch], pa.list_(pa.int64()))
+        if not len(batch):
+            return pa.array([], pa.list_(pa.int64()))
+        rows, _, _, found, _ = batch_segments(batch, length)
+        order = np.lexsort((found, rows))
+        rows, found = rows[order], found[order]
+        new = np.append(True, (rows[1:] != rows[:-1]) | (found[1:] != found[:-1]))[:len(rows)]
+        borders = np.searchsorted(rows[new], np.arange(len(batch) + 1))
+        return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(found[new]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces, columns = [], [[np.empty(0, np.int64)] for _ in range(3)]
-            for doc_id, text, shared in zip(batch["doc_id"].to_numpy(), batch["text"], batch["shared"]):
-                data = text.as_py()
-                starts, ends, found = segments(np.frombuffer(data, np.uint8), length)
-                wanted = np.isin(found, shared.values.to_numpy())
-                starts, ends = starts[wanted], ends[wanted] + length - 1
-                pieces += [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-                for column, values in zip(columns, (np.full(len(starts), doc_id), starts, found[wanted])):
-                    column.append(values)
+            if not batch.num_rows:
+                continue
+            texts = batch["text"]
+            rows, starts, ends, found, places = batch_segments(texts, length)
+            # An anchor that one text shares is in the lists of all texts that have it.
+            wanted = np.isin(found, batch["shared"].flatten().to_numpy())
+            rows, starts, ends, found = rows[wanted], starts[wanted], ends[wanted], found[wanted]
+            at = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset]
+            data = memoryview(texts.buffers()[2] or b"")[at:].tobytes()
+            pieces = [data[a:b] for a, b in zip(starts.tolist(), (ends + length - 1).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(np.concatenate(column)) for column in columns), pa.array(pieces, pa.binary())],
-                names=["doc_id", "start", "anchor", "segment"])
+                [pa.array(batch["doc_id"].to_numpy()[rows]), pa.array(starts - places[rows]), pa.array(found),
+                 pa.array(pieces, pa.binary())], names=["doc_id", "start", "anchor", "segment"])
 
     seen = texts.select("doc_id", F.explode(anchors("text")).alias("anchor"))
     several = seen.groupBy("anchor").count().where("count > 1").select("anchor")
