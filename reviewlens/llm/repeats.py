@@ -122,8 +122,10 @@ def shared_segments(texts: DataFrame, length: int) -> DataFrame:
                 [pa.array(batch["doc_id"].to_numpy()[rows]), pa.array(starts - places[rows]), pa.array(found),
                  pa.array(pieces, pa.binary())], names=["doc_id", "start", "anchor", "segment"])
 
-    seen = texts.select("doc_id", F.explode(anchors("text")).alias("anchor"))
-    several = seen.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Dealt out by anchor once: finding the shared anchors and joining them use the same exchange.
+    seen = texts.select("doc_id", F.explode(anchors("text")).alias("anchor")).repartition("anchor")
+    several = (seen.groupBy("anchor").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+               .where("first_doc < last_doc").select("anchor"))
     shared = _stored(seen.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")),
                      "anchors")
     return texts.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
