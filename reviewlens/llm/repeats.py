@@ -152,8 +152,8 @@ def first_documents(text: np.ndarray, sizes: np.ndarray, documents: np.ndarray,
 
 
 def repeated_places(found: DataFrame, length: int) -> DataFrame:
-    """(doc_id, repeats): per document, starts of segments and a mark, 0 or 1, for each of their
-    strings that a smaller doc_id has too."""
+    """(doc_id, repeats): per document, the (start, end) of bytes covered by neighbouring strings
+    that a smaller doc_id has too. They overlap and are in no order."""
     # Two hashes with different seeds stand for a segment's bytes once these are compared.
     keys = {"key_a": F.xxhash64("segment"), "key_b": F.xxhash64(F.lit(1), "segment")}
     distinct = found.groupBy("anchor", "segment").agg(
@@ -180,30 +180,32 @@ def repeated_places(found: DataFrame, length: int) -> DataFrame:
             firsts[_ranges(offsets[rows], sizes[rows] - length + 1)] = first_documents(
                 text[_ranges(borders[rows], sizes[rows])], sizes[rows], own[rows], length)
         repeated = np.minimum.reduceat(firsts, offsets[:-1]) < table["last_doc"].to_numpy()
+        # Neighbouring strings mostly have the same first document, so runs of them are kept.
+        new = np.append(True, firsts[1:] != firsts[:-1])
+        new[offsets[:-1]] = True
+        at = np.flatnonzero(new)
+        run_borders = np.searchsorted(at, offsets)
+        start = at - np.repeat(offsets[:-1], np.diff(run_borders))
+        end = start + np.diff(np.append(at, len(firsts))) + length - 1
+        runs = pa.StructArray.from_arrays([start, end, firsts[at]], names=["start", "end", "first"])
         return pa.table({"key_a": table["key_a"], "key_b": table["key_b"],
-                         "firsts": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(firsts))}
+                         "runs": pa.ListArray.from_arrays(pa.array(run_borders, pa.int32()), runs)}
                         ).filter(pa.array(repeated))
 
-    firsts = _stored(distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
-                     .applyInArrow(compare, "key_a long, key_b long, firsts array<long>"), "first_documents")
-    marks = F.array_join(F.transform("firsts", lambda first: (first < F.col("doc_id")).cast("int").cast("string")), "")
+    runs = _stored(distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard").applyInArrow(
+        compare, "key_a long, key_b long, runs array<struct<start: long, end: long, first: long>>"), "first_documents")
     return (found.select("doc_id", "start", *(key.alias(name) for name, key in keys.items()))
-            .join(firsts, list(keys)).where(F.array_min("firsts") < F.col("doc_id"))
-            .select("doc_id", "start", marks.alias("marks"))
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "marks")).alias("repeats")))
+            .join(runs, list(keys)).select("doc_id", F.col("start").alias("at"), F.inline("runs"))
+            .where("first < doc_id").select("doc_id", F.expr("struct(at + start as start, at + end as end) as span"))
+            .groupBy("doc_id").agg(F.collect_list("span").alias("repeats")))
 
 
-def covered_spans(starts: np.ndarray, marks: list[str], length: int, size: int) -> np.ndarray:
-    """Maximal (start, end) spans of bytes that marked strings cover."""
-    flags = np.frombuffer("".join(marks).encode(), np.uint8) == ord("1")
-    sizes = np.array([len(mark) for mark in marks])
-    at = _ranges(starts, sizes)
-    change = np.zeros(size + 1, np.int64)
-    first = np.unique(at[flags])
-    change[first] += 1
-    change[first + length] -= 1
-    inside = np.cumsum(change) > 0
-    return np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2)
+def merged_spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Maximal (start, end) spans of the bytes that overlapping or touching spans cover."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.append(True, starts[1:] > ends[:-1])
+    return np.stack([starts[new], ends[np.append(new[1:], True)]], axis=1)
 
 
 def drop_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -220,8 +222,7 @@ def drop_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         for text, found in zip(batch, repeats):
             data, spans = text.as_py(), []
             if found.is_valid:
-                starts = found.values.field("start").to_numpy()
-                spans = covered_spans(starts, found.values.field("marks").to_pylist(), length, len(data)).tolist()
+                spans = merged_spans(*(found.values.field(name).to_numpy() for name in ("start", "end"))).tolist()
                 ends = [0, *(end for _, end in spans)]
                 data = b"".join(data[a:b] for a, b in zip(ends, [*(start for start, _ in spans), len(data)]))
             rows.append({"spans": [{"start": a, "end": b} for a, b in spans], "kept": data})
