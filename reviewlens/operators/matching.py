@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from reviewlens.functions.text import product_key
 from reviewlens.functions.vectors import cosine, norm, usable
+from reviewlens.workspace import cut_lineage
 
 MATCH_COLUMNS = ["query_vec_id", "query", "title_vec_id", "product", "product_key", "score"]
 MATCH_TABLE_COLUMNS = ["query", "query_vec_id", "title_vec_id", "product", "product_key", "score"]
@@ -34,29 +35,34 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
                       dtype=np.float64)
 
 
+# Scores this close to a query's best one are computed again, pair by pair.
+NEAR = 1e-9
+PAIRS_AT_ONCE = 1 << 16
+
+
 def _best_in_block(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
     """Best candidate per query within one block: greatest cosine, then smallest
-    position, then smallest id. ``einsum`` gives the same bits for equal vectors."""
+    position, then smallest id. A matrix product finds the candidates that may be best. It can
+    give equal vectors unequal last bits, so these few are scored pair by pair."""
     if queries.empty or cands.empty:
         return pd.DataFrame({"query_vec_id": pd.Series([], dtype="int64"),
                              "cand_vec_id": pd.Series([], dtype="int64"),
                              "cand_position": pd.Series([], dtype="int64"),
                              "score": pd.Series([], dtype="float64")})
-    q = _matrix(queries["embedding"])
-    t = _matrix(cands["embedding"])
-    scores = np.einsum("qd,td->qt", q, t, optimize=False)
-    scores /= queries["norm"].to_numpy(dtype=np.float64)[:, None] * \
-        cands["norm"].to_numpy(dtype=np.float64)[None, :]
-    pos = cands["position"].to_numpy(dtype=np.int64)
-    ids = cands["vec_id"].to_numpy(dtype=np.int64)
-    # candidates in tie-break order (position, then id); the first column holding the
-    # row's maximum is the winner
-    order = np.lexsort((ids, pos))
-    ranked = scores[:, order]
-    best = order[(ranked == ranked.max(axis=1)[:, None]).argmax(axis=1)]
-    return pd.DataFrame({"query_vec_id": queries["vec_id"].to_numpy(dtype=np.int64),
+    q, q_norm = _matrix(queries["embedding"]), queries["norm"].to_numpy(dtype=np.float64)
+    t, t_norm = _matrix(cands["embedding"]), cands["norm"].to_numpy(dtype=np.float64)
+    rough = np.nan_to_num((q / q_norm[:, None]) @ (t / t_norm[:, None]).T, copy=False, nan=-2.0)
+    row, col = np.nonzero(rough >= rough.max(axis=1)[:, None] - NEAR)
+    score = np.concatenate([
+        np.einsum("pd,pd->p", q[row[at:at + PAIRS_AT_ONCE]], t[col[at:at + PAIRS_AT_ONCE]])
+        for at in range(0, len(row), PAIRS_AT_ONCE)]) / (q_norm[row] * t_norm[col])
+    pos = cands["position"].to_numpy(dtype=np.int64)[col]
+    ids = cands["vec_id"].to_numpy(dtype=np.int64)[col]
+    order = np.lexsort((ids, pos, -score, row))
+    best = order[np.append(True, np.diff(row[order]) > 0)]
+    return pd.DataFrame({"query_vec_id": queries["vec_id"].to_numpy(dtype=np.int64)[row[best]],
                          "cand_vec_id": ids[best], "cand_position": pos[best],
-                         "score": scores[np.arange(len(q)), best]})
+                         "score": score[best]})
 
 
 def _prepared(vectors: DataFrame, extra: list[str]) -> DataFrame:
@@ -68,34 +74,34 @@ def _prepared(vectors: DataFrame, extra: list[str]) -> DataFrame:
                     F.col("embedding").alias("embedding"), norm("embedding").alias("norm")))
 
 
-def _largest_group(df: DataFrame, group_keys: list[str]) -> int:
+def _with_block_counts(q: DataFrame, t: DataFrame, group_keys: list[str],
+                       block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the numbers of blocks, ``qbs`` and ``tbs``, of their group."""
     if not group_keys:
-        return df.count()
-    top = df.groupBy(*group_keys).count().agg(F.max("count")).collect()[0][0]
-    return int(top or 0)
+        counts = {name: F.lit(max(1, math.ceil(df.count() / block_rows)))
+                  for name, df in (("qbs", q), ("tbs", t))}
+        return q.withColumns(counts), t.withColumns(counts)
+    blocks = F.ceil(F.count(F.lit(1)) / block_rows).cast("int")
+    counts = q.groupBy(*group_keys).agg(blocks.alias("qbs")).join(
+        t.groupBy(*group_keys).agg(blocks.alias("tbs")), on=group_keys)
+    return q.join(counts, on=group_keys), t.join(counts, on=group_keys)
 
 
 def blocked_top1(queries: DataFrame, cands: DataFrame, group_keys: list[str] | None = None,
-                 block_rows: int = 1024) -> DataFrame:
+                 block_rows: int = 4096) -> DataFrame:
     """Per query vector, the candidate with the greatest cosine (ties: smaller position,
     then smaller id), comparing queries only with candidates of the same ``group_keys``
     values. Inputs: ``vec_id, position, embedding`` (+ group keys). Output:
     ``query_vec_id, cand_vec_id, cand_position, score``; queries without a usable
     candidate give no row."""
     group_keys = list(group_keys or [])
-    q = _prepared(queries, group_keys)
-    t = _prepared(cands, group_keys)
-    nq, nt = _largest_group(q, group_keys), _largest_group(t, group_keys)
-    qb = max(1, math.ceil(nq / block_rows))
-    tb = max(1, math.ceil(nt / block_rows))
-    q_blocks = q.select(
-        *group_keys, "vec_id", "position", "embedding", "norm",
-        F.pmod(F.xxhash64("vec_id"), F.lit(qb)).alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tb"))
-    t_blocks = t.select(
-        *group_keys, "vec_id", "position", "embedding", "norm",
-        F.pmod(F.xxhash64("vec_id"), F.lit(tb)).alias("tb"),
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"))
+    queries, cands = _with_block_counts(queries, cands, group_keys, block_rows)
+    q = _prepared(queries, [*group_keys, "qbs", "tbs"])
+    t = _prepared(cands, [*group_keys, "qbs", "tbs"])
+    q_blocks = q.withColumns({"qb": F.pmod(F.xxhash64("vec_id"), F.col("qbs")),
+                              "tb": F.explode(F.sequence(F.lit(0), F.col("tbs") - 1))})
+    t_blocks = t.withColumns({"tb": F.pmod(F.xxhash64("vec_id"), F.col("tbs")),
+                              "qb": F.explode(F.sequence(F.lit(0), F.col("qbs") - 1))})
     keys = [*group_keys, "qb", "tb"]
     per_block = (q_blocks.groupBy(*keys).cogroup(t_blocks.groupBy(*keys))
                  .applyInPandas(_best_in_block, _BEST_SCHEMA))
@@ -122,7 +128,7 @@ def split_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
             vectors.where(kind == "suggestion"))
 
 
-def nearest_product(queries: DataFrame, titles: DataFrame, block_rows: int = 1024,
+def nearest_product(queries: DataFrame, titles: DataFrame, block_rows: int = 4096,
                     min_score: float | None = None) -> DataFrame:
     """Every query vector with its most similar title (exact). With no ``min_score``
     any defined score matches; with one, weaker best matches count as no match. Queries
@@ -154,10 +160,15 @@ def best_suggestion(queries: DataFrame, suggestions: DataFrame) -> DataFrame:
                        F.col("b.score").alias("score"))
 
 
-def match_table(vectors: DataFrame, block_rows: int = 1024) -> DataFrame:
+def match_table(vectors: DataFrame, texts: DataFrame | None = None,
+                block_rows: int = 4096) -> DataFrame:
     """Every distinct query text with the product matched to it: the text's smallest-id
-    usable vector, linked to its nearest title. A text without a usable vector keeps nulls."""
+    usable vector, linked to its nearest title. A text without a usable vector keeps nulls.
+    If ``texts`` is given, only the texts in its ``query`` column are matched."""
     queries, titles, _ = split_vectors(vectors)
+    if texts is not None:
+        wanted = texts.select(F.col("query").alias("text")).distinct()
+        queries = queries.join(wanted, on="text", how="left_semi")
     first = queries.groupBy("text").agg(
         F.min(F.when(usable("embedding"), F.col("vec_id"))).alias("vec_id"))
     chosen = queries.join(first.select("vec_id"), on="vec_id", how="left_semi")
@@ -171,10 +182,11 @@ def matched_products(table: DataFrame) -> DataFrame:
     return table.where(F.col("title_vec_id").isNotNull()).select("query", "product_key", "product")
 
 
-def query_matches(vectors: DataFrame, block_rows: int = 1024) -> DataFrame:
-    """The product matched to each distinct query text, one row per matched text:
-    ``query, product_key, product``."""
-    return matched_products(match_table(vectors, block_rows))
+def query_matches(vectors: DataFrame, texts: DataFrame | None = None,
+                  block_rows: int = 4096) -> DataFrame:
+    """The product matched to each distinct query text (of ``texts``, if given), one row per
+    matched text: ``query, product_key, product``."""
+    return matched_products(match_table(vectors, texts, block_rows))
 
 
 def attach_product_key(df: DataFrame, matches: DataFrame, column: str = "query") -> DataFrame:
@@ -184,14 +196,14 @@ def attach_product_key(df: DataFrame, matches: DataFrame, column: str = "query")
 
 
 def _kmeans_centroids(units: DataFrame, k: int, iterations: int, seed: int) -> np.ndarray:
-    """Spherical k-means centroids of unit vectors (k x d, small: k is about sqrt(n)).
+    """Spherical k-means centroids (k x d) of unit vectors.
 
     Start: the k vectors with the smallest seeded hash of their id; each iteration
     assigns by greatest cosine and averages on the executors."""
     init = (units.orderBy(F.xxhash64(F.col("vec_id"), F.lit(seed))).limit(k)
             .select("unit").collect())
     cents = np.array([r[0] for r in init], dtype=np.float64)
-    for _ in range(iterations):
+    for _ in range(iterations if len(cents) else 0):
         assigned = _assign(units, cents, 1)
         dims = len(cents[0])
         sums = (assigned.groupBy("cell").agg(*[F.sum(F.col("unit")[i]).alias(f"d{i}")
@@ -235,22 +247,32 @@ def _units(vectors: DataFrame) -> DataFrame:
                     .alias("unit")))
 
 
+def _sampled(vectors: DataFrame, share: float, seed: int) -> DataFrame:
+    """About ``share`` of the vectors, chosen by a hash of their id."""
+    scale = 1 << 30
+    return vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(scale)) < int(share * scale))
+
+
 def approx_nearest_product(queries: DataFrame, titles: DataFrame, probes: int = 5,
                            iterations: int = 5, seed: int = 7, title_cells: int = 3,
-                           block_rows: int = 1024) -> DataFrame:
+                           block_rows: int = 4096, fit_per_cell: int = 64,
+                           max_cells: int = 16384) -> DataFrame:
     """Approximate nearest title per query: titles are placed in their ``title_cells``
     nearest of about sqrt(n) spherical k-means cells, and each query is compared exactly
     with the titles of its ``probes`` nearest cells only, so the work per query grows
-    like sqrt(n). Returned scores are true cosines of the pair."""
-    t_units = _units(titles)
-    n = t_units.count()
-    if n == 0:
+    like sqrt(n). Returned scores are true cosines of the pair.
+
+    Every title is placed in cells. Only the cells' centres are fitted on a sample of
+    ``fit_per_cell`` titles a cell; ``max_cells`` bounds what each task holds of them."""
+    n = titles.count()
+    k = max(1, min(int(math.sqrt(n)), max_cells))
+    sample = cut_lineage(_units(_sampled(titles, min(1.0, fit_per_cell * k / max(n, 1)), seed))
+                         .select("vec_id", "unit"))
+    cents = _kmeans_centroids(sample, k, iterations, seed)
+    if not len(cents):
         return _with_titles(queries, queries.sparkSession.createDataFrame(
             [], "query_vec_id bigint, cand_vec_id bigint, score double"), titles)
-    k = max(1, int(math.sqrt(n)))
-    cents = _kmeans_centroids(t_units.select("vec_id", "unit"), k, iterations, seed)
-    t_cells = _assign(t_units, cents, min(title_cells, k)).drop("unit")
-    q_units = _units(queries)
-    q_cells = _assign(q_units, cents, min(probes, k)).drop("unit")
+    t_cells = cut_lineage(_assign(_units(titles), cents, min(title_cells, len(cents))).drop("unit"))
+    q_cells = cut_lineage(_assign(_units(queries), cents, min(probes, len(cents))).drop("unit"))
     best = blocked_top1(q_cells, t_cells, ["cell"], block_rows)
     return _with_titles(queries, best, titles)

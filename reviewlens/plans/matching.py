@@ -187,17 +187,17 @@ def best_suggestion(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_product_key(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    linked = mt.attach_product_key(t.search_interest, mt.query_matches(t.text_vectors))
+    linked = mt.attach_product_key(t.search_interest, mt.query_matches(t.text_vectors, t.search_interest))
     return linked.select("fetch_id", "query", "trend_date", "relevancy", "product_key", "product")
 
 
 def trends_table(t: Tables, matches: DataFrame | None = None) -> DataFrame:
-    matches = matches if matches is not None else mt.query_matches(t.text_vectors)
+    matches = matches if matches is not None else mt.query_matches(t.text_vectors, t.search_interest)
     return tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS)
 
 
 def comments_table(t: Tables, matches: DataFrame | None = None) -> DataFrame:
-    matches = matches if matches is not None else mt.query_matches(t.text_vectors)
+    matches = matches if matches is not None else mt.query_matches(t.text_vectors, t.forum_threads)
     return fo.build_comments(t.forum_threads, matches, TOP_POSTS)
 
 
@@ -205,7 +205,7 @@ def sentiment_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Label counts per matched product over all queries that match it."""
     t = Tables(spark, root)
     labelled = fo.labelled_comments(t.forum_threads, t.comment_labels)
-    linked = mt.attach_product_key(labelled, mt.query_matches(t.text_vectors))
+    linked = mt.attach_product_key(labelled, mt.query_matches(t.text_vectors, t.forum_threads))
     return linked.groupBy("product_key", "product").agg(*fo.sentiment_counts()).select(
         "product_key", "product", "total_reviews", "very_positive", "positive", "neutral",
         "negative", "very_negative", "none")
@@ -216,7 +216,8 @@ def product_scorecard(spark: SparkSession, root: str) -> DataFrame:
     latest search interest."""
     t = Tables(spark, root)
     # used by both the comments and the trends branch: computed once
-    matches = cut_lineage(mt.query_matches(t.text_vectors))
+    texts = t.forum_threads.select("query").unionByName(t.search_interest.select("query"))
+    matches = cut_lineage(mt.query_matches(t.text_vectors, texts))
     rv = t.store_reviews.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"),
         F.count_if(F.coalesce(F.col("rating") > 3, F.lit(False))).alias("_hi"),
@@ -266,12 +267,12 @@ def watchlist_matches(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     entries = wl.update_watchlist(t.watch_entries)
     kind, value = wl.route()
-    routed = entries.select("position", "query", kind.alias("kind"), value.alias("value"))
+    routed = cut_lineage(entries.select("position", "query", kind.alias("kind"), value.alias("value")))
     by_url = (t.product_history.groupBy(F.col("url").alias("value"))
               .agg(F.min(F.struct(F.col("product_key").alias("u_key"),
                                   F.col("product").alias("u_product"))).alias("u"))
               .select("value", "u.u_key", "u.u_product"))
-    by_text = mt.query_matches(t.text_vectors).select(
+    by_text = mt.query_matches(t.text_vectors, routed.select(F.col("value").alias("query"))).select(
         F.col("query").alias("value"), F.col("product_key").alias("s_key"),
         F.col("product").alias("s_product"))
     is_url = F.col("kind") == "url"

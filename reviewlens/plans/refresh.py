@@ -507,7 +507,7 @@ def build_comments_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the comments table into a fresh warehouse and return it as stored."""
     t = Tables(spark, root)
     wh = Warehouse(spark, fresh_folder(spark, "build_comments_table"))
-    comments = fo.build_comments(t.forum_threads, mt.query_matches(t.text_vectors), TOP_POSTS)
+    comments = fo.build_comments(t.forum_threads, mt.query_matches(t.text_vectors, t.forum_threads), TOP_POSTS)
     return append_comments(wh, comments)
 
 
@@ -526,8 +526,8 @@ def build_trends_table(spark: SparkSession, root: str) -> DataFrame:
     """Replace the trends table of a fresh warehouse and return it as stored."""
     t = Tables(spark, root)
     wh = Warehouse(spark, fresh_folder(spark, "build_trends_table"))
-    trends = tr.build_trends(t.search_interest, mt.query_matches(t.text_vectors), TRENDS_AS_OF,
-                             TRENDS_MONTHS)
+    trends = tr.build_trends(t.search_interest, mt.query_matches(t.text_vectors, t.search_interest),
+                             TRENDS_AS_OF, TRENDS_MONTHS)
     return write_trends(wh, trends)["trends"]
 
 
@@ -543,7 +543,7 @@ def build_sentiment_table(spark: SparkSession, root: str) -> DataFrame:
     class they were labelled with; a trained labeller classes the others."""
     t = Tables(spark, root)
     wh = Warehouse(spark, fresh_folder(spark, "build_sentiment_table"))
-    comments = fo.build_comments(t.forum_threads, mt.query_matches(t.text_vectors), TOP_POSTS)
+    comments = fo.build_comments(t.forum_threads, mt.query_matches(t.text_vectors, t.forum_threads), TOP_POSTS)
     classed = sentiment.classed_comments(cut_lineage(comments.select("query", "review_id")),
                                          t.forum_threads, t.comment_labels)
     return write_all(wh, {"sentiment_summary": fo.sentiment_distribution(classed)})["sentiment_summary"]
