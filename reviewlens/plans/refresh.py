@@ -430,24 +430,49 @@ def load_pages(spark: SparkSession, pages: DataFrame, wh: Warehouse) -> DataFram
     return wh.load("reviews", [st.added["reviews"]])
 
 
+SAVED_VERSIONS = "product_key string, version string, reviews bigint"
+
+
 def write_review_versions(spark: SparkSession, refreshes: DataFrame, reviews: DataFrame,
                           target: str) -> DataFrame:
-    """Save each refreshed product's whole stored review set under its new version name
-    (``target/version=<name>``). Versions already saved are never rewritten, so a rerun
-    writes nothing new. Returns one row per refreshed product with its saved row count."""
+    """Save each refreshed product's whole stored review set under its new version name.
+
+    A run writes all its rows to one new folder below ``target/reviews``, sorted by product,
+    and then lists what it saved in ``target/saved``. Only listed versions count, so the next
+    run completes one that was interrupted, and a rerun writes nothing. Returns one row per
+    refreshed product with its saved row count."""
     chosen = (refreshes.groupBy("product_key")
               .agg(F.max_by("version", F.struct("refreshed_at", "version")).alias("version")))
-    saved = None
-    if store.exists(spark, target):
-        saved = (spark.read.schema(f"{SCHEMAS['store_reviews']}, version string")
-                 .parquet(target).select("version").distinct())
-    todo = chosen if saved is None else chosen.join(saved, on="version", how="left_anti")
-    rows = reviews.join(todo, on="product_key")
-    rows.write.mode("append").partitionBy("version").parquet(target)
-    counts = reviews.groupBy("product_key").agg(F.count(F.lit(1)).alias("reviews"))
-    return (chosen.join(counts, on="product_key", how="left")
-            .select("product_key", "version",
-                    F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews")))
+    todo = chosen.where("product_key is not null")
+    saved = store.read_appended(spark, f"{target}/saved", SAVED_VERSIONS)
+    if saved is not None:
+        todo = todo.alias("c").join(saved.alias("s"), (F.col("c.product_key") == F.col("s.product_key"))
+                                    & F.col("c.version").eqNullSafe(F.col("s.version")), "left_anti")
+    todo = cut_lineage(todo)
+    if not todo.isEmpty():
+        order = ["product_key", "review_date", "review_id"]
+        run = store.append(reviews.join(todo, on="product_key").repartitionByRange(*order)
+                           .sortWithinPartitions(*order), f"{target}/reviews")
+        written = store.read_appended(spark, f"{target}/reviews", SCHEMAS["store_reviews"], run)
+        counts = written.groupBy("product_key").agg(F.count(F.lit(1)).alias("reviews"))
+        store.append(todo.join(counts, on="product_key", how="left")
+                     .select("product_key", "version", F.coalesce("reviews", F.lit(0)).alias("reviews")),
+                     f"{target}/saved", run)
+    saved = store.read_appended(spark, f"{target}/saved", SAVED_VERSIONS)
+    if saved is None:
+        saved = spark.createDataFrame([], SAVED_VERSIONS)
+    return (chosen.alias("c").join(saved.alias("s"), (F.col("c.product_key") == F.col("s.product_key"))
+                                   & F.col("c.version").eqNullSafe(F.col("s.version")), "left")
+            .select("c.product_key", "c.version", F.coalesce("s.reviews", F.lit(0)).cast("long").alias("reviews")))
+
+
+def saved_version(spark: SparkSession, target: str, product_key: str, version: str) -> DataFrame:
+    """The reviews saved under one version of a product, as they were then."""
+    runs = (spark.read.schema(f"{SAVED_VERSIONS}, {store.RUN_COLUMN} string").parquet(f"{target}/saved")
+            .where((F.col("product_key") == product_key) & (F.col("version") == version)))
+    rows = (spark.read.schema(f"{SCHEMAS['store_reviews']}, {store.RUN_COLUMN} string")
+            .parquet(f"{target}/reviews").where(F.col("product_key") == product_key))
+    return rows.join(runs.select(store.RUN_COLUMN), on=store.RUN_COLUMN, how="left_semi").drop(store.RUN_COLUMN)
 
 
 def current_version_reviews(urls: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs whose results SQL cannot state: round trips, brute force and accuracy checks."""
 
 import html as htmlmod
+import math
 import random
 
 import pytest
@@ -207,10 +208,53 @@ def test_review_versions_are_never_rewritten(spark, sf001, tmp_path):
     target = str(tmp_path / "versions")
     first = spark_rows(refresh.write_review_versions(spark, t.product_refreshes, t.store_reviews,
                                                      target))
-    files = spark.read.parquet(target).inputFiles()
+    files = sorted(str(f) for f in (tmp_path / "versions").rglob("*.parquet"))
     second = spark_rows(refresh.write_review_versions(spark, t.product_refreshes,
                                                       t.store_reviews, target))
-    assert first == second and sorted(spark.read.parquet(target).inputFiles()) == sorted(files)
+    assert first == second
+    assert sorted(str(f) for f in (tmp_path / "versions").rglob("*.parquet")) == files
+
+
+def test_interrupted_review_versions_are_completed(spark, sf001, tmp_path, monkeypatch):
+    t, target = Tables(spark, sf001), str(tmp_path / "versions")
+    append = refresh.store.append
+
+    def stop_before_listing(df, table, run=None):
+        if table.endswith("/saved"):
+            raise OSError("interrupted")
+        return append(df, table, run)
+
+    monkeypatch.setattr(refresh.store, "append", stop_before_listing)
+    with pytest.raises(OSError):
+        refresh.write_review_versions(spark, t.product_refreshes, t.store_reviews, target)
+    monkeypatch.undo()
+    saved = refresh.write_review_versions(spark, t.product_refreshes, t.store_reviews, target)
+    largest = saved.orderBy(F.desc("reviews")).first()
+    expected = t.store_reviews.where(F.col("product_key") == largest.product_key)
+    found = refresh.saved_version(spark, target, largest.product_key, largest.version)
+    assert largest.reviews == found.count() > 0
+    assert found.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_blocked_search_equals_a_plain_loop(spark):
+    pick = random.Random(5)
+    vectors = [[pick.choice([-1.0, 0.0, 0.5, 3.0]) for _ in range(3)] for _ in range(60)]
+    vectors = [v for v in vectors if any(v)]
+    rows = [(i, i % 3, pick.randint(0, 3), v) for i, v in enumerate(vectors)]
+    schema = "vec_id long, cell int, position long, embedding array<float>"
+    queries, titles = rows[:20], rows[20:]
+
+    def rank(query, title):
+        (_, _, _, a), (vec_id, _, position, b) = query, title
+        cosine = sum(x * y for x, y in zip(a, b)) / math.dist(a, [0] * 3) / math.dist(b, [0] * 3)
+        return -round(cosine, 9), position, vec_id
+
+    for keys in ([], ["cell"]):
+        found = mt.blocked_top1(spark.createDataFrame(queries, schema), spark.createDataFrame(titles, schema),
+                                keys, block_rows=4).collect()
+        expected = {q[0]: min(rank(q, t) for t in titles if not keys or t[1] == q[1]) for q in queries}
+        assert {r.query_vec_id: round(-r.score, 9) for r in found} == {q: best[0] for q, best in expected.items()}
+        assert len(found) == len(queries)
 
 
 def test_reruns_change_nothing(spark, sf001, tmp_path):
