@@ -31,4 +31,14 @@ closed pot for forty minutes.</p></div>
 <div class="footer">Rowing club, founded long ago</div></body></html>""",
      ["The club buys a boat", "After two years of saving, the rowing club has bought a new boat for four.",
       "It is lighter than the old one, says the coach.", "The first race is in May."]),
+    ("""<html><body><div class="logo">Valley Post</div><div class="date">Monday, 3 May</div>
+<nav><ul><li><a href="/">Home</a></li><li><a href="/town">Town</a></li><li><a href="/sport">Sport</a></li></ul></nav>
+<article><h1>Old bridge opens again</h1><p>The bridge over the mill stream is open again after a year of repairs.</p>
+<div class="ad"><p>New boots for old: bring your worn pair to our shop by the market and pay half the price for the next.</p></div>
+<p>Masons replaced every third stone, and the <a href="/town/mill">mill</a> lent them its crane.</p>
+<p>Carts may cross from Friday on.</p></article>
+<footer><ul><li><a href="/imprint">Imprint</a></li><li><a href="/privacy">Privacy</a></li></ul></footer>
+<div class="credits">Printed in town</div><div class="top"><a href="#top">Back to top</a></div></body></html>""",
+     ["Old bridge opens again", "The bridge over the mill stream is open again after a year of repairs.",
+      "Masons replaced every third stone, and the mill lent them its crane.", "Carts may cross from Friday on."]),
 ]

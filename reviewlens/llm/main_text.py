@@ -3,7 +3,9 @@
 A page is read as words and tags. Words score positive where text of their kind is mostly
 content, and tags score negative, by weights learned from labelled pages. A linear scan
 finds the contiguous region with the highest sum. Within it, parts that name themselves as
-something else (menus, notices, adverts, forms, reader comments) are left out.
+something else (menus, notices, adverts, forms, reader comments) are left out. Their words
+score nothing, so the region spans them however long they are. Nor do their tags where they
+interrupt a text; elsewhere these keep the region apart from what stands around it.
 
 A null or empty page, and a page without positive words, has an empty text. Cut-off pages
 are read up to their end.
@@ -71,7 +73,9 @@ def blocks(html: str) -> list[Block]:
     """The blocks of text of a page in order, with white space and references resolved."""
     found, text, tags = [], [], []
     holders: list[tuple[str, bool]] = []
-    at, other, articles = 0, 0, 0
+    at, other, articles, spanned = 0, 0, 0, False
+    # Depths of open holders that have text of their own.
+    with_text: set[int] = set()
 
     def close() -> None:
         words = " ".join(unescape("".join(text)).split())
@@ -79,6 +83,8 @@ def blocks(html: str) -> list[Block]:
         if words:
             found.append(Block(tuple(tags), "other" if other else "plain", words))
             tags.clear()
+            if not other and not {"html", "body"}.issuperset(name for name, _ in holders):
+                with_text.add(len(holders))
 
     while match := MARKUP.search(html, at):
         text.append(html[at:match.start()])
@@ -93,13 +99,18 @@ def blocks(html: str) -> list[Block]:
             continue
         named = not ends and tag not in VOID and _is_other(tag, attributes, articles > 0)
         if tag in INLINE and not named:
-            tags.append(tag)
+            if not (spanned and other):
+                tags.append(tag)
             continue
         close()
-        tags.append(f"/{tag}" if ends else tag)
+        if named and not other:
+            spanned = articles > 0 or len(holders) in with_text
+        if not (spanned and (other or named)):
+            tags.append(f"/{tag}" if ends else tag)
         if ends:
             if any(name == tag for name, _ in holders):
                 while True:
+                    with_text.discard(len(holders))
                     name, was_other = holders.pop()
                     other -= was_other
                     articles -= name in ("article", "main")
@@ -115,7 +126,7 @@ def blocks(html: str) -> list[Block]:
 
 
 def learn_weights(pages: Sequence[tuple[str, Sequence[str]]]) -> dict[str, float]:
-    """Log odds of each kind of word and tag to stand in the main text, from pages and the
+    """Log odds of plain words and of each tag to stand in the main text, from pages and the
     blocks of their main text. Tags get a negative weight in any case."""
     inside, outside = Counter(), Counter()
     for html, main in pages:
@@ -124,7 +135,8 @@ def learn_weights(pages: Sequence[tuple[str, Sequence[str]]]) -> dict[str, float
             is_main = wanted[block.text] > 0
             wanted[block.text] -= is_main
             count = inside if is_main else outside
-            count[f"word {block.kind}"] += len(block.text.split())
+            if block.kind == "plain":
+                count["word plain"] += len(block.text.split())
             count.update(block.tags)
     odds = {name: log((inside[name] + 0.5) / (outside[name] + 0.5)) for name in inside | outside}
     return {name: value if name.startswith("word ") else min(value, LEAST_TAG) for name, value in odds.items()}
@@ -143,7 +155,8 @@ def main_text(html: str, weights: Mapping[str, float]) -> str:
         total += sum(weights.get(tag, LEAST_TAG) for tag in block.tags)
         if total <= 0:
             total, start = 0.0, i
-        total += weights[f"word {block.kind}"] * len(block.text.split())
+        if block.kind == "plain":
+            total += weights["word plain"] * len(block.text.split())
         if total > best:
             best, best_span = total, (start, i + 1)
     return "\n".join(block.text for block in page[slice(*best_span)] if block.kind == "plain")

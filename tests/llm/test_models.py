@@ -73,6 +73,16 @@ def test_main_text_of_labelled_pages():
         assert main_text.main_text(html, main_text.default_weights()) == "\n".join(blocks), held_out
 
 
+@pytest.mark.parametrize("holder", ["<article>", "<main>", '<div class="content">'])
+def test_main_text_goes_on_after_long_parts_inside_it(holder):
+    advert = f"<div class='ad'><p>{'buy ' * 40}</p><ul>{'<li><a href=/buy>Offer</a></li>' * 20}</ul></div>"
+    form = f"<form><p>{'subscribe ' * 40}</p><input name=mail><button>Send</button></form>"
+    html = (f"<nav><a href='/'>Home</a></nav>{holder}<h1>Five words of a headline</h1>{advert}<p>{'body ' * 30}</p>"
+            f"{form}{advert}<p>The last words.</p></{holder[1:].split()[0].strip('>')}><footer>End</footer>")
+    assert main_text.main_text(html, main_text.default_weights()).split("\n") == [
+        "Five words of a headline", ("body " * 30).strip(), "The last words."]
+
+
 def test_main_text_of_odd_pages(spark):
     article = "<article><h1>A</h1><p>One &amp; two&nbsp; three<br>four<p>2 < 3 &lt;b&gt;"
     pages = {
