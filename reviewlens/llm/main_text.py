@@ -7,6 +7,9 @@ something else (menus, notices, adverts, forms, reader comments) are left out. T
 score nothing, so the region spans them however long they are. Nor do their tags where they
 interrupt a text; elsewhere these keep the region apart from what stands around it.
 
+A part is named by a whole class, id, role or label, such as "comments" or "site-footer";
+"no-comments" and "has-sidebar" name none. A part that holds the page's article is not left out.
+
 A null or empty page, and a page without positive words, has an empty text. Cut-off pages
 are read up to their end.
 """
@@ -28,24 +31,31 @@ from pyspark.sql import functions as F
 from reviewlens.llm.labelled_pages import LABELLED_PAGES
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|</?([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)""", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 # Elements whose content is never text of the page.
 RAW = frozenset("script style noscript template iframe object textarea title svg math canvas audio video".split())
 # Elements that stand for something other than the main text.
 OTHER = frozenset("nav header footer aside form button select dialog menu head".split())
+# Elements that are never a part to leave out.
+WHOLE = frozenset("html body article main".split())
 # Elements that hold others and are closed by their own end tag.
 HOLDERS = OTHER | frozenset("html body div section article main ul ol dl table figure blockquote details center".split())
 # Elements that don't end a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp
 small span strike strong sub sup time tt u var wbr""".split())
 VOID = frozenset("img br hr input meta link wbr area base col embed source track".split())
-# Words in class, id or role names of parts that are not the main text.
+# Words that name parts that are not the main text.
 ROLES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies
 consent gdpr notice alert notification popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs
 footer masthead topbar toolbar comment comments disqus replies reply discussion respond share sharing social related
 recommended recommendations newsletter subscribe subscription signup login search pagination pager widget skip
 complementary contentinfo""".split())
+# Words that stand beside these in the name of such a part. "Content" or "left" do not, as names
+# like "content-sidebar" and "left-sidebar" also tell the layout of a whole page.
+BESIDE = frozenset("""site page global main primary secondary top bottom header inner outer reader user post article blog
+box block area section list item items container wrapper wrap bar panel row unit slot link links button buttons icon
+icons form the a of by and for your our""".split())
 PART = re.compile(r"[a-z]+")
 LEAST_TAG = -0.001
 
@@ -57,35 +67,60 @@ class Block(NamedTuple):
     text: str
 
 
+def _names_other(name: str) -> bool:
+    words = PART.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+    return not ROLES.isdisjoint(words) and all(word in ROLES or word in BESIDE for word in words)
+
+
+def _is_hidden(tag: str, attributes: str) -> bool:
+    return bool(attributes) and tag not in WHOLE and HIDDEN.search(attributes) is not None
+
+
 def _is_other(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in OTHER and not (tag == "header" and inside_article):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if not attributes or tag in WHOLE:
         return False
-    if HIDDEN.search(attributes):
-        return True
-    names = " ".join("".join(found) for found in NAMES.findall(attributes))
-    split = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()
-    return not ROLES.isdisjoint(PART.findall(split))
+    for kind, *values in NAMES.findall(attributes):
+        value = "".join(values)
+        if any(map(_names_other, [value] if kind.lower() == "aria-label" else value.split())):
+            return True
+    return False
 
 
-def blocks(html: str) -> list[Block]:
-    """The blocks of text of a page in order, with white space and references resolved."""
+def blocks(html: str, kept: frozenset[int] = frozenset()) -> list[Block]:
+    """The blocks of text of a page in order, with white space and references resolved. Elements
+    that start at the places in ``kept`` are no parts to leave out, unless hidden."""
     found, text, tags = [], [], []
-    holders: list[tuple[str, bool]] = []
-    at, other, articles, spanned = 0, 0, 0, False
+    # Open holders: name, place if left out, and characters read before.
+    holders: list[tuple[str, int | None, int]] = []
+    # Of each article or main element: its characters, and the places of left-out parts around it.
+    held: list[tuple[int, frozenset[int]]] = []
+    at, other, articles, spanned, size = 0, 0, 0, False, 0
     # Depths of open holders that have text of their own.
     with_text: set[int] = set()
 
     def close() -> None:
+        nonlocal size
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
             found.append(Block(tuple(tags), "other" if other else "plain", words))
             tags.clear()
-            if not other and not {"html", "body"}.issuperset(name for name, _ in holders):
+            size += len(words)
+            if not other and not {"html", "body"}.issuperset(name for name, *_ in holders):
                 with_text.add(len(holders))
 
+    def leave() -> str:
+        nonlocal other, articles
+        with_text.discard(len(holders))
+        name, place, before = holders.pop()
+        other -= place is not None
+        if name in ("article", "main"):
+            articles -= 1
+            held.append((size - before, frozenset(place for _, place, _ in holders if place is not None)))
+        return name
+
     while match := MARKUP.search(html, at):
         text.append(html[at:match.start()])
         at = match.end()
@@ -97,7 +132,8 @@ def blocks(html: str) -> list[Block]:
                 end = re.compile(rf"</{re.escape(tag)}(?:[\s/][^>]*)?(?:>|\Z)", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
-        named = not ends and tag not in VOID and _is_other(tag, attributes, articles > 0)
+        named = not ends and tag not in VOID and (_is_hidden(tag, attributes) or (
+            match.start() not in kept and _is_other(tag, attributes, articles > 0)))
         if tag in INLINE and not named:
             if not (spanned and other):
                 tags.append(tag)
@@ -108,21 +144,22 @@ def blocks(html: str) -> list[Block]:
         if not (spanned and (other or named)):
             tags.append(f"/{tag}" if ends else tag)
         if ends:
-            if any(name == tag for name, _ in holders):
-                while True:
-                    with_text.discard(len(holders))
-                    name, was_other = holders.pop()
-                    other -= was_other
-                    articles -= name in ("article", "main")
-                    if name == tag:
-                        break
+            if any(name == tag for name, *_ in holders):
+                while leave() != tag:
+                    pass
         elif tag in HOLDERS or named:
-            holders.append((tag, named))
+            holders.append((tag, match.start() if named else None, size))
             other += named
             articles += tag in ("article", "main")
     text.append(html[at:])
     close()
-    return found
+    while holders:
+        leave()
+    # Teasers and comments may be article elements too, but are short beside the page's article.
+    plain = sum(len(block.text) for block in found if block.kind == "plain")
+    longest = max([plain, *(length for length, _ in held)])
+    around = kept.union(*(places for length, places in held if 2 * length > longest))
+    return blocks(html, around) if around > kept else found
 
 
 def learn_weights(pages: Sequence[tuple[str, Sequence[str]]]) -> dict[str, float]:

@@ -83,6 +83,17 @@ def test_main_text_goes_on_after_long_parts_inside_it(holder):
         "Five words of a headline", ("body " * 30).strip(), "The last words."]
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content has-sidebar">', "</div>"), ('<div class="post no-comments">', "</div>"),
+    ('<div class="content-sidebar-wrap"><article>', "</article></div>"),
+    ('<div class="sidebar"><article>', "</article></div>"), ('<main><div id="comments"><article>', "</article></div></main>"),
+    ('<form id="page"><main>', "</main></form>")])
+def test_main_text_in_wrappers_that_mention_a_part(start, end):
+    comments = "<section class='site-comments'><article><p>Nice</p></article></section>"
+    html = f"<nav><a href='/'>Home</a></nav>{start}<h1>Title</h1><p>{'body ' * 30}</p>{end}{comments}"
+    assert main_text.main_text(html, main_text.default_weights()) == "Title\n" + ("body " * 30).strip()
+
+
 def test_main_text_of_odd_pages(spark):
     article = "<article><h1>A</h1><p>One &amp; two&nbsp; three<br>four<p>2 < 3 &lt;b&gt;"
     pages = {
