@@ -3,6 +3,8 @@
 Terms are a text's distinct words and their beginnings, so inflected forms share terms.
 Besides a weight, each term has a short vector; the products of these vectors score pairs
 of terms, such as an insult beside a group's name, that mean more together than apart.
+Terms that tell something alone are fitted first. Terms that tell something only in pairs
+crowd in the texts which that fit misjudges; they are added and the model is fitted again.
 The model is fitted on a bounded sample of labelled texts and then scores every whole text
 where it lies. Null and empty texts have no terms and get the score of the bias alone.
 """
@@ -27,6 +29,7 @@ BEGINNINGS = (4, 5, 6)
 SAMPLE = 12_000  # labelled texts that a model is fitted on, at most
 LEAST_TEXTS = 4
 LEAST_DEVIATIONS = 5
+MOST_FITS = 6
 REMEMBERED_WORDS = 1_000_000
 WORD = re.compile(r"\w+")
 
@@ -84,18 +87,46 @@ def telling_terms(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray
     return (counts >= LEAST_TEXTS) & (np.abs(toxic - counts * share) >= LEAST_DEVIATIONS * deviation)
 
 
-def fit(texts: Sequence[np.ndarray], labels: Sequence[int], factors: int = 4, epochs: int = 10,
-        rate: float = 0.3, decay: float = 1e-4, batch: int = 128, seed: int = 7) -> Model:
-    """Fit by adaptive gradient steps on the log loss. ``texts`` are arrays of terms."""
+def missed_terms(model: Model, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Whether each term is clearly more frequent in the toxic texts that the model misses, or in
+    those it wrongly calls toxic, than in all texts."""
+    known = (model.weights != 0) | model.factors.any(axis=1)
+    toxic = np.array([score(model, terms[known[terms]]) >= 0.5 for terms in texts])
+    shares = np.bincount(np.concatenate(texts), minlength=TERMS) / len(texts)
+    found = np.zeros(TERMS, bool)
+    for wrong in (~toxic & (labels == 1), toxic & (labels == 0)):
+        if wrong.any():
+            counts = np.bincount(np.concatenate([texts[i] for i in np.flatnonzero(wrong)]), minlength=TERMS)
+            expected = shares * wrong.sum()
+            deviation = np.sqrt(np.maximum(expected * (1 - shares), 1e-9))
+            found |= (counts >= LEAST_TEXTS) & (counts - expected >= LEAST_DEVIATIONS * deviation)
+    return found
+
+
+def fit(texts: Sequence[np.ndarray], labels: Sequence[int], **settings) -> Model:
+    """Fit to arrays of terms, with terms added as long as misjudged texts have some in common.
+    ``settings`` are those of ``fit_terms``."""
+    labels = np.asarray(labels, float)
+    chosen = telling_terms(texts, labels) if len(texts) else np.zeros(TERMS, bool)
+    model = fit_terms(texts, labels, chosen, **settings)
+    for _ in range(MOST_FITS - 1 if len(texts) else 0):
+        new = missed_terms(model, texts, labels) & ~chosen
+        if not new.any():
+            break
+        chosen = chosen | new
+        model = fit_terms(texts, labels, chosen, **settings)
+    return model
+
+
+def fit_terms(texts: Sequence[np.ndarray], labels: np.ndarray, chosen: np.ndarray, factors: int = 4, epochs: int = 10,
+              rate: float = 0.3, decay: float = 1e-4, batch: int = 128, seed: int = 7) -> Model:
+    """Fit the chosen terms by adaptive gradient steps on the log loss."""
     random = np.random.default_rng(seed)
     table = np.zeros((TERMS, factors + 1))
     table[:, 1:] = random.normal(0, 0.01, (TERMS, factors))
     squares = np.full(table.shape, 1e-2)
-    labels = np.asarray(labels, float)
-    if len(texts):
-        telling = telling_terms(texts, labels)
-        texts = [terms[telling[terms]] for terms in texts]
-        table[~telling] = 0
+    texts = [terms[chosen[terms]] for terms in texts]
+    table[~chosen] = 0
     used = [i for i, terms in enumerate(texts) if len(terms)]
     share = np.clip(labels.mean(), 0.001, 0.999) if len(labels) else 0.001
     bias = float(np.log(share / (1 - share)))

@@ -62,6 +62,20 @@ def test_toxicity_of_held_out_posts(posts):
     assert {r.doc_id for r in kept.collect()} == {i for i in range(900) if i % 6} | {1000, 1001}
 
 
+def test_words_that_are_toxic_only_together():
+    """Made-up posts; "vixly" and "morban" are as often toxic as other words, unless side by side."""
+    pick, known, texts, labels = random.Random(4), toxicity._WordTerms(), [], []
+    for i in range(4000):
+        text, kind = pick.choices([f"word{n}" for n in range(300)], k=pick.randint(5, 60)), i % 40
+        text += {0: ["vixly", "morban"], 1: ["grumpf"], 2: ["grumpf"], 3: ["grumpf"]}.get(
+            kind, ["vixly"] if kind < 14 else ["morban"] if kind < 24 else [])
+        texts.append(toxicity.hashed_terms(" ".join(text), known))
+        labels.append(int(kind < 4))
+    model = toxicity.fit(texts[:3000], labels[:3000])
+    right = [(toxicity.score(model, terms) >= 0.5) == label for terms, label in zip(texts[3000:], labels[3000:])]
+    assert sum(right) >= 995
+
+
 def test_without_labels_nothing_is_toxic(posts):
     documents, labels = posts
     assert toxicity.drop_toxic(documents, labels.where("false")).count() == documents.count()
