@@ -8,6 +8,9 @@ aggregation before they are dealt out, so a passage that very many documents sha
 its shard one segment. A shard's suffix array brings equal strings together; the smallest
 doc_id among their documents goes back to every place where the segment occurs.
 
+A common phrase may be the anchor of more segments than a shard should hold, each with other
+text around it. Their strings are dealt out one by one, by the whole string.
+
 Texts are compared as UTF-8 bytes. A null text is an empty one, and texts shorter than
 ``length`` stay whole. Rows without a doc_id stay whole and remove nothing. Rows that share a
 doc_id are taken for one document, with one text.
@@ -151,6 +154,30 @@ def first_documents(text: np.ndarray, sizes: np.ndarray, documents: np.ndarray,
     return first[whole]
 
 
+def crowded_anchors(distinct: DataFrame) -> DataFrame:
+    """(anchor) of those whose segments alone are more than a shard should hold. Only shards that
+    are far too full are searched for them."""
+    size = F.sum(F.length("segment"))
+    full = _stored(distinct.groupBy("shard").agg(size.alias("size")).where(F.col("size") > 4 * SHARD_BYTES)
+                   .select("shard"), "full_shards")
+    if full.isEmpty():
+        return full.select(F.col("shard").alias("anchor"))
+    return _stored(distinct.join(full, "shard", "left_semi").groupBy("anchor").agg(size.alias("size"))
+                   .where(F.col("size") > SHARD_BYTES).select("anchor"), "crowded_anchors")
+
+
+def string_runs(distinct: DataFrame, length: int) -> DataFrame:
+    """(key_a, key_b, runs) like those of a shard, from an aggregation over single strings."""
+    strings = distinct.select(
+        "key_a", "key_b", "first_doc", "last_doc", "segment",
+        F.explode(F.sequence(F.lit(0), F.length("segment") - length)).alias("start")).withColumn(
+        "string", F.expr(f"substring(segment, start + 1, {length})")).drop("segment")
+    firsts = (strings.groupBy("string").agg(F.min("first_doc").alias("first"), F.max("last_doc").alias("last"))
+              .where("first < last").drop("last"))
+    return strings.join(firsts, "string").where("first < last_doc").select("key_a", "key_b", F.expr(
+        f"array(struct(cast(start as long) as start, cast(start + {length} as long) as end, first)) as runs"))
+
+
 def repeated_places(found: DataFrame, length: int) -> DataFrame:
     """(doc_id, repeats): per document, the (start, end) of bytes covered by neighbouring strings
     that a smaller doc_id has too. They overlap and are in no order."""
@@ -158,9 +185,13 @@ def repeated_places(found: DataFrame, length: int) -> DataFrame:
     keys = {"key_a": F.xxhash64("segment"), "key_b": F.xxhash64(F.lit(1), "segment")}
     distinct = found.groupBy("anchor", "segment").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    distinct = _stored(distinct, "distinct_segments").withColumns(keys)
     total = found.agg(F.sum(F.length("segment"))).first()[0] or 0
     shards = max(1, -(-total // (2 * SHARD_BYTES)))
+    distinct = _stored(distinct, "distinct_segments").withColumns(
+        {**keys, "shard": F.pmod("anchor", F.lit(shards))})
+    crowded = crowded_anchors(distinct)
+    some_crowded = not crowded.isEmpty()
+    dealt = distinct.join(crowded, "anchor", "left_anti") if some_crowded else distinct
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("anchor").combine_chunks()
@@ -192,8 +223,11 @@ def repeated_places(found: DataFrame, length: int) -> DataFrame:
                          "runs": pa.ListArray.from_arrays(pa.array(run_borders, pa.int32()), runs)}
                         ).filter(pa.array(repeated))
 
-    runs = _stored(distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard").applyInArrow(
-        compare, "key_a long, key_b long, runs array<struct<start: long, end: long, first: long>>"), "first_documents")
+    runs = dealt.groupBy("shard").applyInArrow(
+        compare, "key_a long, key_b long, runs array<struct<start: long, end: long, first: long>>")
+    if some_crowded:
+        runs = runs.union(string_runs(distinct.join(crowded, "anchor", "left_semi"), length))
+    runs = _stored(runs, "first_documents")
     return (found.select("doc_id", "start", *(key.alias(name) for name, key in keys.items()))
             .join(runs, list(keys)).select("doc_id", F.col("start").alias("at"), F.inline("runs"))
             .where("first < doc_id").select("doc_id", F.expr("struct(at + start as start, at + end as end) as span"))

@@ -59,6 +59,31 @@ def test_repeats_equal_brute_force(spark):
     assert {r.doc_id: (r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in found} == expected
 
 
+def test_common_phrase_in_many_contexts_is_dealt_out(spark, monkeypatch):
+    """No shard gets more than its share of one anchor's segments, and the result stays the same."""
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2000)
+    pick, dealt = random.Random(9), []
+    sides = ["".join(pick.choices("abcdefgh ", k=60)) for _ in range(40)]
+    texts = {i: f"{pick.choice(sides)}{pick.random()}{pick.choice(sides)[:i % 50]} all rights reserved by us {pick.choice(sides)}"
+             for i in range(400)}
+    group_by = type(spark.range(0)).groupBy
+
+    def watched(rows, *columns):
+        grouped = group_by(rows, *columns)
+        apply = grouped.applyInArrow
+
+        def applied(*arguments):
+            dealt.append(group_by(rows, "anchor").agg({"segment": "count"}).agg({"count(segment)": "max"}).first()[0])
+            return apply(*arguments)
+        grouped.applyInArrow = applied
+        return grouped
+    monkeypatch.setattr(type(spark.range(0)), "groupBy", watched)
+    found = repeats.drop_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    expected = brute_force({i: text.encode() for i, text in texts.items()}, 50)
+    assert {r.doc_id: (r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in found} == expected
+    assert len(dealt) == 1 and dealt[0] * 50 <= 4 * repeats.SHARD_BYTES
+
+
 def test_repeats_of_none_and_of_missing_ids(spark):
     table = spark.createDataFrame([(None, "x" * 99), (1, "x" * 99), (1, "x" * 99)], "doc_id long, text string")
     assert [bytes(r.kept) for r in repeats.drop_repeats(table).collect()] == [b"x" * 99] * 3
