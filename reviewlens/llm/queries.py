@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import (exact, lines, main_text, mixing, packing, repeats, search, simhash, token_counts,
-                            toxicity)
+from reviewlens.llm import (alignment, exact, lines, main_text, mixing, packing, repeats, search, simhash,
+                            token_counts, toxicity)
+from reviewlens.llm.storage import stored
 from reviewlens.workspace import cut_lineage
 
 
@@ -85,3 +86,13 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     cut = repeats.drop_repeats(_table(spark, root, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common their links are."""
+    aligned = alignment.align_tokens(_table(spark, root, "documents"))
+    digest = F.when(F.col("n_first") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned_tokens")
+    return alignment.count_links(aligned).select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
+        "n_best", "count_sum", "groups_sha256")

@@ -25,13 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.storage import stored
 from reviewlens.llm.suffixes import same_prefix, suffix_array
-from reviewlens.workspace import fresh_folder
 
 ANCHOR_BYTES = 16
 CHUNK = 1 << 16
 SHARD_BYTES = 2 << 20
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -82,19 +81,6 @@ def batch_segments(texts: pa.BinaryArray, length: int) -> tuple[np.ndarray, ...]
     return rows[text[inside]], starts[inside], ends[inside], anchors[inside], places
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared folder and read them again. The shuffle files behind them, which
-    are larger than the input, go as soon as they are written."""
-    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, name)
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.parquet(folder)
-
-
 def shared_segments(texts: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, anchor, segment) of all segments whose anchor is found in more
     than one document."""
@@ -129,7 +115,7 @@ def shared_segments(texts: DataFrame, length: int) -> DataFrame:
     seen = texts.select("doc_id", F.explode(anchors("text")).alias("anchor")).repartition("anchor")
     several = (seen.groupBy("anchor").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
                .where("first_doc < last_doc").select("anchor"))
-    shared = _stored(seen.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")),
+    shared = stored(seen.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")),
                      "anchors")
     return texts.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
         cut, "doc_id long, start long, anchor long, segment binary")
@@ -158,11 +144,11 @@ def crowded_anchors(distinct: DataFrame) -> DataFrame:
     """(anchor) of those whose segments alone are more than a shard should hold. Only shards that
     are far too full are searched for them."""
     size = F.sum(F.length("segment"))
-    full = _stored(distinct.groupBy("shard").agg(size.alias("size")).where(F.col("size") > 4 * SHARD_BYTES)
+    full = stored(distinct.groupBy("shard").agg(size.alias("size")).where(F.col("size") > 4 * SHARD_BYTES)
                    .select("shard"), "full_shards")
     if full.isEmpty():
         return full.select(F.col("shard").alias("anchor"))
-    return _stored(distinct.join(full, "shard", "left_semi").groupBy("anchor").agg(size.alias("size"))
+    return stored(distinct.join(full, "shard", "left_semi").groupBy("anchor").agg(size.alias("size"))
                    .where(F.col("size") > SHARD_BYTES).select("anchor"), "crowded_anchors")
 
 
@@ -187,7 +173,7 @@ def repeated_places(found: DataFrame, length: int) -> DataFrame:
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     total = found.agg(F.sum(F.length("segment"))).first()[0] or 0
     shards = max(1, -(-total // (2 * SHARD_BYTES)))
-    distinct = _stored(distinct, "distinct_segments").withColumns(
+    distinct = stored(distinct, "distinct_segments").withColumns(
         {**keys, "shard": F.pmod("anchor", F.lit(shards))})
     crowded = crowded_anchors(distinct)
     some_crowded = not crowded.isEmpty()
@@ -227,7 +213,7 @@ def repeated_places(found: DataFrame, length: int) -> DataFrame:
         compare, "key_a long, key_b long, runs array<struct<start: long, end: long, first: long>>")
     if some_crowded:
         runs = runs.union(string_runs(distinct.join(crowded, "anchor", "left_semi"), length))
-    runs = _stored(runs, "first_documents")
+    runs = stored(runs, "first_documents")
     return (found.select("doc_id", "start", *(key.alias(name) for name, key in keys.items()))
             .join(runs, list(keys)).select("doc_id", F.col("start").alias("at"), F.inline("runs"))
             .where("first < doc_id").select("doc_id", F.expr("struct(at + start as start, at + end as end) as span"))
@@ -247,8 +233,8 @@ def drop_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     ``length`` bytes that also starts in a document with a smaller doc_id, and the (start, end)
     spans of the bytes that went."""
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = _stored(shared_segments(texts.where("doc_id is not null"), length), "segments")
-    places = _stored(repeated_places(found, length), "repeats")
+    found = stored(shared_segments(texts.where("doc_id is not null"), length), "segments")
+    places = stored(repeated_places(found, length), "repeats")
 
     @F.arrow_udf("struct<spans: array<struct<start: long, end: long>>, kept: binary>")
     def cut(batch: pa.Array, repeats: pa.Array) -> pa.Array:
