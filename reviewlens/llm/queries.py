@@ -5,10 +5,10 @@ Each job takes ``(spark, root)`` and runs one operator over its whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import (alignment, exact, lines, main_text, mixing, packing, repeats, search, simhash,
+from reviewlens.llm import (alignment, credentials, exact, lines, main_text, mixing, packing, repeats, search, simhash,
                             token_counts, toxicity)
 from reviewlens.llm.storage import stored
 from reviewlens.workspace import cut_lineage
@@ -96,3 +96,17 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     return alignment.count_links(aligned).select(
         "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
         "n_best", "count_sum", "groups_sha256")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets in every document: how many each pattern finds, and the places of all."""
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kind(name: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == name)).cast("long")
+
+    known = F.filter("spans", lambda span: span.kind != "tagged")
+    return credentials.find_secrets(_table(spark, root, "documents")).select(
+        "doc_id", *(of_kind(name).alias(f"n_{name}") for name in ("assign", "access", "hex")),
+        F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
