@@ -28,7 +28,7 @@ from reviewlens.llm.storage import stored
 from reviewlens.llm.tokens import Encoder, PieceEncoder, encoder_pair, piece_model_path, vocabulary_path
 
 PIECE_ENDS = 1 << 16
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Room for the second id beside the first one in a pair.
 ID_BITS = 20
 ALIGNED_SCHEMA = ("doc_id long, block long, n_first long, n_second long, n_groups long, n_links long, "

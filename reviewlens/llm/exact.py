@@ -3,7 +3,8 @@
 Texts are equal when they are identical after each run of ASCII white space is replaced
 by one space. One scan gives every text's length and a hash of its beginning; only where
 both occur more than once is the whole text hashed. Copies are counted by partial
-aggregation, so a text that a third of all rows repeat is no large group anywhere.
+aggregation, and the counts are stored before they join the texts: Spark then splits the join
+for a text that very many rows repeat.
 
 A null text is an empty one. Rows that repeat a doc_id and its text are copies of each
 other: ``drop_duplicates`` keeps one of them. Any further columns are carried along.
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.columns import carry, restore
+from reviewlens.llm.storage import stored
 
 HEAD_CHARACTERS = 128
 
@@ -32,8 +34,8 @@ def with_content_key(documents: DataFrame) -> DataFrame:
     rows = rows.withColumns({
         "content_bytes": F.octet_length("content_text"),
         "content_head": F.xxhash64(F.substring("content_text", 1, HEAD_CHARACTERS))})
-    crowded = (rows.groupBy("content_bytes", "content_head").count().where("count > 1")
-               .select("content_bytes", "content_head", F.lit(True).alias("content_crowded")))
+    crowded = stored(rows.groupBy("content_bytes", "content_head").count().where("count > 1")
+                     .select("content_bytes", "content_head", F.lit(True).alias("content_crowded")), "crowded_texts")
     key = (F.when(F.col("content_crowded"), F.sha2("content_text", 256))
            .otherwise(F.concat_ws(":", "content_bytes", "content_head")))
     return (rows.join(crowded, ["content_bytes", "content_head"], "left")
@@ -43,8 +45,8 @@ def with_content_key(documents: DataFrame) -> DataFrame:
 def duplicate_groups(keyed: DataFrame) -> DataFrame:
     """Replace ``content_key`` by the group's smallest doc_id (``keep_id``), its size and
     whether the row stays (``kept``)."""
-    groups = keyed.groupBy("content_key").agg(F.min("doc_id").alias("keep_id"),
-                                              F.count(F.lit(1)).alias("group_size"))
+    groups = stored(keyed.groupBy("content_key").agg(F.min("doc_id").alias("keep_id"),
+                                                     F.count(F.lit(1)).alias("group_size")), "equal_texts")
     return (keyed.join(groups, "content_key").drop("content_key")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))))
 
