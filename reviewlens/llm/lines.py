@@ -1,12 +1,13 @@
 """Removing the lines that a site repeats on many of its pages.
 
 A line is boilerplate of its site if it stands on more than a given share of the site's
-pages, and on a least number of them, so that small sites keep their text. Pages are
+pages, and on two of them at least, as a line of a single page repeats nothing. Pages are
 counted by partial aggregation of line hashes. On average a page holds at most L lines,
 so at most L / ratio lines of a site can exceed the ratio: each site's boilerplate is one
 short array, which joins the pages by site.
 
-Lines are compared without the white space around them; blank lines stay. A null text
+Lines are compared without the ASCII white space around them; blank lines stay. Every row is a
+page, also if several share a doc_id. A null text
 stays null. A null site is a site like any other.
 """
 
@@ -19,7 +20,7 @@ from reviewlens.workspace import cut_lineage
 
 
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")))
 
 
 def site_boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
@@ -36,7 +37,7 @@ def site_boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFr
             .groupBy("line_site").agg(F.collect_list("line").alias("boilerplate")))
 
 
-def drop_boilerplate(pages: DataFrame, ratio: float = 0.02, least_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, ratio: float = 0.02, least_pages: int = 2) -> DataFrame:
     """(doc_id, source, text, lines, dropped_lines): the pages without boilerplate lines in
     ``text``, and how many lines they had and lost. ``source`` names a page's site."""
     pages = pages.select("doc_id", "source", "text")

@@ -43,7 +43,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that over 2% of its source's documents hold."""
-    return lines.drop_boilerplate(_table(spark, root, "documents"), ratio=0.02, least_pages=5)
+    return lines.drop_boilerplate(_table(spark, root, "documents"), ratio=0.02)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

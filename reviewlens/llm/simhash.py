@@ -5,11 +5,13 @@ at most r bits. So every fingerprint stands for all its variants within half the
 distance, and fingerprints that meet in a variant are checked and linked. Only the lowest
 bits of the variants are made before the shuffle, which deals fingerprints out by them;
 the task that gets these bits makes the rest. All who meet in a variant are linked to the
-smallest one, never pair by pair. Texts with equal fingerprints are one node throughout.
+smallest one, never pair by pair. With an odd distance, one of two fingerprints may be a bit
+farther from the variant than the other, so the smallest of the closer ones is taken. Texts with
+equal fingerprints are one node throughout.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case. A text
 of fewer words than a shingle is one shingle; a text without words, or a null text, has
-fingerprint zero. Rows without a doc_id get a component only if a row with one has the
+fingerprint zero. Rows that share a doc_id count as documents of their own. Rows without a doc_id get a component only if a row with one has the
 same fingerprint.
 """
 
@@ -72,9 +74,11 @@ def _masks(bits: int, radius: int) -> list[int]:
             for flipped in combinations(range(bits), count)]
 
 
-def meet(prints: np.ndarray, nodes: np.ndarray, left: np.ndarray, known: int) -> Iterator[np.ndarray]:
+def meet(prints: np.ndarray, nodes: np.ndarray, left: np.ndarray, known: int,
+         spare: int = 0) -> Iterator[np.ndarray]:
     """(node, other) links of those that share a variant. The lowest ``known`` bits of the
-    variants are settled, and ``left`` tells how many of the other bits may still flip."""
+    variants are settled, and ``left`` tells how many of the other bits may still flip. All are
+    linked to the smallest node that could flip ``spare`` bits more."""
     if len(np.unique(nodes)) < 2:
         return
     masks = {count: np.array(_masks(BITS - known, count), np.uint64) for count in np.unique(left)}
@@ -82,17 +86,20 @@ def meet(prints: np.ndarray, nodes: np.ndarray, left: np.ndarray, known: int) ->
         for bit in (0, 1):
             flipped = ((prints >> np.uint64(known)) & np.uint64(1)).astype(np.int64) != bit
             stay = left >= flipped
-            yield from meet(prints[stay], nodes[stay], (left - flipped)[stay], known + 1)
+            yield from meet(prints[stay], nodes[stay], (left - flipped)[stay], known + 1, spare)
         return
     high = prints >> np.uint64(known) if known < BITS else np.zeros_like(prints)
     variants = np.concatenate([(high[left == count][:, None] ^ mask).ravel() for count, mask in masks.items()])
     owners = np.concatenate([np.repeat(np.flatnonzero(left == count), len(mask)) for count, mask in masks.items()])
+    unused = np.concatenate([np.tile(count - np.bitwise_count(mask), (left == count).sum())
+                             for count, mask in masks.items()])
     order = np.argsort(variants)
-    variants, owners = variants[order], owners[order]
+    variants, owners, close = variants[order], owners[order], unused[order] >= spare
     starts = np.flatnonzero(np.append(True, variants[1:] != variants[:-1]))
     sizes = np.diff(np.append(starts, len(variants)))
-    smallest = np.repeat(np.minimum.reduceat(nodes[owners], starts), sizes)
-    pairs = np.stack([nodes[owners], smallest])[:, nodes[owners] != smallest]
+    none = np.iinfo(np.int64).max
+    smallest = np.repeat(np.minimum.reduceat(np.where(close, nodes[owners], none), starts), sizes)
+    pairs = np.stack([nodes[owners], smallest])[:, (nodes[owners] != smallest) & (smallest != none)]
     if pairs.size:
         yield np.unique(pairs, axis=1)
 
@@ -107,7 +114,8 @@ def near_links(nodes: DataFrame, distance: int) -> DataFrame:
 
     def link(table: pa.Table) -> pa.Table:
         prints, owners = table["fingerprint"].to_numpy().view(np.uint64), table["node"].to_numpy()
-        found = list(meet(prints, owners, table["left"].to_numpy().astype(np.int64), known))
+        found = list(meet(prints, owners, table["left"].to_numpy().astype(np.int64), known,
+                          spare=distance % 2))
         pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), np.int64)
         order = np.argsort(owners)
         print_of = lambda ids: prints[order][np.searchsorted(owners[order], ids)]
@@ -125,10 +133,12 @@ def near_duplicates(documents: DataFrame, width: int = 4, distance: int = 4) ->
     """(doc_id, fingerprint, component_id) of each document: its component holds all that can
     be reached over links of at most ``distance`` bits, and is named by its smallest doc_id."""
     prints = cut_lineage(fingerprints(documents, width))
-    nodes = cut_lineage(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    linked = connected_components(near_links(nodes.dropDuplicates(["node"]), distance))
-    named = (nodes.join(linked, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
+    nodes = cut_lineage(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    linked = connected_components(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), distance))
+    members = cut_lineage(nodes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                          .withColumn("component", F.coalesce("component", "fingerprint")))
+    first = cut_lineage(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = members.join(first, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 

@@ -161,6 +161,43 @@ def test_meeting_in_small_slices_finds_the_same(monkeypatch):
     assert (whole == parts).all()
 
 
+def test_odd_distance_keeps_links_beside_smaller_neighbours(spark):
+    b, c = 0, 0b111
+    prints = {0: b | 1 << 20, 1: c | 1 << 30, 2: b, 3: c}
+    links = simhash.near_links(spark.createDataFrame(list(prints.items()), "node long, fingerprint long"), 3).collect()
+    label = {i: i for i in prints}
+    for _ in prints:
+        for x, y in links:
+            label[x] = label[y] = min(label[x], label[y])
+    assert label == brute_components(prints, 3) == dict.fromkeys(prints, 0)
+
+
+def test_texts_that_share_an_id_are_all_linked(spark):
+    texts = ["a b c d e f g h", "q r s t u v w x", "a b c d e f g h", "q r s t u v w x"]
+    table = spark.createDataFrame(list(zip([1, 1, 5, 7], texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicates(table).collect()} == {1: 1, 5: 1, 7: 1}
+
+
+def test_boilerplate_of_small_sites_and_crlf_texts(spark):
+    texts = ["Menu\r\n\r\nOne\r\n", "\tMenu\n\nTwo", "Three\n Menu ", "Alone\nMenu"]
+    table = spark.createDataFrame([(i, "ab"[i > 2], t, "x") for i, t in enumerate(texts)],
+                                  "doc_id long, source string, text string, lines string")
+    table = table.union(table.where("doc_id = 3"))
+    found = sorted((r.doc_id, r.text, r.dropped_lines) for r in lines.drop_boilerplate(table).collect())
+    # The fourth text is repeated, so both its lines stand on two pages.
+    assert found == [(0, "\r\nOne\r\n", 1), (1, "\nTwo", 1), (2, "Three", 1), (3, "", 2), (3, "", 2)]
+
+
+def test_very_long_white_space_is_encoded(spark, tokenizer):
+    texts = [" " * 3_000_000, "a" + "\n" * 2_000_000 + "b", "\r\n" * 700_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = [len(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    packed = packing.pack_documents(table).groupBy("doc_id").sum("length").collect()
+    assert sorted(map(tuple, packed)) == [(i, size + 1) for i, size in enumerate(sizes)]
+    counted = token_counts.section_tokens(table).groupBy("doc_id").sum("tokens").collect()
+    assert sorted(map(tuple, counted)) == list(enumerate(sizes))
+
+
 def test_mixture(documents, rows):
     sizes = {r[0]: len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in rows}
     totals = Counter()
