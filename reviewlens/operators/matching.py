@@ -177,6 +177,33 @@ def match_table(vectors: DataFrame, texts: DataFrame | None = None,
             .join(matched, on="query_vec_id", how="left").select(*MATCH_TABLE_COLUMNS))
 
 
+def update_matches(stored: DataFrame, seen_titles: DataFrame, vectors: DataFrame,
+                   block_rows: int = 4096) -> DataFrame:
+    """``match_table`` of ``vectors``, from an earlier one that had seen only some titles. New texts
+    are compared with all titles, and the others with new titles alone. A vector never changes
+    under its id."""
+    queries, titles, _ = split_vectors(vectors)
+    chosen = queries.groupBy("text").agg(F.min(F.when(usable("embedding"), F.col("vec_id"))).alias("vec_id"))
+    titled = titles.select(F.col("vec_id").alias("title_vec_id"), F.col("text").alias("title"), "position")
+    # A match stays if its text still goes by the same vector and its title still exists.
+    held = (stored.alias("s").join(chosen.alias("c"), (F.col("s.query") == F.col("c.text"))
+                                   & F.col("s.query_vec_id").eqNullSafe(F.col("c.vec_id")), "left_semi")
+            .join(titled, "title_vec_id", "left").where("title_vec_id is null or title is not null"))
+    held = cut_lineage(held.select("query", "query_vec_id", "title_vec_id", "title", "position", "score"))
+    fresh = chosen.select(F.col("text").alias("query")).join(held, "query", "left_anti")
+    challengers = blocked_top1(
+        queries.join(held.select(F.col("query_vec_id").alias("vec_id")), "vec_id", "left_semi"),
+        titles.join(seen_titles, "vec_id", "left_anti"), block_rows=block_rows)
+    offers = (challengers.select("query_vec_id", F.col("cand_vec_id").alias("title_vec_id"), "score")
+              .join(titled, "title_vec_id").join(held.select("query", "query_vec_id"), "query_vec_id"))
+    rank = F.struct(F.col("score").isNotNull(), "score", -F.col("position"), -F.col("title_vec_id"))
+    best = (held.unionByName(offers).groupBy("query", "query_vec_id")
+            .agg(F.max_by(F.struct("title_vec_id", "title", "score"), rank).alias("b"))
+            .select("query", "query_vec_id", "b.title_vec_id", F.col("b.title").alias("product"),
+                    product_key("b.title").alias("product_key"), "b.score"))
+    return best.unionByName(match_table(vectors, fresh, block_rows))
+
+
 def matched_products(table: DataFrame) -> DataFrame:
     """The matched texts of a match table: ``query, product_key, product``."""
     return table.where(F.col("title_vec_id").isNotNull()).select("query", "product_key", "product")

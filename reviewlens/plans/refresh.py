@@ -7,6 +7,7 @@ at once: a run that fails midway leaves the old tables readable. Jobs never dele
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ WAREHOUSE_SCHEMAS = {
     "watchlist": "position int, query string",
     "matches": ("query string, query_vec_id bigint, title_vec_id bigint, product string, "
                 "product_key string, score double"),
+    "matched_titles": "vec_id bigint",
     "sentiment_summary": ("query string, origin string, total_reviews bigint, "
                           "very_positive bigint, positive bigint, neutral bigint, "
                           "negative bigint, very_negative bigint, none bigint"),
@@ -77,6 +79,8 @@ METRIC_TABLES = ("daily_avg_rating", "daily_review_count", "daily_recommendation
 
 # Not a table: the review folders that the stored totals (the two state tables) cover.
 SUMMED = "summed_reviews"
+# What is derived from reviews and products alone.
+REBUILT_TABLES = (*METRIC_TABLES, "daily_metrics", "product_summary", "summary_state", "daily_state", SUMMED)
 
 
 class Warehouse:
@@ -84,14 +88,33 @@ class Warehouse:
 
     Every write goes to a folder of its own, and one manifest lists the folders of all
     current tables. Replacing a table lists its new folder alone; appending lists the new
-    one after the others, so stored rows are never copied."""
+    one after the others, so stored rows are never copied.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A job that writes what it derives from stored tables works on a ``held`` warehouse. This
+    keeps showing the tables as they were when the job started, apart from the job's own
+    changes, and refuses to switch them once another job has."""
+
+    def __init__(self, spark: SparkSession, folder: str, switch: int | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.switch = switch
+
+    def held(self) -> Warehouse:
+        if self.switch is not None:
+            return self
+        return Warehouse(self.spark, self.folder, store.last_switch(self.spark, self.folder))
+
+    def is_current(self) -> bool:
+        return self.switch in (None, store.last_switch(self.spark, self.folder))
 
     def tables(self) -> dict[str, list[str]]:
-        return store.current_tables(self.spark, self.folder)
+        return store.tables_at(self.spark, self.folder, self.held().switch)
+
+    def switch_to(self, tables: dict[str, list[str]]) -> None:
+        start = self.held().switch
+        store.switch_tables(self.spark, self.folder, tables, start)
+        if self.switch is not None:
+            self.switch = start + 1
 
     def has(self, name: str) -> bool:
         return name in self.tables()
@@ -147,13 +170,14 @@ def publish(wh: Warehouse, *staged: Staged, discard: bool = False) -> None:
             tables[SUMMED] = []
     if tables.get(SUMMED) == []:
         tables[SUMMED] = tables.get("reviews", [])
-    store.switch_tables(wh.spark, wh.folder, tables)
+    wh.switch_to(tables)
 
 
 def write_all(wh: Warehouse, tables: dict[str, DataFrame],
               check: Callable[[dict[str, DataFrame]], None] | None = None,
               appends: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Stage every table, optionally check the staged data, then publish them all."""
+    wh = wh.held()
     st = stage(wh, tables, appends)
     if check is not None:
         check(st.written)
@@ -189,6 +213,7 @@ def stage_metrics(wh: Warehouse, reviews: DataFrame, products: DataFrame,
 def materialize_metrics(wh: Warehouse) -> dict[str, DataFrame]:
     """Rewrite the seven metric tables from the current reviews and products, provided
     the base tables exist."""
+    wh = wh.held()
     missing = [t for t in ("products", "reviews") if not wh.has(t)]
     if missing:
         raise RuntimeError(f"cannot build metrics, missing base tables: {missing}")
@@ -223,8 +248,8 @@ def full_refresh(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     summary and all metrics from one run's raw inputs into ``target``. Every table is
     staged first; readers switch only after all writes succeeded and the key check
     passed."""
-    wh = Warehouse(spark, target)
-    matching = stage(wh, {"matches": mt.match_table(t.text_vectors)})
+    wh = Warehouse(spark, target).held()
+    matching = stage(wh, match_tables(t.text_vectors))
     matches = mt.matched_products(matching.written["matches"])
     typed = rv.typed_reviews(t.fetched_reviews)
     reviews = rv.first_per_key(rv.accepted(typed).select("fetch_id", *rv.REVIEW_COLUMNS), rv.KEY) \
@@ -276,11 +301,62 @@ def seed_warehouse(spark: SparkSession, t: Tables, target: str) -> Warehouse:
     return wh
 
 
+def match_tables(vectors: DataFrame, wh: Warehouse | None = None) -> dict[str, DataFrame]:
+    """The table of matches, and the titles that it has seen. If the warehouse holds both, only
+    new texts are compared with all titles, and new titles with all texts."""
+    stored, seen = (wh.read("matches"), wh.read("matched_titles")) if wh else (None, None)
+    matches = mt.match_table(vectors) if stored is None or seen is None else mt.update_matches(stored, seen, vectors)
+    return {"matches": matches, "matched_titles": vectors.where("kind = 'title'").select("vec_id")}
+
+
+def moved_queries(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """The query texts that had a match and now have another one, with both matches."""
+    if before is None:
+        return after.limit(0).withColumns({"old_product": F.col("product"), "old_score": F.col("score")})
+    old = before.select("query", F.col("title_vec_id").alias("old_title"), F.col("product").alias("old_product"),
+                        F.col("score").alias("old_score"))
+    return cut_lineage(after.join(old, "query").where(~F.col("title_vec_id").eqNullSafe(F.col("old_title"))))
+
+
+def with_new_product(rows: DataFrame, moved: DataFrame) -> DataFrame:
+    """``rows`` of query texts with the product that moved texts match now."""
+    named = [name for name in ("product_key", "product") if name in rows.columns]
+    now = moved.select("query", F.lit(True).alias("moved"), *(F.col(name).alias(f"new_{name}") for name in named))
+    return rows.join(now, "query", "left").select(*(
+        F.when(F.col("moved"), F.col(f"new_{name}")).otherwise(F.col(name)).alias(name) if name in named else name
+        for name in rows.columns))
+
+
+def rematch(wh: Warehouse, vectors: DataFrame, threads: DataFrame, interest: DataFrame) -> DataFrame:
+    """Match query texts to titles that are new since the last match. Texts that one of these fits
+    better move to it, with their comments and interest rows, which are built again for the moved
+    texts alone. All tables switch at once, and a rerun moves nothing. Returns the moved texts."""
+    wh = wh.held()
+    matching = stage(wh, match_tables(vectors, wh))
+    matches = matching.written["matches"]
+    moved = moved_queries(wh.read("matches"), matches)
+    now = mt.matched_products(moved)
+    texts = moved.select("query")
+    rebuilt = {"comments": fo.build_comments(threads.join(texts, "query", "left_semi"), now, TOP_POSTS),
+               "trends": tr.build_trends(interest.join(texts, "query", "left_semi"), now, TRENDS_AS_OF, TRENDS_MONTHS)}
+    rebuilt = {name: cut_lineage(rows) for name, rows in rebuilt.items()}
+    kept = {name: wh.read(name).join(texts, "query", "left_anti").select(*rows.columns)
+            for name, rows in rebuilt.items()}
+    publish(wh, matching, *([] if moved.isEmpty() else [stage(wh, {
+        name: kept[name].unionByName(rows) for name, rows in rebuilt.items()})]))
+    counts = [rows.groupBy("query").agg(F.count(F.lit(1)).alias(name)) for name, rows in
+              (("comments", rebuilt["comments"]), ("trend_rows", rebuilt["trends"]))]
+    return moved.join(counts[0], "query", "left").join(counts[1], "query", "left").select(
+        "query", "old_product", F.col("product").alias("new_product"), "old_score", F.col("score").alias("new_score"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("comments", "trend_rows")))
+
+
 def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFrame:
     """Refresh tracked products or add new ones: upsert products, append unseen reviews
     and comments, and rebuild the summary, trends and metrics. A missing base table is
     loaded in full; tables that exist are only extended."""
-    matching = stage(wh, {"matches": mt.match_table(t.text_vectors)})
+    wh = wh.held()
+    matching = stage(wh, match_tables(t.text_vectors, wh))
     matches = mt.matched_products(matching.written["matches"])
     typed = rv.typed_reviews(t.fetched_reviews)
     new_comments = fo.build_comments(t.forum_threads, matches, TOP_POSTS)
@@ -294,12 +370,15 @@ def incremental_refresh(spark: SparkSession, t: Tables, wh: Warehouse) -> DataFr
         stored_reviews = spark.createDataFrame([], SCHEMAS["store_reviews"])
     appends["reviews"] = rv.reviews_to_load(typed, stored_reviews)
 
-    stored_comments = wh.read("comments")
+    stored_comments, moved = wh.read("comments"), moved_queries(wh.read("matches"), matching.written["matches"])
     if stored_comments is None:
         appends["comments"] = new_comments
     else:
-        unseen = k.new_rows(new_comments, stored_comments, ["query", "review_id"])
-        appends["comments"] = unseen.select(*stored_comments.columns)
+        unseen = k.new_rows(new_comments, stored_comments, ["query", "review_id"]).select(*stored_comments.columns)
+        if moved.isEmpty():
+            appends["comments"] = unseen
+        else:
+            tables["comments"] = with_new_product(stored_comments, moved).unionByName(unseen)
 
     trends, trends_table = stage_trends(
         wh, tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS))
@@ -344,41 +423,49 @@ def write_trends(wh: Warehouse, trends: DataFrame) -> dict[str, DataFrame]:
 
 def snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
              snapshot_id: str | None = None) -> DataFrame:
-    """Copy every table whole under ``root/<snapshot_id>/`` and mark the snapshot as the
-    latest once all copies exist. Snapshot ids sort by time; old ones are never touched."""
+    """Copy every table whole under ``root/<snapshot_id>/`` and list the snapshot once all
+    copies exist. Snapshot ids sort by time; old ones are never touched."""
     snapshot_id = snapshot_id or run_id()
     copies = {}
     for name, df in tables.items():
         path = f"{root}/{snapshot_id}/{name}"
         df.write.mode("errorifexists").parquet(path)
         copies[name] = spark.read.schema(df.schema).parquet(path)
-    store.write_text(spark, f"{root}/LATEST", snapshot_id)
+    list_snapshot(spark, {name: [f"{root}/{snapshot_id}/{name}"] for name in tables}, root, snapshot_id)
     return _counts(copies)
 
 
+def list_snapshot(spark: SparkSession, folders: dict[str, list[str]], root: str, snapshot_id: str | None = None) -> None:
+    """Keep the folders of some tables as a snapshot. Written folders never change, so a snapshot
+    of a warehouse's tables needs no copy of them."""
+    path = f"{root}/{snapshot_id or run_id()}.json"
+    if not store.write_once(spark, path, json.dumps(folders)):
+        raise RuntimeError(f"the snapshot {path} exists already")
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    text = store.read_text(spark, f"{root}/LATEST")
-    return text.strip() if text else None
+    """The newest complete snapshot."""
+    return max(store.listed(spark, root), default=None)
 
 
-def restore(spark: SparkSession, root: str, wh: Warehouse, schemas: dict[str, str],
-            snapshot_id: str | None = None) -> DataFrame:
-    """Make the latest (or a named) snapshot the current tables, check key integrity and
-    rebuild the summary and metrics. Comments are rebuilt from the restored threads if the
-    warehouse has matches; nothing else of the tables before stays. Reports row counts and
-    violations of the restored tables."""
+def restore(spark: SparkSession, root: str, wh: Warehouse, snapshot_id: str | None = None) -> DataFrame:
+    """Make the latest (or a named) snapshot the current tables, report key violations, and
+    rebuild the summary and metrics. Comments are rebuilt from threads if the snapshot holds only
+    these. No other table stays. Reports row counts and violations of the restored tables."""
     snapshot_id = snapshot_id or latest_snapshot(spark, root)
     if snapshot_id is None:
         raise RuntimeError(f"no snapshot under {root}")
-    names = {"product_history": "products", "store_reviews": "reviews"}
+    wh = wh.held()
+    folders = store.read_listing(spark, f"{root}/{snapshot_id}")
     # the restored tables are the snapshot's own files, listed rather than copied
-    base = Staged(wh, {names.get(name, name): [f"{root}/{snapshot_id}/{name}"] for name in schemas})
+    base = Staged(wh, {name: paths for name, paths in folders.items() if name not in REBUILT_TABLES})
     totals = stage_totals(wh, base)
-    matches = wh.read("matches")
-    if matches is not None and "forum_threads" in base.written:
+    matches = wh.read("matches") if "matches" not in folders else None
+    if matches is not None and "forum_threads" in folders and "comments" not in folders:
         totals.append(stage(wh, {"comments": fo.build_comments(
             base.written["forum_threads"], mt.matched_products(matches), TOP_POSTS)}))
-        totals.append(Staged(wh, {"matches": wh.tables()["matches"]}))
+        totals.append(Staged(wh, {name: paths for name, paths in wh.tables().items()
+                                  if name in ("matches", "matched_titles")}))
     violations = k.integrity_violations(base.written["products"], {"reviews": base.written["reviews"]},
                                         "products")
     publish(wh, base, *totals, discard=True)
@@ -390,16 +477,19 @@ def restore(spark: SparkSession, root: str, wh: Warehouse, schemas: dict[str, st
 
 
 def guarded_refresh(spark: SparkSession, t: Tables, wh: Warehouse, snapshots: str) -> DataFrame:
-    """One refresh with its safety net. A refresh that succeeds is followed by a snapshot of
-    the base tables; if either fails, the latest snapshot becomes the current tables, its
-    metrics are rebuilt, and the error is raised. Without a snapshot the tables stay as the
-    last successful refresh left them. Returns the row count of each stored table."""
+    """One refresh with its safety net: a snapshot of all tables before it and one after. If the
+    refresh or its snapshot fails, the latest snapshot becomes the current tables again, its
+    metrics are rebuilt, and the error is raised. Tables that another job has switched meanwhile
+    are left alone. Returns the row count of each stored table."""
+    wh = wh.held()
+    if wh.tables():
+        list_snapshot(spark, wh.tables(), snapshots)
     try:
         counts = incremental_refresh(spark, t, wh)
-        snapshot(spark, {name: wh.read(name) for name in GUARDED_TABLES}, snapshots)
+        list_snapshot(spark, wh.tables(), snapshots)
     except Exception:
-        if latest_snapshot(spark, snapshots) is not None:
-            restore(spark, snapshots, wh, {name: WAREHOUSE_SCHEMAS[name] for name in GUARDED_TABLES})
+        if wh.is_current() and latest_snapshot(spark, snapshots) is not None:
+            restore(spark, snapshots, wh)
         raise
     return counts.where(F.col("table_name").isin(*BASE_TABLES, "trends", *METRIC_TABLES))
 
@@ -409,6 +499,9 @@ def load_pages(spark: SparkSession, pages: DataFrame, wh: Warehouse) -> DataFram
     with their products if these are new. Unusable pages (with a null position) and malformed
     items go to the quarantine table ``rejected_rows``. All three tables switch at once; a rerun
     appends nothing. Returns the appended reviews."""
+    wh = wh.held()
+    products, reviews = (rows if rows is not None else spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+                         for name, rows in ((name, wh.read(name)) for name in ("products", "reviews")))
     facts = cut_lineage(html.extract_page_facts(pages).select(
         "page_id", "url", "title", "items", unusable_reason().alias("reject_reason")))
     fetched = html.review_fields(facts.where("reject_reason is null"), pages)
@@ -422,9 +515,9 @@ def load_pages(spark: SparkSession, pages: DataFrame, wh: Warehouse) -> DataFram
         rejects = rejects.join(held, (F.col("r.page_id") == F.col("h.page_id"))
                                & F.col("r.position").eqNullSafe(F.col("h.position")), "left_anti")
     st = stage(wh, {}, appends={
-        "reviews": rv.reviews_to_load(typed, wh.read("reviews")),
-        "products": k.new_rows(pr.products_of_reviews(rv.accepted(typed)), wh.read("products"),
-                               ["product_key"]).select(*wh.read("products").columns),
+        "reviews": rv.reviews_to_load(typed, reviews),
+        "products": k.new_rows(pr.products_of_reviews(rv.accepted(typed)), products,
+                               ["product_key"]).select(*products.columns),
         "rejected_rows": rejects})
     publish(wh, st)
     return wh.load("reviews", [st.added["reviews"]])
@@ -493,9 +586,6 @@ def current_version_reviews(urls: DataFrame, products: DataFrame, reviews: DataF
                          "product_key", "version", "review_id", "review_date", "rating")
 
 
-# What a guarded refresh snapshots: everything that the other tables are built from.
-GUARDED_TABLES = ("products", "product_versions", "reviews", "comments", "trends", "matches")
-
 # ---- jobs over a folder of stored tables -------------------------------------------------
 
 SNAPSHOT_TABLES = ("product_history", "store_reviews", "forum_threads", "search_interest",
@@ -539,6 +629,7 @@ def build_comments_table(spark: SparkSession, root: str) -> DataFrame:
 def append_comments(wh: Warehouse, comments: DataFrame) -> DataFrame:
     """Append the comments whose (query, review_id) the table does not hold yet; the first
     stored copy of a comment is kept, so a rerun leaves the table unchanged."""
+    wh = wh.held()
     stored = wh.read("comments")
     if stored is None:
         fresh = comments
@@ -574,6 +665,24 @@ def build_sentiment_table(spark: SparkSession, root: str) -> DataFrame:
     return write_all(wh, {"sentiment_summary": fo.sentiment_distribution(classed)})["sentiment_summary"]
 
 
+def rematch_queries(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Move each query text that fits a recently tracked product better than its old match, with its
+    comments and interest rows. Products are recent if tracked at most ``days`` before the last one.
+    The warehouse first holds what was matched without them."""
+    t = Tables(spark, root)
+    wh = Warehouse(spark, fresh_folder(spark, "rematch_queries"))
+    last = t.product_history.agg(F.max("added_at").alias("last_added"))
+    recent = (t.product_history.join(last, F.col("added_at") >= F.col("last_added") - F.expr(f"interval {days} days"))
+              .select(F.col("product").alias("text"), F.lit("title").alias("kind")).distinct())
+    before = t.text_vectors.join(recent, ["text", "kind"], "left_anti").select(*t.text_vectors.columns)
+    matching = stage(wh, match_tables(before))
+    matches = mt.matched_products(matching.written["matches"])
+    publish(wh, matching, stage(wh, {
+        "comments": fo.build_comments(t.forum_threads, matches, TOP_POSTS),
+        "trends": tr.build_trends(t.search_interest, matches, TRENDS_AS_OF, TRENDS_MONTHS)}))
+    return rematch(wh, t.text_vectors, t.forum_threads, t.search_interest)
+
+
 def load_review_pages(spark: SparkSession, root: str) -> DataFrame:
     """Take the fetched pages to stored reviews, in a fresh warehouse of the stored tables."""
     t = Tables(spark, root)
@@ -622,10 +731,9 @@ def restore_tables(spark: SparkSession, root: str) -> DataFrame:
     warehouse, check keys and rebuild the metrics."""
     t = Tables(spark, root)
     folder = fresh_folder(spark, "restore_tables")
-    names = ("product_history", "store_reviews", "forum_threads")
-    snapshot(spark, {n: getattr(t, n) for n in names}, f"{folder}/snapshots")
-    wh = Warehouse(spark, f"{folder}/warehouse")
-    return restore(spark, f"{folder}/snapshots", wh, {n: SCHEMAS[n] for n in names})
+    snapshot(spark, {"products": t.product_history, "reviews": t.store_reviews, "forum_threads": t.forum_threads},
+             f"{folder}/snapshots")
+    return restore(spark, f"{folder}/snapshots", Warehouse(spark, f"{folder}/warehouse"))
 
 
 def materialize_metrics_job(spark: SparkSession, root: str) -> DataFrame:

@@ -329,10 +329,9 @@ def cascade_delete(spark: SparkSession, root: str,
     doomed = products.where(F.col("refreshed_at") < F.lit(before).cast("timestamp"))
     kept_products, kept = k.cascade_delete(products, {"store_reviews": reviews}, doomed)
     folder = fresh_folder(spark, "cascade_delete")
-    store.write_version(kept_products, f"{folder}/product_history")
-    store.write_version(kept["store_reviews"], f"{folder}/store_reviews")
-    after_p = store.read_current(spark, f"{folder}/product_history", SCHEMAS["product_history"])
-    after_r = store.read_current(spark, f"{folder}/store_reviews", SCHEMAS["store_reviews"])
+    after_p, after_r = (
+        store.written(df, f"{folder}/{name}", SCHEMAS[name])
+        for name, df in (("product_history", kept_products), ("store_reviews", kept["store_reviews"])))
     counts = [("product_history", products, after_p), ("store_reviews", reviews, after_r)]
     out = None
     for name, before_df, after_df in counts:

@@ -1,9 +1,8 @@
-"""Append-only and versioned Parquet tables in the shared workspace.
+"""Append-only and replaced Parquet tables in the shared workspace.
 
 Plain Parquet has no MERGE, so every write goes to a folder of its own: appends
-land in ``<table>/load_run=<id>``, replacements in a new version folder that
-readers are switched to by a small file written last: a pointer for a single table,
-or a manifest that lists all tables of a folder. A job never
+land in ``<table>/load_run=<id>``, replacements in a new folder that readers are switched to
+by a manifest, a small numbered file that lists the folders of all tables. A job never
 overwrites the folder it reads from.
 """
 
@@ -70,64 +69,54 @@ def read_appended(spark: SparkSession, table: str, schema: str,
     return df.drop(RUN_COLUMN)
 
 
-def write_version(df: DataFrame, table: str, version: str | None = None,
-                  switch: bool = True) -> str:
-    """Write ``df`` as a new immutable version of ``table`` and (by default) point
-    readers at it. The pointer is written only after the data, so readers never see a
-    partial table."""
-    version = version or run_id()
-    df.write.mode("errorifexists").parquet(f"{table}/v={version}")
-    if switch:
-        switch_to(df.sparkSession, table, version)
-    return version
+def written(df: DataFrame, path: str, schema: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def switch_to(spark: SparkSession, table: str, version: str) -> None:
-    """Point readers of ``table`` at an already written version."""
-    write_text(spark, f"{table}/_CURRENT", version)
+MANIFESTS = "_tables"
 
 
-def read_version(spark: SparkSession, table: str, schema: str, version: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{table}/v={version}")
+class Overtaken(RuntimeError):
+    """Another job has switched the tables since this one started."""
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    text = read_text(spark, f"{table}/_CURRENT")
-    return text.strip() if text else None
+def write_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file in full and then give it its name; False if that name is taken."""
+    draft = f"{path.rpartition('/')[0]}/{run_id()}.draft"
+    write_text(spark, draft, text)
+    fs, source = _fs(spark, draft)
+    target = _fs(spark, path)[1]
+    return not fs.exists(target) and fs.rename(source, target)
 
 
-def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame | None:
-    """The version of ``table`` readers currently see, or None if it has none."""
-    version = current_version(spark, table)
-    if version is None:
-        return None
-    return spark.read.schema(schema).parquet(f"{table}/v={version}")
+def listed(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the finished ``.json`` files in a folder, without the ending, in order."""
+    fs, jpath = _fs(spark, folder)
+    found = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(name.removesuffix(".json") for name in found if name.endswith(".json"))
 
 
-MANIFESTS = "_tables"
+def read_listing(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The data folders of each table that a finished ``.json`` file lists."""
+    return json.loads(read_text(spark, f"{path}.json"))
 
 
-def _manifests(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folder's manifests, oldest first."""
-    fs, jpath = _fs(spark, f"{folder}/{MANIFESTS}")
-    found = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
-    return sorted(name for name in found if name.endswith(".json"))
+def last_switch(spark: SparkSession, folder: str) -> int:
+    """How many times the tables of ``folder`` have been switched."""
+    names = listed(spark, f"{folder}/{MANIFESTS}")
+    return int(names[-1]) + 1 if names else 0
 
 
-def current_tables(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The data folders of every current table below ``folder``."""
-    names = _manifests(spark, folder)
-    return json.loads(read_text(spark, f"{folder}/{MANIFESTS}/{names[-1]}")) if names else {}
+def tables_at(spark: SparkSession, folder: str, switch: int) -> dict[str, list[str]]:
+    """The data folders of every table below ``folder`` after a number of switches."""
+    return read_listing(spark, f"{folder}/{MANIFESTS}/{switch - 1:010d}") if switch else {}
 
 
-def switch_tables(spark: SparkSession, folder: str, tables: dict[str, list[str]]) -> None:
-    """Make ``tables`` the current tables, all at once: a new manifest is written in full and
-    then given its name. Fails if another job has switched the tables meanwhile."""
-    names = _manifests(spark, folder)
-    number = int(names[-1].removesuffix(".json")) + 1 if names else 0
-    draft = f"{folder}/{MANIFESTS}/{run_id()}.draft"
-    write_text(spark, draft, json.dumps(tables))
-    fs, source = _fs(spark, draft)
-    target = _fs(spark, f"{folder}/{MANIFESTS}/{number:010d}.json")[1]
-    if fs.exists(target) or not fs.rename(source, target):
-        raise RuntimeError(f"the tables in {folder} were switched by another job")
+def switch_tables(spark: SparkSession, folder: str, tables: dict[str, list[str]], after: int) -> None:
+    """Make ``tables`` the current tables, all at once. ``after`` is the number of switches that
+    the job started from; fails if there has been another one since."""
+    if last_switch(spark, folder) != after or not write_once(
+            spark, f"{folder}/{MANIFESTS}/{after:010d}.json", json.dumps(tables)):
+        raise Overtaken(f"the tables in {folder} were switched by another job")

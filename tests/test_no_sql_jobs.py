@@ -188,19 +188,19 @@ def test_missing_tables_are_loaded_in_full(spark, sf001, tmp_path):
 
 def test_snapshot_restore_round_trip(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
-    names = ("product_history", "store_reviews", "forum_threads")
+    tables = {"products": t.product_history, "reviews": t.store_reviews, "forum_threads": t.forum_threads}
     root = str(tmp_path / "snaps")
-    refresh.snapshot(spark, {n: getattr(t, n) for n in names}, root, "20240101T000000Z-a")
-    refresh.snapshot(spark, {n: getattr(t, n) for n in names}, root, "20240102T000000Z-b")
+    refresh.snapshot(spark, tables, root, "20240101T000000Z-a")
+    refresh.snapshot(spark, tables, root, "20240102T000000Z-b")
     assert refresh.latest_snapshot(spark, root) == "20240102T000000Z-b"
     wh = refresh.Warehouse(spark, str(tmp_path / "wh"))
     report = {(r.table_name, r.measure): r.rows for r in refresh.restore(
-        spark, root, wh, {n: refresh.SCHEMAS[n] for n in names}).collect()}
+        spark, root, wh).collect()}
     assert report[("reviews", "rows")] == t.store_reviews.count()
-    back = spark.read.parquet(f"{root}/20240101T000000Z-a/store_reviews")
+    back = spark.read.parquet(f"{root}/20240101T000000Z-a/reviews")
     assert back.exceptAll(t.store_reviews).count() == 0
     with pytest.raises(Exception):
-        refresh.snapshot(spark, {"store_reviews": t.store_reviews}, root, "20240101T000000Z-a")
+        refresh.snapshot(spark, {"reviews": t.store_reviews}, root, "20240101T000000Z-a")
 
 
 def test_review_versions_are_never_rewritten(spark, sf001, tmp_path):
@@ -340,11 +340,12 @@ def test_second_full_refresh_equals_the_first(spark, sf001, tmp_path):
 def test_refresh_after_restore_equals_the_first_refresh(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     names = ("product_history", "store_reviews", "forum_threads")
-    refresh.snapshot(spark, {n: getattr(t, n) for n in names}, str(tmp_path / "snaps"))
+    refresh.snapshot(spark, dict(zip(("products", "reviews", "forum_threads"), (getattr(t, n) for n in names))),
+                     str(tmp_path / "snaps"))
     wh = refresh.seed_warehouse(spark, t, str(tmp_path / "wh"))
     refresh.incremental_refresh(spark, t, wh)
     first = _all_rows(wh)
-    refresh.restore(spark, str(tmp_path / "snaps"), wh, {n: refresh.SCHEMAS[n] for n in names})
+    refresh.restore(spark, str(tmp_path / "snaps"), wh)
     assert wh.read("product_summary").agg(F.sum("reviews")).first()[0] == t.store_reviews.count()
     refresh.incremental_refresh(spark, t, wh)
     again = _all_rows(wh)

@@ -64,9 +64,9 @@ def test_guarded_refresh_repeats_and_recovers(spark, sf001, tmp_path, monkeypatc
     orphans = {r.table_name: r.rows for r in wh.read("key_violations").where("violation = 'orphan'").collect()}
     assert orphans["reviews"] == wh.read("reviews").join(wh.read("products"), "product_key", "left_anti").count()
 
-    def fail(*_):
+    def fail(_spark, _tables, held):
         # a made-up failure that leaves a wrong table current
-        refresh.publish(wh, refresh.stage(wh, {"products": wh.read("products").limit(0)}))
+        refresh.publish(held, refresh.stage(held, {"products": held.read("products").limit(0)}))
         raise OSError("lost")
 
     monkeypatch.setattr(refresh, "incremental_refresh", fail)
@@ -76,6 +76,42 @@ def test_guarded_refresh_repeats_and_recovers(spark, sf001, tmp_path, monkeypatc
     assert spark_rows(wh.read("daily_nps")) == spark_rows(m.daily_nps(wh.read("reviews"), wh.read("products")))
 
 
+def test_failed_refresh_keeps_every_table(spark, sf001, tmp_path, monkeypatch):
+    t = Tables(spark, sf001)
+    wh = refresh.seed_warehouse(spark, t, str(tmp_path / "wh"))
+    refresh.guarded_refresh(spark, t, wh, str(tmp_path / "snapshots"))
+    refresh.write_all(wh, {"watchlist": spark.createDataFrame([(1, "new since the snapshot")], "position int, query string")})
+    before = {name: spark_rows(wh.read(name)) for name in wh.tables() if name != refresh.SUMMED}
+
+    def fail(*_):
+        raise OSError("lost")
+
+    monkeypatch.setattr(refresh, "incremental_refresh", fail)
+    with pytest.raises(OSError, match="lost"):
+        refresh.guarded_refresh(spark, t, wh, str(tmp_path / "snapshots"))
+    assert {name: spark_rows(wh.read(name)) for name in before} == before
+    # no table was copied for a snapshot
+    assert not list((tmp_path / "snapshots").rglob("*.parquet"))
+
+
+def test_overlapping_jobs_lose_no_rows(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    wh = refresh.seed_warehouse(spark, t, str(tmp_path / "wh"))
+    first, second = wh.held(), wh.held()
+    rows = wh.read("reviews").limit(5)
+    refresh.write_all(first, {}, appends={"reviews": rows})
+    with pytest.raises(refresh.store.Overtaken):
+        refresh.write_all(second, {}, appends={"reviews": rows})
+    assert wh.read("reviews").count() == t.store_reviews.count() + 5
+    assert second.read("reviews").count() == t.store_reviews.count()
+
+
+def test_pages_load_into_an_empty_warehouse(spark, sf001, tmp_path):
+    wh = refresh.Warehouse(spark, str(tmp_path / "wh"))
+    added = refresh.load_pages(spark, Tables(spark, sf001).review_pages, wh).count()
+    assert added == wh.read("reviews").count() > 0
+
+
 def test_sentiment_summary_keeps_stored_labels(spark, sf001):
     t = Tables(spark, sf001)
     comments = fo.build_comments(t.forum_threads, mt.query_matches(t.text_vectors), 10)
