@@ -41,6 +41,8 @@ WAREHOUSE_SCHEMAS = {
     "matches": ("query string, query_vec_id bigint, title_vec_id bigint, product string, "
                 "product_key string, score double"),
     "matched_titles": "vec_id bigint",
+    "monthly_report": ("product_key string, product string, month date, reviews bigint, avg_rating double, "
+                       "nps double, rating_to_date double, comments bigint, top_interest int"),
     "sentiment_summary": ("query string, origin string, total_reviews bigint, "
                           "very_positive bigint, positive bigint, neutral bigint, "
                           "negative bigint, very_negative bigint, none bigint"),
