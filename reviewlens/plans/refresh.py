@@ -79,6 +79,9 @@ METRIC_TABLES = ("daily_avg_rating", "daily_review_count", "daily_recommendation
                  "cumulative_avg_nps", "cumulative_avg_rating", "cumulative_recommendations")
 
 
+# What a data file should hold, in bytes.
+FILE_BYTES = 256 << 20
+
 # Not a table: the review folders that the stored totals (the two state tables) cover.
 SUMMED = "summed_reviews"
 # What is derived from reviews and products alone.
@@ -187,6 +190,36 @@ def write_all(wh: Warehouse, tables: dict[str, DataFrame],
     return st.written
 
 
+def compact(wh: Warehouse, name: str, file_bytes: int = FILE_BYTES) -> bool:
+    """Merge the small files that appends leave in a table, once they are over twice as many as
+    their data needs. Readers switch when the merged files are complete. Rows that other jobs
+    append meanwhile stay; if one replaces the table, the merged files are not used. Returns
+    whether anything was merged."""
+    sizes = {path: store.file_sizes(wh.spark, path) for path in wh.tables().get(name, [])}
+    small = [path for path, files in sizes.items() if sum(files) < len(files) * file_bytes / 2]
+    needed = max(1, -(-sum(sum(sizes[path]) for path in small) // file_bytes))
+    if sum(len(sizes[path]) for path in small) <= 2 * needed:
+        return False
+    merged = f"{wh.folder}/{name}/{run_id()}"
+    wh.load(name, small).repartition(needed).write.mode("errorifexists").parquet(merged)
+    while True:
+        now = Warehouse(wh.spark, wh.folder).held()
+        tables = now.tables()
+        if not set(small) <= set(tables.get(name, [])):
+            return False
+        for listed in (name, SUMMED) if name == "reviews" else (name,):
+            # The stored totals cover all merged folders, or are computed anew.
+            paths = tables.get(listed, [])
+            tables[listed] = [merged if path == small[0] else path for path in paths if path not in small[1:]]
+            if listed == SUMMED and not set(small) <= set(paths):
+                del tables[SUMMED]
+        try:
+            now.switch_to(tables)
+            return True
+        except store.Overtaken:
+            continue
+
+
 def stage_metrics(wh: Warehouse, reviews: DataFrame, products: DataFrame,
                   daily_state: DataFrame | None = None) -> list[Staged]:
     """Stage the seven metric tables for ``reviews`` of ``products``. One daily aggregate
@@ -667,6 +700,20 @@ def build_sentiment_table(spark: SparkSession, root: str) -> DataFrame:
     return write_all(wh, {"sentiment_summary": fo.sentiment_distribution(classed)})["sentiment_summary"]
 
 
+def compact_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Append the stored reviews month by month to a fresh warehouse, as loads did over the years,
+    merge what these leave, and return the whole table."""
+    reviews = Tables(spark, root).store_reviews
+    wh = Warehouse(spark, fresh_folder(spark, "compact_reviews"))
+    month = F.trunc(F.col("fetched_at").cast("date"), "month")
+    # The calendar bounds this list. A null month comes first.
+    for first_day, in sorted(reviews.select(month).distinct().collect(), key=lambda row: str(row[0] or "")):
+        write_all(wh, {}, appends={"reviews": reviews.where(month.eqNullSafe(F.lit(first_day)))})
+    compact(wh, "reviews")
+    rows = wh.read("reviews")
+    return reviews if rows is None else rows
+
+
 def rematch_queries(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Move each query text that fits a recently tracked product better than its old match, with its
     comments and interest rows. Products are recent if tracked at most ``days`` before the last one.

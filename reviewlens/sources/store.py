@@ -69,6 +69,12 @@ def read_appended(spark: SparkSession, table: str, schema: str,
     return df.drop(RUN_COLUMN)
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Sizes of the data files in one folder, or of the file at ``path``."""
+    fs, jpath = _fs(spark, path)
+    return [status.getLen() for status in fs.listStatus(jpath) if status.getPath().getName().endswith(".parquet")]
+
+
 def written(df: DataFrame, path: str, schema: str) -> DataFrame:
     """Write ``df`` to a new folder and read it back."""
     df.write.mode("errorifexists").parquet(path)

@@ -2,6 +2,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.operators import matching as mt
 from reviewlens.plans import matching as mjobs
@@ -9,7 +10,7 @@ from reviewlens.plans import metrics as metric_jobs
 from reviewlens.plans import reviews as review_jobs
 from reviewlens.plans import streams
 from reviewlens.sources.tables import Tables
-from reviewlens.streaming import comments, metrics, reviews
+from reviewlens.streaming import closed_days, comments, metrics, reviews
 from tests.oracle import assert_same, spark_rows
 
 
@@ -102,3 +103,31 @@ def test_metric_stream_resumes_after_a_stop(spark, sf001, tmp_path):
     got = metrics.stream_daily_metrics(spark, str(landing), t.product_history, target, ck, 1)
     want = metric_jobs.m.daily_metrics(t.store_reviews, t.product_history)
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_closed_days_equal_their_sql(spark, data_dir, folder):
+    assert_same(streams.stream_closed_days(spark, f"{data_dir}/{folder}"), f"{data_dir}/{folder}", streams.CLOSED_DAYS_SQL)
+
+
+def test_closed_days_over_stops_and_batches(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    landing, target, checkpoint = (str(tmp_path / name) for name in ("landing", "days", "checkpoint"))
+    borders = t.store_reviews.selectExpr("percentile_approx(fetched_at, array(0.3, 0.6, 0.8))").first()[0]
+    sizes = []
+    for number, (start, end) in enumerate(zip([None, *borders], [*borders, None])):
+        part = t.store_reviews
+        part = part if start is None else part.where(F.col("fetched_at") >= start)
+        part = part if end is None else part.where(F.col("fetched_at") < end)
+        part.coalesce(1).write.parquet(f"{landing}/part={number}")
+        found = closed_days.stream_closed_days(spark, f"{landing}/*", t.product_history, target, checkpoint)
+        sizes.append(found.count())
+    assert sizes == sorted(sizes) and sizes[0] > 0
+    assert_same(found, odd, streams.CLOSED_DAYS_SQL)
+    # the last state holds no closed day, and every tracked review is published, late or still open
+    still_open = spark.read.parquet(f"{target}/open/batch={3:012d}")
+    last = t.store_reviews.agg(F.max(F.col("fetched_at").cast("date"))).first()[0]
+    assert still_open.where(F.date_add("review_date", 30) < F.lit(last)).count() == 0
+    late = spark.read.parquet(f"{target}/late").count()
+    total = found.agg(F.sum("entry_count")).first()[0] + late + (still_open.agg(F.sum("rows")).first()[0] or 0)
+    assert total == metric_jobs.tracked_reviews(spark, odd).count()
