@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.llm import main_text, search, toxicity
-from reviewlens.llm.labelled_pages import LABELLED_PAGES
+from reviewlens.llm.labelled_pages import LABELLED_PAGES, made_up_page
 
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
@@ -122,3 +122,21 @@ def test_main_text_of_odd_pages(spark):
     found = {r.page_id: r.text for r in main_text.extract_main_text(table).collect()}
     assert found == {i: text for i, (_, text) in pages.items()}
     assert main_text.extract_main_text(table.where("false")).count() == 0
+
+
+def test_main_text_of_held_out_pages():
+    pick = random.Random(123)
+    pages = [made_up_page(pick) for _ in range(400)]
+    right = sum(main_text.main_text(html, main_text.default_weights()) == "\n".join(main) for html, main in pages)
+    assert right >= 0.9 * len(pages)
+
+
+@pytest.mark.parametrize("name", ["google-ad", "ad-728x90", "comment-thread", "fb-comments", "left-sidebar", "cookie-message"])
+@pytest.mark.parametrize("inside", [True, False])
+def test_parts_with_names_of_many_kinds_are_left_out(name, inside):
+    part = f"<div class='{name}'><p>{'other words ' * 12}</p></div>"
+    links = "<h3>More</h3><ul><li><a href='/1'>Five soups for cold days</a></li><li><a href='/2'>Salads</a></li></ul>"
+    html = (f"<nav><a href='/'>Home</a></nav>{part}<article><h1>The title of it</h1><p>{'body ' * 30}</p>{part * inside}"
+            f"<p>It ends here.</p></article>{part}{links}<footer>End</footer>")
+    assert main_text.main_text(html, main_text.default_weights()).split("\n") == [
+        "The title of it", ("body " * 30).strip(), "It ends here."]
