@@ -19,6 +19,7 @@ from reviewlens.operators import matching as mt
 from reviewlens.operators import metrics as m
 from reviewlens.operators import products as pr
 from reviewlens.operators import reviews as rv
+from reviewlens.operators import totals as tt
 from reviewlens.operators import trends as tr
 from reviewlens.operators import watchlist as wl
 from reviewlens.operators.pages import unusable_reason
@@ -49,6 +50,7 @@ WAREHOUSE_SCHEMAS = {
     "key_violations": "table_name string, violation string, rows bigint",
     "rejected_rows": "page_id bigint, position int, url string, reject_reason string",
     "product_versions": "version string",
+    "measured_products": "product_key string",
     "summary_state": ("product string, end_date date, start_date date, rows bigint, "
                       "rated bigint, rating_sum bigint, recommended bigint, above_3 bigint, "
                       "below_3 bigint"),
@@ -79,13 +81,21 @@ METRIC_TABLES = ("daily_avg_rating", "daily_review_count", "daily_recommendation
                  "cumulative_avg_nps", "cumulative_avg_rating", "cumulative_recommendations")
 
 
+# After all days.
+NEVER = "never"
+
 # What a data file should hold, in bytes.
 FILE_BYTES = 256 << 20
 
 # Not a table: the review folders that the stored totals (the two state tables) cover.
 SUMMED = "summed_reviews"
+# Tables that read their columns from the same folders, with one row per product-day or per review.
+DAY_TABLES = ("daily_metrics", "daily_avg_rating", "daily_review_count", "daily_recommendations", "daily_nps",
+              "cumulative_avg_nps")
+REVIEW_TOTALS = ("cumulative_avg_rating", "cumulative_recommendations")
 # What is derived from reviews and products alone.
-REBUILT_TABLES = (*METRIC_TABLES, "daily_metrics", "product_summary", "summary_state", "daily_state", SUMMED)
+REBUILT_TABLES = (*METRIC_TABLES, "daily_metrics", "product_summary", "summary_state", "daily_state",
+                  "measured_products", SUMMED)
 
 
 class Warehouse:
@@ -125,7 +135,17 @@ class Warehouse:
         return name in self.tables()
 
     def load(self, name: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*paths)
+        """The rows of some listed folders, without the days that later folders replace."""
+        ends: dict[str, list[str]] = {}
+        for folder, _, end in map(store.days_of, paths):
+            ends.setdefault(end, []).append(folder)
+        rows = None
+        for end, folders in ends.items():
+            part = self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*folders)
+            if end:
+                part = part.where(F.col("review_date").isNull() | (F.col("review_date") < F.lit(end).cast("date")))
+            rows = part if rows is None else rows.unionByName(part)
+        return rows
 
     def read(self, name: str) -> DataFrame | None:
         paths = self.tables().get(name)
@@ -195,7 +215,7 @@ def compact(wh: Warehouse, name: str, file_bytes: int = FILE_BYTES) -> bool:
     their data needs. Readers switch when the merged files are complete. Rows that other jobs
     append meanwhile stay; if one replaces the table, the merged files are not used. Returns
     whether anything was merged."""
-    sizes = {path: store.file_sizes(wh.spark, path) for path in wh.tables().get(name, [])}
+    sizes = {path: store.file_sizes(wh.spark, store.days_of(path)[0]) for path in wh.tables().get(name, [])}
     small = [path for path, files in sizes.items() if sum(files) < len(files) * file_bytes / 2]
     needed = max(1, -(-sum(sum(sizes[path]) for path in small) // file_bytes))
     if sum(len(sizes[path]) for path in small) <= 2 * needed:
@@ -220,29 +240,43 @@ def compact(wh: Warehouse, name: str, file_bytes: int = FILE_BYTES) -> bool:
             continue
 
 
-def stage_metrics(wh: Warehouse, reviews: DataFrame, products: DataFrame,
-                  daily_state: DataFrame | None = None) -> list[Staged]:
-    """Stage the seven metric tables for ``reviews`` of ``products``. One daily aggregate
-    (from the mergeable daily state when given, else from the reviews) is written once
-    and feeds the four daily tables and the cumulative NPS; the review-level windows
-    feed the other two."""
-    daily_rows = (m.daily_from_state(daily_state, products) if daily_state is not None
-                  else m.daily_aggregates(m.tracked_reviews(reviews, products)))
-    daily = stage(wh, {"daily_metrics": daily_rows})
-    d = daily.written["daily_metrics"]
-    keys = m.DAY_KEYS
-    tables = {
-        "daily_avg_rating": d.select(*keys, "avg_rating"),
-        "daily_review_count": d.select(*keys, "entry_count"),
-        "daily_recommendations": d.select(*keys, "recommendations"),
-        "daily_nps": d.select(*keys, "daily_nps"),
-        "cumulative_avg_nps": m.cumulative_avg_nps_from_daily(d.select(*keys, "daily_nps"))
-        .select(*keys, "cumulative_avg_nps"),
-        "cumulative_avg_rating": m.cumulative_avg_rating(reviews, products),
-        # the stored table keeps one running count across all tracked products
-        "cumulative_recommendations": m.cumulative_recommendations_global(reviews, products),
-    }
-    return [daily, stage(wh, tables)]
+def first_changed_day(wh: Warehouse, base: Staged, daily_state: DataFrame) -> str | None:
+    """The first day whose metrics differ from the stored ones after reviews were added: the first
+    day of the added reviews, or of any product that is tracked now and was not, or the reverse.
+    ``NEVER`` if none do; None if reviews without a date do, which precede all days."""
+    keys = [rows.select("product_key").distinct() for rows in (wh.read("measured_products"), base.written["products"])]
+    switched = keys[0].join(keys[1], "product_key", "left_anti").unionByName(
+        keys[1].join(keys[0], "product_key", "left_anti"))
+    changed = wh.load("reviews", [base.added["reviews"]]).select("review_date").unionByName(
+        daily_state.join(switched, "product_key", "left_semi").select("review_date"))
+    rows, dated, first = changed.agg(F.count(F.lit(1)), F.count("review_date"),
+                                     F.min("review_date").cast("string")).first()
+    return None if dated < rows else first or NEVER
+
+
+def stage_metrics(wh: Warehouse, reviews: DataFrame, products: DataFrame, daily_state: DataFrame,
+                  first_day: str | None = None) -> Staged:
+    """Stage the seven metric tables for ``reviews`` of ``products``, from the stored totals of all
+    days. Tables with the same rows share their folders: one pass over the days gives the daily
+    tables and the running NPS, one over the reviews the other two. With ``first_day``, the stored
+    tables keep their rows of earlier days and only later ones are written."""
+    stored = wh.tables()
+    keys = products.select("product_key").distinct()
+    if first_day == NEVER:
+        paths = {name: stored[name] for name in (*DAY_TABLES, *REVIEW_TOTALS)}
+    else:
+        days = m.cumulative_avg_nps_from_daily(m.daily_from_state(daily_state, products))
+        if first_day is not None:
+            days = days.where(F.col("review_date") >= F.lit(first_day).cast("date"))
+        # the stored running count of recommendations is one across all tracked products
+        totals = tt.running_totals(m.tracked_reviews(reviews, keys), m.tracked_reviews(daily_state, keys), first_day)
+        paths = {}
+        for names, rows in ((DAY_TABLES, days), (REVIEW_TOTALS, totals)):
+            folder = f"{wh.folder}/{names[0]}/{run_id()}"
+            rows.write.mode("errorifexists").parquet(folder)
+            for name in names:
+                paths[name] = [folder] if first_day is None else store.replaced_from(stored[name], folder, first_day)
+    return Staged(wh, {**paths, **stage(wh, {"measured_products": keys}).paths})
 
 
 def materialize_metrics(wh: Warehouse) -> dict[str, DataFrame]:
@@ -252,10 +286,11 @@ def materialize_metrics(wh: Warehouse) -> dict[str, DataFrame]:
     missing = [t for t in ("products", "reviews") if not wh.has(t)]
     if missing:
         raise RuntimeError(f"cannot build metrics, missing base tables: {missing}")
-    staged = stage_metrics(wh, wh.read("reviews"), wh.read("products"))
-    publish(wh, *staged)
-    return {name: df for st in staged for name, df in st.written.items()
-            if name in METRIC_TABLES}
+    reviews = wh.read("reviews")
+    days = stage(wh, {"daily_state": m.daily_state(reviews)}).written["daily_state"]
+    staged = stage_metrics(wh, reviews, wh.read("products"), days)
+    publish(wh, staged)
+    return {name: staged.written[name] for name in METRIC_TABLES}
 
 
 def integrity_check(wh: Warehouse, written: dict[str, DataFrame]) -> Staged:
@@ -305,7 +340,8 @@ def stage_totals(wh: Warehouse, base: Staged) -> list[Staged]:
     totals cover exactly the reviews before this run's appended ones, only those are added."""
     reviews, products, tables = base.written["reviews"], base.written["products"], wh.tables()
     added = base.added.get("reviews")
-    if added and tables.get(SUMMED) and base.paths["reviews"] == [*tables[SUMMED], added]:
+    continued = bool(added and tables.get(SUMMED) and base.paths["reviews"] == [*tables[SUMMED], added])
+    if continued:
         new = wh.load("reviews", [added])
         states = {"summary_state": m.merge_summary_state(wh.read("summary_state"), m.summary_state(new)),
                   "daily_state": m.merge_daily_state(wh.read("daily_state"), m.daily_state(new))}
@@ -313,7 +349,9 @@ def stage_totals(wh: Warehouse, base: Staged) -> list[Staged]:
         states = {"summary_state": m.summary_state(reviews), "daily_state": m.daily_state(reviews)}
     state = stage(wh, states)
     summary = stage(wh, {"product_summary": m.summary_from_state(state.written["summary_state"])})
-    return [state, summary, *stage_metrics(wh, reviews, products, state.written["daily_state"])]
+    days = state.written["daily_state"]
+    first_day = first_changed_day(wh, base, days) if continued and "measured_products" in tables else None
+    return [state, summary, stage_metrics(wh, reviews, products, days, first_day)]
 
 
 def finish_refresh(wh: Warehouse, base: Staged, extra: dict[str, DataFrame] | None = None,

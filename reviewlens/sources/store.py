@@ -81,6 +81,23 @@ def written(df: DataFrame, path: str, schema: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+def days_of(listed: str) -> tuple[str, str, str]:
+    """The folder of a listed path, the first day that it holds, and the first day that a later
+    folder replaces. A path without days counts whole."""
+    folder, _, days = listed.partition("?")
+    first, _, end = days.partition("..")
+    return folder, first, end
+
+
+def replaced_from(paths: list[str], folder: str, day: str) -> list[str]:
+    """The listing of a table whose rows from ``day`` on (an ISO date) now lie in ``folder``."""
+    kept = []
+    for path, (old, first, end) in zip(paths, map(days_of, paths)):
+        if not first or first < day:
+            kept.append(path if end and end <= day else f"{old}?{first}..{day}")
+    return [*kept, f"{folder}?{day}.."]
+
+
 MANIFESTS = "_tables"
 
 
