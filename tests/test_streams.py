@@ -59,6 +59,19 @@ def test_review_stream_batches_restart_and_replay(spark, odd, tmp_path):
     assert spark_rows(again) == spark_rows(want)
 
 
+def test_only_touched_buckets_are_read(spark, odd, tmp_path):
+    folder, stored = str(tmp_path / "keys"), Tables(spark, odd).store_reviews.select("product_key", "review_id")
+    rows = reviews.in_buckets(stored, 4)
+    reviews.write_buckets(rows, folder)
+    wanted, *others = sorted(row[0] for row in rows.select("bucket").distinct().collect())
+    for bucket in others:
+        # not a Parquet file, so opening it fails
+        (tmp_path / "keys" / f"bucket={bucket}" / "part-x.parquet").write_text("damaged on purpose for this test")
+    found = reviews.read_buckets(spark, folder, reviews.KEY_SCHEMA, [wanted])
+    assert others and spark_rows(found.select("product_key", "review_id")) == \
+        spark_rows(rows.where(F.col("bucket") == wanted).select("product_key", "review_id"))
+
+
 def test_comment_stream_in_many_batches(spark, sf001, tmp_path):
     landing = str(tmp_path / "landing")
     _land(spark, sf001, "forum_threads", landing, 6)
