@@ -30,7 +30,7 @@ from reviewlens.workspace import fresh_folder
 
 LOG_SCHEMA = f"fetch_id bigint, {SCHEMAS['store_reviews']}"
 KEY_SCHEMA = "product_key string, review_id string"
-BUCKETS = 64
+BUCKETS = 16
 
 
 def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
