@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import product_key
 from reviewlens.operators.running import running_sums
+from reviewlens.operators.totals import ID_START, LARGE_DAY
 
 DAY_KEYS = ["product_key", "product", "review_date"]
 
@@ -235,24 +236,44 @@ _REVIEW_ORDER = ["review_date", "review_id", "fetched_at"]
 _TIE_BREAK = ["rating", "recommendation", "product"]
 
 
-def _with_running_rating(rows: DataFrame) -> DataFrame:
-    run = running_sums(
-        rows, ["product_key"], _REVIEW_ORDER + _TIE_BREAK,
+def _in_review_order(rows: DataFrame, partition_by: list[str], order_by: list[str],
+                     measures: dict[str, Column], large_day: int) -> DataFrame:
+    """Running sums of reviews, by ``order_by`` and then by id, fetch time and the other columns.
+    Product-days of more than ``large_day`` reviews are split by the beginning of the review id,
+    which keeps that order, so no task holds a whole one."""
+    large = (rows.groupBy("product_key", "review_date").count().where(F.col("count") > large_day)
+             .select(F.col("product_key").alias("_key"), F.col("review_date").alias("_day"),
+                     F.lit(True).alias("_large")))
+    levels = list(order_by)
+    if not large.isEmpty():
+        same_day = (F.col("product_key").eqNullSafe(F.col("_key"))
+                    & F.col("review_date").eqNullSafe(F.col("_day")))
+        start = F.when(F.col("_large"), F.substring("review_id", 1, ID_START)).otherwise("")
+        rows = rows.join(large, same_day, "left").withColumn("_id_start", start)
+        levels.append("_id_start")
+    return running_sums(rows, partition_by, [*levels, "review_id", "fetched_at", *_TIE_BREAK],
+                        measures, split_levels=len(levels))
+
+
+def _with_running_rating(rows: DataFrame, large_day: int = LARGE_DAY) -> DataFrame:
+    run = _in_review_order(
+        rows, ["product_key"], ["review_date"],
         {"_sum": F.coalesce(F.col("rating"), F.lit(0)).cast("long"),
          "_rated": F.col("rating").isNotNull().cast("long"),
-         "_n": F.lit(1).cast("long")})
+         "_n": F.lit(1).cast("long")}, large_day)
     return run.withColumn(
         "cumulative_avg_rating",
         F.when(F.col("_rated") > 0, F.col("_sum") / F.col("_n")))
 
 
-def cumulative_avg_rating(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def cumulative_avg_rating(reviews: DataFrame, products: DataFrame,
+                          large_day: int = LARGE_DAY) -> DataFrame:
     """Per tracked review: running sum of non-null ratings over running row count (null
     ratings count in the divisor), ordered by date, id and fetch time within a product."""
     rows = tracked_reviews(reviews, products).select("product_key", "product", *_REVIEW_ORDER,
                                                      "rating", "recommendation")
-    return _with_running_rating(rows).select("product_key", "product", "review_date",
-                                             "review_id", "cumulative_avg_rating")
+    return _with_running_rating(rows, large_day).select(
+        "product_key", "product", "review_date", "review_id", "cumulative_avg_rating")
 
 
 def product_cumulative_avg_rating(reviews: DataFrame, key: str) -> DataFrame:
@@ -262,28 +283,27 @@ def product_cumulative_avg_rating(reviews: DataFrame, key: str) -> DataFrame:
                                              "cumulative_avg_rating")
 
 
-def cumulative_recommendations(reviews: DataFrame) -> DataFrame:
+def cumulative_recommendations(reviews: DataFrame, large_day: int = LARGE_DAY) -> DataFrame:
     """Per review (tracked or not): running count of recommending rows within its product."""
     rows = reviews.select("product_key", "product", *_REVIEW_ORDER, "rating", "recommendation")
-    run = running_sums(rows, ["product_key"], _REVIEW_ORDER + _TIE_BREAK,
-                       {"cumulative_recommendations":
-                        F.coalesce(F.col("recommendation"), F.lit(False)).cast("long")})
+    run = _in_review_order(rows, ["product_key"], ["review_date"],
+                           {"cumulative_recommendations":
+                            F.coalesce(F.col("recommendation"), F.lit(False)).cast("long")}, large_day)
     return run.select("product_key", "product", "review_date", "review_id",
                       "cumulative_recommendations")
 
 
-def cumulative_recommendations_global(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def cumulative_recommendations_global(reviews: DataFrame, products: DataFrame,
+                                      large_day: int = LARGE_DAY) -> DataFrame:
     """Per tracked review: running count of recommendations across all tracked products
     in one order (date, key, id, fetch time). Day totals and product-day totals carry
     the offsets, so no single task ever holds more than one product-day of rows."""
     rows = tracked_reviews(reviews, products).select(
         "product_key", "product", "review_date", "review_id", "fetched_at", "rating",
         "recommendation")
-    run = running_sums(rows, [], ["review_date", "product_key", "review_id", "fetched_at",
-                                  *_TIE_BREAK],
-                       {"cumulative_recommendations":
-                        F.coalesce(F.col("recommendation"), F.lit(False)).cast("long")},
-                       split_levels=2)
+    run = _in_review_order(rows, [], ["review_date", "product_key"],
+                           {"cumulative_recommendations":
+                            F.coalesce(F.col("recommendation"), F.lit(False)).cast("long")}, large_day)
     return run.select("product_key", "product", "review_date", "review_id",
                       "cumulative_recommendations")
 

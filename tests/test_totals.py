@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import metrics as m
 from reviewlens.operators import totals
+from reviewlens.plans import metrics as metric_jobs
 from reviewlens.plans import refresh
 from reviewlens.sources import store
 from reviewlens.sources.tables import Tables
-from tests.oracle import spark_rows
+from tests.oracle import assert_same, spark_rows
 
 
 def _separate(reviews, products):
@@ -45,6 +46,18 @@ def test_reviews_without_date_or_id_come_first(spark):
     assert spark_rows(later) == spark_rows(got.where("review_date is not null"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_separate_totals_split_large_days(spark, data_dir, folder):
+    t = Tables(spark, f"{data_dir}/{folder}")
+    reviews, products = t.store_reviews, t.product_history
+    assert_same(m.cumulative_avg_rating(reviews, products, large_day=2), f"{data_dir}/{folder}",
+                metric_jobs.CUMULATIVE_AVG_RATING_SQL)
+    assert_same(m.cumulative_recommendations(reviews, large_day=2), f"{data_dir}/{folder}",
+                metric_jobs.CUMULATIVE_RECOMMENDATIONS_SQL)
+    assert_same(m.cumulative_recommendations_global(reviews, products, large_day=2), f"{data_dir}/{folder}",
+                metric_jobs.CUMULATIVE_RECOMMENDATIONS_GLOBAL_SQL)
+
+
 def _metrics(wh):
     return {name: spark_rows(wh.read(name)) for name in ("daily_metrics", *refresh.METRIC_TABLES)}
 
