@@ -29,6 +29,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``, in order; none if it does not exist."""
+    fs, jpath = _fs(spark, path)
+    found = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a pointer or marker) through the cluster file system."""
     fs, jpath = _fs(spark, path)

@@ -118,6 +118,32 @@ def test_metric_stream_resumes_after_a_stop(spark, sf001, tmp_path):
     assert spark_rows(got) == spark_rows(want)
 
 
+def _one_a_batch(spark, tmp_path, dates, **options):
+    """Stream made-up reviews of one product, each in a batch of its own; rows counted by day."""
+    landing, target = tmp_path / "landing", str(tmp_path / "metrics")
+    products = spark.createDataFrame([("k", "p")], "product_key string, product string")
+    for number, date in enumerate(dates):
+        row = spark.createDataFrame([("k", "p", str(number))], "product_key string, product string, review_id string")
+        row.withColumn("review_date", F.lit(date).cast("date")).write.parquet(f"{landing}/part={number}")
+        found = metrics.stream_daily_metrics(spark, f"{landing}/*", products, target, str(tmp_path / "ck"), **options)
+    return {str(row.review_date): row.entry_count for row in found.collect()}
+
+
+def test_watermark_drops_days_far_back(spark, tmp_path):
+    dates = ["2024-01-01", "2024-03-01", "2024-01-01", "2024-02-20"]
+    assert _one_a_batch(spark, tmp_path / "a", dates) == {"2024-01-01": 2, "2024-03-01": 1, "2024-02-20": 1}
+    assert _one_a_batch(spark, tmp_path / "b", dates, late_days=30) == {
+        "2024-01-01": 1, "2024-03-01": 1, "2024-02-20": 1}
+
+
+def test_folded_metrics_need_no_earlier_updates(spark, tmp_path):
+    dates = ["2024-01-01", "2024-01-02", "2024-01-01", "2024-01-01", "2024-01-03"]
+    assert _one_a_batch(spark, tmp_path, dates, fold_every=2) == {"2024-01-01": 3, "2024-01-02": 1, "2024-01-03": 1}
+    files = metrics._log(spark, str(tmp_path / "metrics")).inputFiles()
+    assert {name.split("/")[-2] for name in files if "/updates/" in name} == {"batch=000000000004"}
+    assert {name.split("/")[-2] for name in files if "/whole/" in name} == {"batch=000000000003"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_closed_days_equal_their_sql(spark, data_dir, folder):
     assert_same(streams.stream_closed_days(spark, f"{data_dir}/{folder}"), f"{data_dir}/{folder}", streams.CLOSED_DAYS_SQL)
