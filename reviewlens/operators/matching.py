@@ -280,6 +280,32 @@ def _sampled(vectors: DataFrame, share: float, seed: int) -> DataFrame:
     return vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(scale)) < int(share * scale))
 
 
+def fitted_centres(titles: DataFrame, count: int, iterations: int = 5, seed: int = 7,
+                   fit_per_cell: int = 64, max_cells: int = 16384) -> np.ndarray:
+    """Centres of about sqrt(``count``) cells of titles, one a row. They are fitted on a sample of
+    ``fit_per_cell`` titles a cell; ``max_cells`` bounds what each task holds of them."""
+    k = max(1, min(int(math.sqrt(count)), max_cells))
+    sample = cut_lineage(_units(_sampled(titles, min(1.0, fit_per_cell * k / max(count, 1)), seed))
+                         .select("vec_id", "unit"))
+    return _kmeans_centroids(sample, k, iterations, seed)
+
+
+def in_cells(vectors: DataFrame, centres: np.ndarray, cells: int) -> DataFrame:
+    """Usable vectors in each of their ``cells`` nearest cells: ``vec_id, position, embedding, cell``."""
+    return _assign(_units(vectors), centres, min(cells, len(centres))).drop("unit")
+
+
+def nearest_in_cells(queries: DataFrame, titles: DataFrame, centres: np.ndarray, dealt: DataFrame,
+                     probes: int = 5, block_rows: int = 4096) -> DataFrame:
+    """Every query with the best title of its ``probes`` nearest cells. ``dealt`` holds the titles
+    by cell, as ``in_cells`` gives them."""
+    if not len(centres):
+        return _with_titles(queries, queries.sparkSession.createDataFrame(
+            [], "query_vec_id bigint, cand_vec_id bigint, score double"), titles)
+    best = blocked_top1(cut_lineage(in_cells(queries, centres, probes)), dealt, ["cell"], block_rows)
+    return _with_titles(queries, best, titles)
+
+
 def approx_nearest_product(queries: DataFrame, titles: DataFrame, probes: int = 5,
                            iterations: int = 5, seed: int = 7, title_cells: int = 3,
                            block_rows: int = 4096, fit_per_cell: int = 64,
@@ -289,17 +315,7 @@ def approx_nearest_product(queries: DataFrame, titles: DataFrame, probes: int =
     with the titles of its ``probes`` nearest cells only, so the work per query grows
     like sqrt(n). Returned scores are true cosines of the pair.
 
-    Every title is placed in cells. Only the cells' centres are fitted on a sample of
-    ``fit_per_cell`` titles a cell; ``max_cells`` bounds what each task holds of them."""
-    n = titles.count()
-    k = max(1, min(int(math.sqrt(n)), max_cells))
-    sample = cut_lineage(_units(_sampled(titles, min(1.0, fit_per_cell * k / max(n, 1)), seed))
-                         .select("vec_id", "unit"))
-    cents = _kmeans_centroids(sample, k, iterations, seed)
-    if not len(cents):
-        return _with_titles(queries, queries.sparkSession.createDataFrame(
-            [], "query_vec_id bigint, cand_vec_id bigint, score double"), titles)
-    t_cells = cut_lineage(_assign(_units(titles), cents, min(title_cells, len(cents))).drop("unit"))
-    q_cells = cut_lineage(_assign(_units(queries), cents, min(probes, len(cents))).drop("unit"))
-    best = blocked_top1(q_cells, t_cells, ["cell"], block_rows)
-    return _with_titles(queries, best, titles)
+    Every title is placed in cells. ``title_index`` keeps them between runs."""
+    centres = fitted_centres(titles, titles.count(), iterations, seed, fit_per_cell, max_cells)
+    dealt = cut_lineage(in_cells(titles, centres, title_cells)) if len(centres) else titles
+    return nearest_in_cells(queries, titles, centres, dealt, probes, block_rows)

@@ -7,16 +7,19 @@ which is only practical on small tables; the jobs use blocked top-1 search.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import forum as fo
 from reviewlens.operators import matching as mt
+from reviewlens.operators import title_index
 from reviewlens.operators import trends as tr
 from reviewlens.operators import watchlist as wl
 from reviewlens.operators.metrics import tracked_reviews
 from reviewlens.sources.tables import Tables
-from reviewlens.workspace import cut_lineage
+from reviewlens.workspace import cut_lineage, workspace
 
 # Parameters of the trends table: end of the trailing window and its length.
 TRENDS_AS_OF = "2024-06-30"
@@ -176,8 +179,11 @@ def nearest_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_nearest_product(spark: SparkSession, root: str) -> DataFrame:
+    """The approximate matches of all queries. The titles' cells are kept in the workspace, so only
+    the first run over a folder of tables fits them."""
     queries, titles, _ = mt.split_vectors(_vectors(spark, root))
-    return mt.approx_nearest_product(queries, titles)
+    name = hashlib.sha256(root.encode()).hexdigest()[:16]
+    return title_index.nearest_product(queries, titles, f"{workspace(spark)}/reviewlens/title_index/{name}")
 
 
 def best_suggestion(spark: SparkSession, root: str) -> DataFrame:
