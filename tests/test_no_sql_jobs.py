@@ -3,7 +3,10 @@
 import html as htmlmod
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -257,6 +260,19 @@ def test_blocked_search_equals_a_plain_loop(spark):
         assert len(found) == len(queries)
 
 
+def test_a_block_of_equal_titles_takes_little_memory():
+    rows = 3000
+    block = pd.DataFrame({"vec_id": np.arange(rows), "position": np.arange(rows)[::-1] // 2, "norm": 5.0,
+                          "embedding": [np.array([3, 4], np.float32)] * rows})
+    tracemalloc.start()
+    best = mt._best_in_block(block, block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert best["query_vec_id"].tolist() == list(range(rows))
+    assert set(zip(best["cand_vec_id"], best["cand_position"], best["score"])) == {(rows - 2, 0, 1.0)}
+    assert peak < 150 << 20
+
+
 def test_reruns_change_nothing(spark, sf001, tmp_path):
     from reviewlens.operators import products as pr
     from reviewlens.plans import reviews as review_jobs
